@@ -18,18 +18,24 @@ from pyspark.sql import functions as F
 
 from gridspread.params import DEFAULTS, MarketConstants
 
-_UPTO = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-_ALL = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _upto():
+    return Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _all():
+    return Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def forward_fill(c: str) -> Column:
     """Last non-null value at or before each row, in date order."""
-    return F.last(c, ignorenulls=True).over(_UPTO)
+    return F.last(c, ignorenulls=True).over(_upto())
 
 
 def backward_fill(c: str) -> Column:
     """After a forward fill: the first non-null value of the whole column."""
-    return F.coalesce(forward_fill(c), F.first(c, ignorenulls=True).over(_ALL))
+    return F.coalesce(forward_fill(c), F.first(c, ignorenulls=True).over(_all()))
 
 
 def joined_quotes(gas_daily: DataFrame, carbon_daily: DataFrame) -> DataFrame:
@@ -72,8 +78,8 @@ def check_dimension(dim: DataFrame) -> None:
 
 
 def _source(c: str) -> tuple[Column, Column]:
-    prev = F.last(F.when(F.col(c).isNotNull(), F.col("date")), ignorenulls=True).over(_UPTO)
-    nxt = F.first(F.when(F.col(c).isNotNull(), F.col("date")), ignorenulls=True).over(_ALL)
+    prev = F.last(F.when(F.col(c).isNotNull(), F.col("date")), ignorenulls=True).over(_upto())
+    nxt = F.first(F.when(F.col(c).isNotNull(), F.col("date")), ignorenulls=True).over(_all())
     src_date = F.coalesce(prev, nxt)
     kind = (
         F.when(F.col(c).isNotNull(), F.lit("quoted"))
