@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridspread.jobs import market, reports
+from gridspread.jobs import audits, market, pipelines, reports
 
 JOBS = {
     "market_fact": market.market_fact,
@@ -44,4 +44,26 @@ JOBS = {
     "top_price_periods": reports.top_price_periods,
     "negative_price_months": reports.negative_price_months,
     "approx_price_duration": reports.approx_price_duration,
+    "ingest_feeds": pipelines.ingest_feeds,
+    "resume_ingest": pipelines.resume_ingest,
+    "commodity_dimension": pipelines.commodity_dimension,
+    "publish_fact": pipelines.publish_fact,
+    "upsert_fact_days": pipelines.upsert_fact_days,
+    "publish_analysis_views": pipelines.publish_analysis_views,
+    "refresh_all": pipelines.refresh_all,
+    "migrate_legacy": pipelines.migrate_legacy,
+    "migrate_system_prices": pipelines.migrate_system_prices,
+    "migrate_fuel_mix": pipelines.migrate_fuel_mix,
+    "migrate_demand": pipelines.migrate_demand,
+    "migrate_commodity_prices": pipelines.migrate_commodity_prices,
+    "migration_constraints": pipelines.migration_constraints,
+    "legacy_cast_audit": pipelines.legacy_cast_audit,
+    "fact_gate": pipelines.fact_gate,
+    "feed_value_audit": audits.feed_value_audit,
+    "feed_landing_audit": audits.feed_landing_audit,
+    "fuel_generation_daily": audits.fuel_generation_daily,
+    "unit_reporting_coverage": audits.unit_reporting_coverage,
+    "approx_unit_count": audits.approx_unit_count,
+    "late_fuel_readings": audits.late_fuel_readings,
+    "demand_by_period": audits.demand_by_period,
 }

@@ -145,7 +145,7 @@ def staged_preview(stg_prices: DataFrame, n: int = 5) -> DataFrame:
     total = stg_prices.agg(F.count(F.lit(1)).alias("total_rows"))
     w = Window.orderBy(*order)
     return (
-        head.join(F.broadcast(total), how="inner")
+        head.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
         .select(F.row_number().over(w).cast("int").alias("row_no"), "date", "settlement_period",
                 "sbp_gbp_mwh", "ssp_gbp_mwh", "total_rows")
     )

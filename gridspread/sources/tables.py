@@ -102,30 +102,75 @@ def read_current(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, warehouse, name))
 
 
+def _next_version(spark: SparkSession, warehouse: str, name: str) -> int:
+    fs, root = _fs(spark, table_path(warehouse, name))
+    n = 1
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            m = re.fullmatch(r"v=([0-9]+)(\.pending-.*)?", st.getPath().getName())
+            if m:
+                n = max(n, int(m.group(1)) + 1)
+    return n
+
+
+def _prepare(df: DataFrame, sort_keys: list[str] | None) -> DataFrame:
+    if sort_keys:
+        return df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    return df
+
+
+def write_pending(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
+                  sort_keys: list[str] | None = None) -> tuple[str, str]:
+    """Writes the next version of a table without making it visible.
+
+    Returns ``(pending_path, final_path)`` for :func:`commit_pending`.
+    """
+    n = _next_version(spark, warehouse, name)
+    final = f"{table_path(warehouse, name)}/v={n}"
+    pending = f"{final}.pending-{uuid.uuid4().hex[:8]}"
+    _prepare(df, sort_keys).write.mode("errorifexists").parquet(pending)
+    return pending, final
+
+
+def commit_pending(spark: SparkSession, pendings: list[tuple[str, str]]) -> list[str]:
+    """Makes written versions visible, one folder rename per table.
+
+    Called only after every table of a run has been written, so a failure
+    while computing any of them leaves every published table as it was.
+    """
+    out = []
+    for pending, final in pendings:
+        fs, src = _fs(spark, pending)
+        if not fs.rename(src, _fs(spark, final)[1]):
+            raise RuntimeError(f"could not commit {final}")
+        out.append(final)
+    return out
+
+
 def publish_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
                   sort_keys: list[str] | None = None) -> str:
     """Replaces a published table by committing a new version of it.
 
     Each version is its own folder ``<name>/v=<n>``; readers take the latest
-    one that has committed.  A failed write never commits, so the table a
-    reader sees stays the old one, and the new rows may be computed from
-    the old table itself.  Nothing is deleted: earlier versions remain for
-    audit or rollback until an operator removes them.
+    committed one.  A failed write never commits, so readers keep seeing
+    the old table, and the new rows may be computed from the old table
+    itself.  Nothing is deleted: earlier versions remain for audit or
+    rollback until an operator removes them.
 
     With ``sort_keys`` the rows are range-partitioned and sorted by those
     keys, so readers skip Parquet row groups when looking up a key range.
     """
-    versions = committed_versions(spark, warehouse, name)
-    fs, root = _fs(spark, table_path(warehouse, name))
-    n = versions[-1] + 1 if versions else 1
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            m = re.fullmatch(r"v=([0-9]+)", st.getPath().getName())
-            if m:
-                n = max(n, int(m.group(1)) + 1)
-    path = f"{table_path(warehouse, name)}/v={n}"
-    out = df
-    if sort_keys:
-        out = out.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    out.write.mode("errorifexists").parquet(path)
-    return path
+    return commit_pending(spark, [write_pending(spark, df, warehouse, name, sort_keys)])[0]
+
+
+def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], warehouse: str,
+                   sort_keys: dict[str, list[str]] | None = None) -> dict[str, str]:
+    """Writes several tables, then commits them together."""
+    pend = {n: write_pending(spark, df, warehouse, n, (sort_keys or {}).get(n)) for n, df in frames.items()}
+    finals = commit_pending(spark, list(pend.values()))
+    return dict(zip(pend.keys(), finals))
+
+
+def row_count(spark: SparkSession, path: str) -> int:
+    """Rows of a written Parquet table (answered from file footers)."""
+    return spark.read.parquet(path).count()
