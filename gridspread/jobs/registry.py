@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridspread.jobs import audits, market, pipelines, reports
+from gridspread.jobs import audits, market, pipelines, reports, streams
 
 JOBS = {
     "market_fact": market.market_fact,
@@ -66,4 +66,11 @@ JOBS = {
     "approx_unit_count": audits.approx_unit_count,
     "late_fuel_readings": audits.late_fuel_readings,
     "demand_by_period": audits.demand_by_period,
+    "stream_stage_system_prices": streams.stream_stage_system_prices,
+    "stream_stage_fuel_mix": streams.stream_stage_fuel_mix,
+    "stream_wind_share": streams.stream_wind_share,
+    "stream_negative_price_alerts": streams.stream_negative_price_alerts,
+    "stream_fact_refresh": streams.stream_fact_refresh,
+    "merge_price_revisions": streams.merge_price_revisions,
+    "merge_fuel_revisions": streams.merge_fuel_revisions,
 }

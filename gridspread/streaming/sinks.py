@@ -1,0 +1,31 @@
+"""Idempotent micro-batch sinks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridspread.sources.tables import _fs
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    return fs.exists(p)
+
+
+def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> bool:
+    """Writes one micro-batch to ``folder/batch=<id>`` unless it already
+    committed (a replay after a restart).  Returns True when written."""
+    spark = df.sparkSession
+    target = f"{folder.rstrip('/')}/batch={batch_id}"
+    if committed(spark, target):
+        return False
+    df.write.mode("overwrite").parquet(target)
+    return True
+
+
+def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All committed micro-batch outputs under ``folder``."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(f"{folder.rstrip('/')}/batch=*")

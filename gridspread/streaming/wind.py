@@ -1,0 +1,68 @@
+"""Wind share kept current as fuel readings stream in.
+
+The streaming aggregate keeps one partial sum per (period, call): total
+and wind generation.  Every micro-batch emits the partials it changed
+(update mode) and upserts them into a keyed table.  Wind share per period
+is then the ratio of the partials of calls that count, so a late reading
+revises its period and a superseded call's readings drop out.  State is
+one row per period and call, bounded by the calendar and the call log,
+so no watermark is needed and no reading is dropped for lateness.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridspread.functions.economics import is_wind, safe_percent
+from gridspread.params import FEED_FUEL
+from gridspread.sources import feeds, staging
+from gridspread.sources.tables import has_table, publish_table, read_current
+from gridspread.streaming.staging import not_superseded
+
+PARTIAL_KEYS = ["date", "settlement_period", "request_id"]
+
+
+def upsert_partials(spark: SparkSession, warehouse: str, name: str, changed: DataFrame) -> None:
+    """Replaces the changed keys' rows in the keyed partials table."""
+    if has_table(spark, warehouse, name):
+        old = read_current(spark, warehouse, name)
+        keep = old.join(changed.select(*PARTIAL_KEYS), PARTIAL_KEYS, "left_anti")
+        merged = keep.unionByName(changed)
+    else:
+        merged = changed
+    publish_table(spark, merged, warehouse, name, sort_keys=["date", "settlement_period"])
+
+
+def stream_wind_partials(spark: SparkSession, source: str, schema, calls_reader: Callable[[], DataFrame],
+                         warehouse: str, checkpoint: str, name: str = "wind_partials",
+                         on_batch: Callable[[DataFrame], None] | None = None,
+                         max_files_per_trigger: int | None = None) -> None:
+    readings = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        readings = readings.option("maxFilesPerTrigger", max_files_per_trigger)
+    typed = staging.typed_fuel(readings.parquet(source))
+    partials = typed.groupBy(*PARTIAL_KEYS).agg(
+        F.sum("generation_mw").alias("total_mw"),
+        F.sum(F.when(is_wind(F.col("fuel_type")), F.col("generation_mw"))).alias("wind_mw"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        changed = not_superseded(df, calls_reader(), FEED_FUEL).checkpoint(eager=True)
+        upsert_partials(spark, warehouse, name, changed)
+        if on_batch is not None:
+            on_batch(changed)
+
+    q = (partials.writeStream.outputMode("update").foreachBatch(batch)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def wind_share_from_partials(partials: DataFrame, calls: DataFrame) -> DataFrame:
+    counting = feeds.counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id")
+    t = partials.join(counting, "request_id", "left_semi").groupBy("date", "settlement_period").agg(
+        F.sum("total_mw").alias("total"), F.coalesce(F.sum("wind_mw"), F.lit(0.0)).alias("wind"))
+    return t.select("date", "settlement_period", safe_percent(F.col("wind"), F.col("total")).alias("wind_pct"))
