@@ -22,6 +22,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)$"
+# Plain decimals, the common case, match this cheaper pattern first; it
+# accepts a subset of NUMBER_PATTERN, so results do not change.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# Whole numbers that surely fit a settlement period.
+PLAIN_PERIOD = r"^[+-]?[0-9]{1,9}(\.0*)?$"
 ISO_DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -33,13 +38,14 @@ def _col(c: Column | str) -> Column:
 
 def is_number_text(c: Column | str) -> Column:
     """True when the trimmed text is a number text; null for null input."""
-    return F.trim(_col(c)).rlike(NUMBER_PATTERN)
+    t = F.trim(_col(c))
+    return t.rlike(PLAIN_DECIMAL) | t.rlike(NUMBER_PATTERN)
 
 
 def number(c: Column | str) -> Column:
     """Number text to double; junk and null give null."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(PLAIN_DECIMAL) | t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def strip_commas(c: Column | str) -> Column:
@@ -65,11 +71,12 @@ def period_is_usable(c: Column | str) -> Column:
     """True when :func:`period` gives a non-null value or fails; used to drop
     rows without consuming the error branch in a filter."""
     x = number(c)
-    return F.coalesce(
+    full = F.coalesce(
         x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
         & (F.abs(x) < F.lit(2147483648.0)),
         F.lit(False),
     )
+    return F.when(F.trim(_col(c)).rlike(PLAIN_PERIOD), F.lit(True)).otherwise(full)
 
 
 def feed_date(c: Column | str, label: str = "settlement_date") -> Column:
@@ -79,7 +86,9 @@ def feed_date(c: Column | str, label: str = "settlement_date") -> Column:
     """
     c = _col(c)
     prefix = F.regexp_extract(c, ISO_DATE_PREFIX, 1)
-    parsed = F.try_to_date(prefix, "yyyy-MM-dd")
+    # the strict pattern has already fixed the layout; the cast only checks
+    # the calendar (2024-02-30 is null) and is far cheaper than a formatter
+    parsed = prefix.try_cast("date")
     return (
         F.when(c.isNull(), F.lit(None).cast("date"))
         .when(parsed.isNotNull(), parsed)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspread.operators.commodities import commodity_dimension
 from gridspread.operators.fact import market_fact, market_fact_unsorted
+from gridspread.operators.wind import wind_share_landed
+from gridspread.params import FEED_FUEL
 from gridspread.sources import quotes, staging
+from gridspread.sources.feeds import records_of_counting_calls
 from gridspread.sources.tables import read_table
 
 
@@ -55,12 +58,17 @@ class MarketInputs:
     def dimension(self) -> DataFrame:
         return commodity_dimension(self.gas_daily, self.carbon_daily)
 
+    @cached_property
+    def wind(self) -> DataFrame:
+        """Per-period wind share, aggregated from the landed readings."""
+        return wind_share_landed(records_of_counting_calls(self.table("fuel_records"), self.calls, FEED_FUEL))
+
     @cached_property
     def fact(self) -> DataFrame:
         """The fact in key order."""
-        return market_fact(self.stg_prices, self.stg_fuel, self.dimension)
+        return market_fact(self.stg_prices, self.stg_fuel, self.dimension, wind=self.wind)
 
     @cached_property
     def fact_rows(self) -> DataFrame:
         """The fact rows without ordering, for aggregating reports."""
-        return market_fact_unsorted(self.stg_prices, self.stg_fuel, self.dimension)
+        return market_fact_unsorted(self.stg_prices, self.stg_fuel, self.dimension, wind=self.wind)

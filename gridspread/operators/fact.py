@@ -35,10 +35,15 @@ def fact_columns(joined: DataFrame, k: MarketConstants = DEFAULTS) -> DataFrame:
 
 
 def market_fact_unsorted(stg_prices: DataFrame, stg_fuel: DataFrame, dim: DataFrame,
-                         k: MarketConstants = DEFAULTS) -> DataFrame:
+                         k: MarketConstants = DEFAULTS, wind: DataFrame | None = None) -> DataFrame:
     """The fact rows without the final ordering (for consumers that
-    aggregate or re-sort anyway, so no range shuffle is paid)."""
-    wind = wind_share(stg_fuel)
+    aggregate or re-sort anyway, so no range shuffle is paid).
+
+    ``wind`` may carry a precomputed per-period wind share (for example
+    from :func:`gridspread.operators.wind.wind_share_landed`); otherwise it
+    is aggregated from ``stg_fuel``.
+    """
+    wind = wind_share(stg_fuel) if wind is None else wind
     joined = (
         stg_prices.where(F.col("date").isNotNull() & F.col("settlement_period").isNotNull())
         .join(wind, KEY, "left")
@@ -49,12 +54,12 @@ def market_fact_unsorted(stg_prices: DataFrame, stg_fuel: DataFrame, dim: DataFr
 
 
 def market_fact(stg_prices: DataFrame, stg_fuel: DataFrame, dim: DataFrame,
-                k: MarketConstants = DEFAULTS) -> DataFrame:
+                k: MarketConstants = DEFAULTS, wind: DataFrame | None = None) -> DataFrame:
     """``fact_power_market`` rows ordered by date and settlement period.
 
     One row per staged price row, repeated rows included.
     """
-    return market_fact_unsorted(stg_prices, stg_fuel, dim, k).orderBy(*KEY)
+    return market_fact_unsorted(stg_prices, stg_fuel, dim, k, wind).orderBy(*KEY)
 
 
 MARKET_FACT_SQL = """

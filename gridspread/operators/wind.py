@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspread.functions import text as tx
 from gridspread.functions.economics import is_wind, safe_percent
 from gridspread.schemas import KEY
 
@@ -45,3 +46,38 @@ def wind_share_daily(stg_fuel_mix: DataFrame) -> DataFrame:
     t = _totals(stg_fuel_mix, ["date"], "total_mw", "wind_mw")
     return t.select("date", "total_mw", "wind_mw",
                     safe_percent(F.col("wind_mw"), F.col("total_mw")).alias("wind_pct"))
+
+
+def generation_totals_landed(fuel_records: DataFrame) -> DataFrame:
+    """:func:`generation_totals` computed straight from landed readings.
+
+    The readings are first summed per *raw* (date text, period text): a
+    map-side partial aggregate that needs only the generation value parsed
+    per reading.  The key texts are typed afterwards, once per distinct
+    text, and the partial sums are re-aggregated by the typed key.  Rows
+    that staging would drop (null date, unusable period, null fuel) are
+    dropped the same way, and a malformed key still fails the job.
+    """
+    raw = (
+        fuel_records.where(F.col("settlement_date").isNotNull() & F.col("fuel_type").isNotNull())
+        .select("settlement_date", "settlement_period", is_wind(F.col("fuel_type")).alias("_wind"),
+                tx.number("generation").alias("_g"))
+        .groupBy("settlement_date", "settlement_period")
+        .agg(F.sum("_g").alias("_t"), F.sum(F.when(F.col("_wind"), F.col("_g"))).alias("_w"))
+    )
+    typed = raw.where(tx.period_is_usable(F.col("settlement_period"))).select(
+        tx.feed_date("settlement_date").alias("date"),
+        tx.period("settlement_period").alias("settlement_period"), "_t", "_w",
+    )
+    return typed.groupBy(*KEY).agg(
+        F.sum("_t").alias("total_generation_mw"),
+        F.coalesce(F.sum("_w"), F.lit(0.0)).alias("wind_generation_mw"),
+    )
+
+
+def wind_share_landed(fuel_records: DataFrame) -> DataFrame:
+    """:func:`wind_share` from landed readings of counting calls."""
+    t = generation_totals_landed(fuel_records)
+    return t.select(
+        *KEY, safe_percent(F.col("wind_generation_mw"), F.col("total_generation_mw")).alias("wind_pct")
+    )
