@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridspread.jobs import audits, market, pipelines, reports, streams
+from gridspread.jobs import audits, market, operators, pipelines, reports, streams
 
 JOBS = {
     "market_fact": market.market_fact,
@@ -73,4 +73,31 @@ JOBS = {
     "stream_fact_refresh": streams.stream_fact_refresh,
     "merge_price_revisions": streams.merge_price_revisions,
     "merge_fuel_revisions": streams.merge_fuel_revisions,
+    "rename_project": operators.rename_project,
+    "drop_null_keys": operators.drop_null_keys,
+    "demand_alias": operators.demand_alias,
+    "fuel_type_filter": operators.fuel_type_filter,
+    "union_batches": operators.union_batches,
+    "normalize_date": operators.normalize_date,
+    "coerce_period": operators.coerce_period,
+    "coerce_number": operators.coerce_number,
+    "strip_thousands": operators.strip_thousands,
+    "is_wind": operators.is_wind,
+    "daily_mean_price": operators.daily_mean_price,
+    "commodity_outer_join": operators.commodity_outer_join,
+    "forward_fill": operators.forward_fill,
+    "backward_fill": operators.backward_fill,
+    "fx_rate_column": operators.fx_rate_column,
+    "price_commodity_join": operators.price_commodity_join,
+    "price_wind_join": operators.price_wind_join,
+    "costs_and_spreads": operators.costs_and_spreads,
+    "round_measures": operators.round_measures,
+    "non_null_measure": operators.non_null_measure,
+    "ordered_fact": operators.ordered_fact,
+    "first_rows": operators.first_rows,
+    "table_sink": operators.table_sink,
+    "table_scan": operators.table_scan,
+    "materialize_keyed": operators.materialize_keyed,
+    "analysis_views": pipelines.publish_analysis_views,
+    "wind_subtotal_join": market.generation_totals,
 }
