@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridspread.operators.commodities import commodity_dimension
 from gridspread.operators.fact import market_fact, market_fact_unsorted
 from gridspread.operators.wind import wind_share_landed
-from gridspread.params import FEED_FUEL
 from gridspread.sources import quotes, staging
-from gridspread.sources.feeds import records_of_counting_calls
 from gridspread.sources.tables import read_table
 
 
@@ -61,7 +59,7 @@ class MarketInputs:
     @cached_property
     def wind(self) -> DataFrame:
         """Per-period wind share, aggregated from the landed readings."""
-        return wind_share_landed(records_of_counting_calls(self.table("fuel_records"), self.calls, FEED_FUEL))
+        return wind_share_landed(self.table("fuel_records"), self.calls)
 
     @cached_property
     def fact(self) -> DataFrame:

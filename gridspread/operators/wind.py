@@ -48,23 +48,31 @@ def wind_share_daily(stg_fuel_mix: DataFrame) -> DataFrame:
                     safe_percent(F.col("wind_mw"), F.col("total_mw")).alias("wind_pct"))
 
 
-def generation_totals_landed(fuel_records: DataFrame) -> DataFrame:
+def generation_totals_landed(fuel_records: DataFrame, calls: DataFrame | None = None) -> DataFrame:
     """:func:`generation_totals` computed straight from landed readings.
 
-    The readings are first summed per *raw* (date text, period text): a
-    map-side partial aggregate that needs only the generation value parsed
-    per reading.  The key texts are typed afterwards, once per distinct
-    text, and the partial sums are re-aggregated by the typed key.  Rows
-    that staging would drop (null date, unusable period, null fuel) are
-    dropped the same way, and a malformed key still fails the job.
+    The readings are first summed per call and *raw* (date text, period
+    text): a map-side partial aggregate that parses only the generation
+    value per reading, so the shuffle carries one row per call, period and
+    partition however many readings or units there are.  Only then are
+    calls that do not count dropped (a join of two small sides), the key
+    texts typed once per distinct text, and the sums re-aggregated by the
+    typed key.  Rows staging would drop (null date, unusable period, null
+    fuel) are dropped the same way, and a malformed key still fails the job.
     """
+    from gridspread.params import FEED_FUEL
+    from gridspread.sources.feeds import counting_calls
+
     raw = (
         fuel_records.where(F.col("settlement_date").isNotNull() & F.col("fuel_type").isNotNull())
-        .select("settlement_date", "settlement_period", is_wind(F.col("fuel_type")).alias("_wind"),
-                tx.number("generation").alias("_g"))
-        .groupBy("settlement_date", "settlement_period")
+        .select("request_id", "settlement_date", "settlement_period",
+                is_wind(F.col("fuel_type")).alias("_wind"), tx.number("generation").alias("_g"))
+        .groupBy("request_id", "settlement_date", "settlement_period")
         .agg(F.sum("_g").alias("_t"), F.sum(F.when(F.col("_wind"), F.col("_g"))).alias("_w"))
     )
+    if calls is not None:
+        ids = counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id")
+        raw = raw.join(ids, "request_id", "left_semi")
     typed = raw.where(tx.period_is_usable(F.col("settlement_period"))).select(
         tx.feed_date("settlement_date").alias("date"),
         tx.period("settlement_period").alias("settlement_period"), "_t", "_w",
@@ -75,9 +83,10 @@ def generation_totals_landed(fuel_records: DataFrame) -> DataFrame:
     )
 
 
-def wind_share_landed(fuel_records: DataFrame) -> DataFrame:
-    """:func:`wind_share` from landed readings of counting calls."""
-    t = generation_totals_landed(fuel_records)
+def wind_share_landed(fuel_records: DataFrame, calls: DataFrame | None = None) -> DataFrame:
+    """:func:`wind_share` from landed readings, keeping counting calls only
+    when the call log is given."""
+    t = generation_totals_landed(fuel_records, calls)
     return t.select(
         *KEY, safe_percent(F.col("wind_generation_mw"), F.col("total_generation_mw")).alias("wind_pct")
     )

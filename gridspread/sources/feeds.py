@@ -101,16 +101,26 @@ def fail_on_bad_envelopes(calls: DataFrame, date_from=None, date_to=None) -> Non
         )
 
 
+# Call ids broadcast to every task when there are at most this many; each
+# is one 8-byte key, so the hash set stays in the tens of megabytes.
+MAX_BROADCAST_CALLS = 5_000_000
+
+
 def records_of_counting_calls(records: DataFrame, calls: DataFrame, feed: str,
-                              date_from=None, date_to=None) -> DataFrame:
+                              date_from=None, date_to=None,
+                              max_broadcast_calls: int = MAX_BROADCAST_CALLS) -> DataFrame:
     """Landed records whose call counts for ``feed``.
 
-    A left-semi join on ``request_id``: the call side is one row per call,
-    small next to the records, so adaptive execution broadcasts it when its
-    measured size is below the broadcast threshold and shuffles otherwise.
+    A left-semi join on ``request_id``.  The call side has one row per
+    call; its size is checked with a bounded count of the (small) call log,
+    and up to ``max_broadcast_calls`` ids it is broadcast, so the records
+    never move.  Beyond that the join is left to the planner (a shuffle
+    join, with adaptive skew handling for a call holding many records).
     """
     ids = counting_calls(calls.where(F.col("feed") == feed), date_from, date_to).select("request_id")
-    return records.join(ids, "request_id", "left_semi")
+    n = ids.limit(max_broadcast_calls + 1).count()
+    side = F.broadcast(ids) if n <= max_broadcast_calls else ids
+    return records.join(side, "request_id", "left_semi")
 
 
 def call_range(calls: DataFrame) -> tuple:
