@@ -58,12 +58,28 @@ def period(c: Column | str, label: str = "settlement_period") -> Column:
 
     Junk gives null; a fractional value raises an error naming the value.
     """
-    x = number(c)
+    return period_of_number(number(c), _col(c), label)
+
+
+def period_of_number(x: Column, text: Column, label: str = "settlement_period") -> Column:
+    """:func:`period` from an already parsed number ``x`` of ``text``.
+
+    Parse once into a column and pass it here, so the regular expressions
+    run once per row and the expression stays small.
+    """
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     return (
         F.when(~finite, F.lit(None).cast("int"))
         .when(x == F.floor(x), x.try_cast("int"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"fractional {label}: "), _col(c))).cast("int"))
+        .otherwise(F.raise_error(F.concat(F.lit(f"fractional {label}: "), text)).cast("int"))
+    )
+
+
+def usable_number(x: Column) -> Column:
+    """True when a parsed period number gives a period or fails (not junk)."""
+    return F.coalesce(
+        x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))) & (F.abs(x) < F.lit(2147483648.0)),
+        F.lit(False),
     )
 
 

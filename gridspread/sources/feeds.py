@@ -118,9 +118,14 @@ def records_of_counting_calls(records: DataFrame, calls: DataFrame, feed: str,
     join, with adaptive skew handling for a call holding many records).
     """
     ids = counting_calls(calls.where(F.col("feed") == feed), date_from, date_to).select("request_id")
-    n = ids.limit(max_broadcast_calls + 1).count()
-    side = F.broadcast(ids) if n <= max_broadcast_calls else ids
-    return records.join(side, "request_id", "left_semi")
+    return records.join(bounded_broadcast(ids, max_broadcast_calls), "request_id", "left_semi")
+
+
+def bounded_broadcast(ids: DataFrame, max_rows: int = MAX_BROADCAST_CALLS) -> DataFrame:
+    """``ids`` marked for broadcast when a bounded count shows at most
+    ``max_rows`` rows; otherwise unchanged, for a shuffle join."""
+    n = ids.limit(max_rows + 1).count()
+    return F.broadcast(ids) if n <= max_rows else ids
 
 
 def call_range(calls: DataFrame) -> tuple:

@@ -19,15 +19,30 @@ from gridspread.params import FEED_DEMAND, FEED_FUEL, FEED_PRICES
 from gridspread.sources.feeds import records_of_counting_calls
 
 
-def _key_usable(date_col: str = "settlement_date", period_col: str = "settlement_period"):
-    return F.col(date_col).isNotNull() & tx.period_is_usable(F.col(period_col))
+def _parsed_keys(records: DataFrame, *carry: str, extra_drop=None) -> DataFrame:
+    """Records with the period number parsed once (``_pn``) and unusable
+    keys dropped; the filter uses the raw date text and the parsed number,
+    so the error branches of the typing only run in the projected values."""
+    keep = F.col("settlement_date").isNotNull() & tx.usable_number(F.col("_pn"))
+    if extra_drop is not None:
+        keep = keep & ~extra_drop
+    return records.select(
+        "settlement_date", "settlement_period", tx.number("settlement_period").alias("_pn"), *carry
+    ).where(keep)
+
+
+def _keys():
+    return [
+        tx.feed_date("settlement_date").alias("date"),
+        tx.period_of_number(F.col("_pn"), F.col("settlement_period")).alias("settlement_period"),
+    ]
 
 
 def typed_prices(records: DataFrame) -> DataFrame:
     """Typed price records, null keys dropped; extra columns carried."""
-    return records.where(_key_usable()).select(
-        tx.feed_date("settlement_date").alias("date"),
-        tx.period("settlement_period").alias("settlement_period"),
+    r = _parsed_keys(records, "system_buy_price", "system_sell_price", "request_id", "landed_at")
+    return r.select(
+        *_keys(),
         tx.number("system_buy_price").alias("sbp_gbp_mwh"),
         tx.number("system_sell_price").alias("ssp_gbp_mwh"),
         "request_id", "landed_at",
@@ -43,12 +58,13 @@ def stage_system_prices(price_records: DataFrame, calls: DataFrame,
 
 def typed_fuel(records: DataFrame, fuel_types: Sequence[str] | None = None) -> DataFrame:
     """Typed fuel readings, unusable rows dropped; extra columns carried."""
-    r = records.where(_key_usable() & F.col("fuel_type").isNotNull())
+    r = records.where(F.col("fuel_type").isNotNull())
     if fuel_types:
         r = r.where(F.col("fuel_type").isin(list(fuel_types)))
+    r = _parsed_keys(r, "fuel_type", "generation", "record_id", "request_id", "bm_unit", "publish_time",
+                     "start_time")
     return r.select(
-        tx.feed_date("settlement_date").alias("date"),
-        tx.period("settlement_period").alias("settlement_period"),
+        *_keys(),
         "fuel_type",
         tx.number("generation").alias("generation_mw"),
         "record_id", "request_id", "bm_unit", "publish_time", "start_time",
@@ -69,12 +85,8 @@ def demand_value(demand: str = "demand", national: str = "national_demand"):
 
 
 def typed_demand(records: DataFrame) -> DataFrame:
-    return records.where(_key_usable()).select(
-        tx.feed_date("settlement_date").alias("date"),
-        tx.period("settlement_period").alias("settlement_period"),
-        demand_value().alias("demand_mw"),
-        "request_id", "publish_time",
-    )
+    r = _parsed_keys(records, "demand", "national_demand", "request_id", "publish_time")
+    return r.select(*_keys(), demand_value().alias("demand_mw"), "request_id", "publish_time")
 
 
 def stage_demand(demand_records: DataFrame, calls: DataFrame, date_from=None, date_to=None) -> DataFrame:
