@@ -9,6 +9,7 @@ same tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,13 +86,15 @@ def resume_ingest(spark: SparkSession, calls: DataFrame, price_records: DataFram
                   stop_after_batches: int | None = None) -> DataFrame:
     """Restartable ingest with the same result as :func:`ingest_feeds`.
 
-    Work goes in batches of request days.  For each batch the records of
-    counting calls not yet in the ledger are written into per-call
-    partitions (``request_id=<id>``) with dynamic partition overwrite, so
-    repeating a batch after a stop rewrites the same partitions instead of
-    adding rows; only then are those calls appended to the ledger.  At the
-    end the staging tables are republished from the partitions of calls
-    that still count, so rows of superseded calls drop out.
+    Work goes in batches of request days.  Each batch writes the typed rows
+    of the counting calls not yet in the ledger into a fresh folder of its
+    own, tagged with the batch's id, and only after that write has
+    committed appends (call, batch) entries to the ledger.  A stop at any
+    point leaves either a committed batch that the ledger names, or a
+    folder the ledger never names and no reader uses; the restart redoes
+    the latter's calls.  At the end the staging tables are published from
+    the ledger's rows of calls that still count, so rows of superseded
+    calls drop out.  Nothing is overwritten or deleted.
     """
     date_from, date_to = _range(calls, date_from, date_to)
     if date_from is None:
@@ -112,36 +115,38 @@ def resume_ingest(spark: SparkSession, calls: DataFrame, price_records: DataFram
         "stg_demand_indo": (FEED_DEMAND, demand_records, lambda r: staging.typed_demand(r).select(
             "request_id", "date", "settlement_period", "demand_mw")),
     }
-    prev_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        batch_no = 0
-        lo = date_from
-        while lo <= date_to:
-            hi = min(lo + dt.timedelta(days=days_per_batch - 1), date_to)
-            counting = feeds.counting_calls(calls, lo, hi).select("request_id", "feed")
-            ledger = _ledger(spark, warehouse)
-            todo = counting if ledger is None else counting.join(ledger.select("request_id"), "request_id", "left_anti")
-            for name, (feed, recs, typer) in record_sets.items():
-                ids = todo.where(F.col("feed") == feed).select("request_id")
-                rows = typer(recs.join(ids, "request_id", "left_semi"))
-                (rows.write.mode("overwrite").partitionBy("request_id")
-                 .parquet(table_path(warehouse, f"{CALL_ROWS}/{name}")))
-            todo.select("request_id", "feed").write.mode("append").parquet(table_path(warehouse, LEDGER))
-            batch_no += 1
-            if stop_after_batches is not None and batch_no >= stop_after_batches and hi < date_to:
-                raise IngestStopped(f"stopped after {batch_no} batches (up to {hi})")
-            lo = hi + dt.timedelta(days=1)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev_mode)
+    rows_root = table_path(warehouse, CALL_ROWS)
+    batch_no = 0
+    lo = date_from
+    while lo <= date_to:
+        hi = min(lo + dt.timedelta(days=days_per_batch - 1), date_to)
+        counting = feeds.counting_calls(calls, lo, hi).select("request_id", "feed")
+        ledger = _ledger(spark, warehouse)
+        todo = counting if ledger is None else counting.join(ledger.select("request_id"), "request_id", "left_anti")
+        todo = todo.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else todo.cache()
+        batch = uuid.uuid4().hex[:12]
+        for name, (feed, recs, typer) in record_sets.items():
+            ids = todo.where(F.col("feed") == feed).select("request_id")
+            rows = typer(recs.join(feeds.bounded_broadcast(ids), "request_id", "left_semi")).withColumn(
+                "batch", F.lit(batch))
+            rows.write.mode("errorifexists").parquet(f"{rows_root}/{name}/run-{batch}")
+        todo.select("request_id", "feed", F.lit(batch).alias("batch")).write.mode("append").parquet(
+            table_path(warehouse, LEDGER))
+        batch_no += 1
+        if stop_after_batches is not None and batch_no >= stop_after_batches and hi < date_to:
+            raise IngestStopped(f"stopped after {batch_no} batches (up to {hi})")
+        lo = hi + dt.timedelta(days=1)
 
     counting = feeds.counting_calls(calls, date_from, date_to).select("request_id")
+    ledger = _ledger(spark, warehouse)
+    active = ledger.select("request_id", "batch").join(counting, "request_id", "left_semi")
     frames = {}
     for name in record_sets:
-        path = table_path(warehouse, f"{CALL_ROWS}/{name}")
-        fs, p = _fs(spark, path)
+        fs, p = _fs(spark, f"{rows_root}/{name}")
         if fs.exists(p):
-            rows = spark.read.parquet(path).join(counting, "request_id", "left_semi").drop("request_id")
+            rows = (spark.read.parquet(f"{rows_root}/{name}/run-*")
+                    .join(feeds.bounded_broadcast(active), ["request_id", "batch"], "left_semi")
+                    .drop("request_id", "batch"))
         else:
             rows = staged_frames(calls, price_records, fuel_records, demand_records,
                                  dt.date(2000, 1, 2), dt.date(2000, 1, 1))[name]

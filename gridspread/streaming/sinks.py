@@ -1,31 +1,57 @@
-"""Idempotent micro-batch sinks."""
+"""Idempotent micro-batch sinks.
+
+Each micro-batch is written to a fresh attempt folder
+``<folder>/batch=<id>/attempt=<uuid>``.  A batch counts once it has a
+committed attempt; a replay of a batch that already committed writes
+nothing, and an attempt cut short by a failure is never read.  Nothing is
+overwritten or deleted.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspread.sources.tables import _fs
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
-    return fs.exists(p)
+def _committed_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Batch id to its first committed attempt folder."""
+    fs, root = _fs(spark, folder)
+    out: dict[int, str] = {}
+    if not fs.exists(root):
+        return out
+    for b in fs.listStatus(root):
+        m = re.fullmatch(r"batch=([0-9]+)", b.getPath().getName())
+        if not m:
+            continue
+        for a in sorted(fs.listStatus(b.getPath()), key=lambda s: s.getPath().getName()):
+            if a.getPath().getName().startswith("attempt=") and fs.exists(a.getPath().suffix("/_SUCCESS")):
+                out[int(m.group(1))] = a.getPath().toString()
+                break
+    return out
+
+
+def committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    return batch_id in _committed_attempts(spark, folder)
 
 
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> bool:
-    """Writes one micro-batch to ``folder/batch=<id>`` unless it already
-    committed (a replay after a restart).  Returns True when written."""
+    """Writes one micro-batch unless it already committed (a replay after a
+    restart).  Returns True when written."""
     spark = df.sparkSession
-    target = f"{folder.rstrip('/')}/batch={batch_id}"
-    if committed(spark, target):
+    if committed(spark, folder, batch_id):
         return False
-    df.write.mode("overwrite").parquet(target)
+    target = f"{folder.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
     return True
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All committed micro-batch outputs under ``folder``."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
+    """The rows of every committed micro-batch under ``folder``."""
+    paths = list(_committed_attempts(spark, folder).values())
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", folder).parquet(f"{folder.rstrip('/')}/batch=*")
+    return spark.read.schema(schema).parquet(*paths)

@@ -52,6 +52,7 @@ def calls_frame(spark, rows):
 
 
 def test_envelopes_and_counting_calls(spark):
+    # made-up call log and response envelopes, some deliberately broken
     day = dt.date(2026, 4, 1)
     t0 = dt.datetime(2026, 4, 2, 1, 0)
     rows = [
@@ -72,6 +73,7 @@ def test_envelopes_and_counting_calls(spark):
 
 
 def test_landed_bodies(spark):
+    # made-up response bodies, two of them deliberately malformed
     schema = "feed string, request_day date, url string, query string, fetched_at timestamp, body string"
     day, t0 = dt.date(2026, 4, 1), dt.datetime(2026, 4, 2)
     ok = spark.createDataFrame([

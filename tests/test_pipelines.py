@@ -52,6 +52,7 @@ def test_ingest_then_resume_after_stops(spark, inputs):
 
 def test_bad_envelope_writes_nothing(spark, inputs):
     wh = fresh_warehouse()
+    # a made-up later call whose response lacks the data member
     t = dt.datetime(2030, 1, 1)
     bad_call = spark.createDataFrame(
         [(999999, "system_prices", dt.date(2024, 4, 1), "u", "format=json&x=1", t, 200, 1, '{"oops": 1}')],
