@@ -66,6 +66,17 @@ class MarketInputs:
         """The fact in key order."""
         return market_fact(self.stg_prices, self.stg_fuel, self.dimension, wind=self.wind)
 
+    @cached_property
+    def fact_keys(self) -> DataFrame:
+        """The fact's key and price columns.
+
+        The fact has exactly one row per staged price row, carrying its
+        date, period and both prices unchanged (the joins that add wind and
+        costs are left joins on sides unique per key), so reports that use
+        only these columns read the staged prices and skip the fuel scan.
+        """
+        return self.stg_prices.select("date", "settlement_period", "sbp_gbp_mwh", "ssp_gbp_mwh")
+
     @cached_property
     def fact_rows(self) -> DataFrame:
         """The fact rows without ordering, for aggregating reports."""

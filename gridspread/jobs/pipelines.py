@@ -120,4 +120,4 @@ def legacy_cast_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_gate(spark: SparkSession, root: str) -> DataFrame:
-    return quality.fact_gate(MarketInputs(spark, root).fact_rows)
+    return quality.fact_gate(MarketInputs(spark, root).fact_keys)

@@ -29,15 +29,15 @@ def clean_spread_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
-    return r.null_profile(MarketInputs(spark, root).fact_rows)
+    return r.null_profile(MarketInputs(spark, root).fact_keys)
 
 
 def daily_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return r.daily_row_counts(MarketInputs(spark, root).fact_rows)
+    return r.daily_row_counts(MarketInputs(spark, root).fact_keys)
 
 
 def short_days(spark: SparkSession, root: str) -> DataFrame:
-    return r.short_days(MarketInputs(spark, root).fact_rows)
+    return r.short_days(MarketInputs(spark, root).fact_keys)
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +86,7 @@ def top_price_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def negative_price_months(spark: SparkSession, root: str) -> DataFrame:
-    return r.negative_price_months(MarketInputs(spark, root).fact_rows)
+    return r.negative_price_months(MarketInputs(spark, root).fact_keys)
 
 
 def approx_price_duration(spark: SparkSession, root: str) -> DataFrame:

@@ -82,7 +82,7 @@ def _ledger(spark: SparkSession, warehouse: str) -> DataFrame | None:
 
 def resume_ingest(spark: SparkSession, calls: DataFrame, price_records: DataFrame,
                   fuel_records: DataFrame, demand_records: DataFrame, warehouse: str,
-                  date_from=None, date_to=None, days_per_batch: int = 7,
+                  date_from=None, date_to=None, days_per_batch: int = 31,
                   stop_after_batches: int | None = None) -> DataFrame:
     """Restartable ingest with the same result as :func:`ingest_feeds`.
 

@@ -61,3 +61,11 @@ def test_rank_has_no_unpartitioned_window_over_rows(spark, inputs):
         # the only window runs over per-partition counts, right after their aggregate
         assert "HashAggregate" in below and "_p" in below
     assert "TakeOrderedAndProject" not in plan_text(pd_df)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fact_keys_equal_the_fact_projection(spark, scale):
+    from conftest import spark_rows
+    m = MarketInputs(spark, table_root(scale))
+    cols = ["date", "settlement_period", "sbp_gbp_mwh", "ssp_gbp_mwh"]
+    assert spark_rows(m.fact_keys) == spark_rows(m.fact_rows.select(*cols))
