@@ -124,3 +124,25 @@ def test_merge_order_and_split_do_not_matter(spark, inputs):
     backward = merges.merge_latest(merges.merge_latest(None, late, keys, order, values), early, keys, order, values)
     replayed = merges.merge_latest(forward, late, keys, order, values)
     assert spark_rows(forward) == spark_rows(whole) == spark_rows(backward) == spark_rows(replayed)
+
+
+def test_resume_drops_rows_of_a_call_superseded_later(spark, inputs):
+    wh = fresh_warehouse()
+    ingest.resume_ingest(spark, *landed(inputs), wh)
+    first = read_current(spark, wh, "stg_system_prices")
+    day = dt.date(2024, 4, 1)
+    old = inputs.calls.where((F.col("feed") == "system_prices") & (F.col("request_day") == day)).orderBy(
+        F.col("fetched_at").desc()).first()
+    # a made-up later call of the same feed, day and query, with one revised record
+    later = spark.createDataFrame(
+        [(888888, "system_prices", day, old.url, old.query, dt.datetime(2030, 1, 1), 200, 9, None)],
+        inputs.calls.schema)
+    record = spark.createDataFrame(
+        [(888888, "2024-04-01", "1", "1.25", "1.00", dt.datetime(2030, 1, 1))], inputs.table("price_records").schema)
+    calls2 = inputs.calls.unionByName(later)
+    prices2 = inputs.table("price_records").unionByName(record)
+    ingest.resume_ingest(spark, calls2, prices2, *landed(inputs)[2:], wh)
+    staged = read_current(spark, wh, "stg_system_prices")
+    on_day = staged.where(F.col("date") == day).collect()
+    assert [(r.settlement_period, r.sbp_gbp_mwh) for r in on_day] == [(1, 1.25)]
+    assert staged.where(F.col("date") != day).count() == first.where(F.col("date") != day).count()
