@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridspread.functions import economics as ec
 from gridspread.functions import text as tx
-from gridspread.functions.reporting import month_label, round2
+from gridspread.functions.reporting import month_label as month_label_col, round2
 from gridspread.jobs.inputs import MarketInputs
 from gridspread.operators import commodities
 from gridspread.params import FEED_DEMAND, FEED_FUEL, FEED_PRICES
@@ -167,7 +167,7 @@ def costs_and_spreads(spark: SparkSession, root: str) -> DataFrame:
 def round_measures(spark: SparkSession, root: str) -> DataFrame:
     """The fact's measures rounded for reporting, with the month label."""
     f = MarketInputs(spark, root).fact_rows
-    return f.select(*KEY, month_label(F.col("date")).alias("month"),
+    return f.select(*KEY, month_label_col(F.col("date")).alias("month"),
                     *[round2(F.col(c)).alias(c) for c in FACT_COLUMNS[2:]])
 
 
@@ -211,3 +211,81 @@ def materialize_keyed(spark: SparkSession, root: str) -> DataFrame:
     wh = run_dir(spark, "keyed")
     publish_table(spark, m.fact_rows, wh, "fact_power_market", sort_keys=KEY)
     return read_current(spark, wh, "fact_power_market")
+
+
+def default_fx(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged price row: the exchange rate its costs use (the day's
+    stored rate, or the default when the day has none)."""
+    m = MarketInputs(spark, root)
+    j = m.stg_prices.join(F.broadcast(m.dimension.select("date", "eur_gbp")), "date", "left")
+    return j.select(*KEY, ec.default_fx(F.col("eur_gbp")).alias("eur_gbp"))
+
+
+def safe_percent(spark: SparkSession, root: str) -> DataFrame:
+    """Per period: wind and total generation and their percentage, null on
+    a zero or missing total."""
+    from gridspread.operators.wind import generation_totals_landed
+    m = MarketInputs(spark, root)
+    t = generation_totals_landed(m.table("fuel_records"), m.calls)
+    return t.select(*KEY, "wind_generation_mw", "total_generation_mw",
+                    ec.safe_percent(F.col("wind_generation_mw"), F.col("total_generation_mw")).alias("pct"))
+
+
+def month_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact date with its month label."""
+    d = MarketInputs(spark, root).fact_keys.select("date").distinct()
+    return d.select("date", month_label_col(F.col("date")).alias("month"))
+
+
+def gas_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Per dimension day: gas in pence per therm and in GBP per thermal MWh."""
+    dim = MarketInputs(spark, root).dimension
+    return dim.select("date", "gas_p_per_therm", ec.gas_cost(F.col("gas_p_per_therm")).alias("gas_gbp_mwh"))
+
+
+def carbon_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Per dimension day: carbon in EUR per tonne and in GBP per electric MWh."""
+    dim = MarketInputs(spark, root).dimension
+    return dim.select("date", "carbon_eur_per_tco2",
+                      ec.carbon_cost(F.col("carbon_eur_per_tco2"), ec.default_fx(F.col("eur_gbp"))).alias(
+                          "carbon_gbp_mwh"))
+
+
+def spark_spread(spark: SparkSession, root: str) -> DataFrame:
+    f = MarketInputs(spark, root).fact_rows
+    return f.select(*KEY, "sbp_gbp_mwh", "gas_gbp_mwh", "spark_spread_gbp_mwh")
+
+
+def clean_spark_spread(spark: SparkSession, root: str) -> DataFrame:
+    f = MarketInputs(spark, root).fact_rows
+    return f.select(*KEY, "spark_spread_gbp_mwh", "carbon_gbp_mwh", "clean_spark_spread_gbp_mwh")
+
+
+def legacy_casts(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy system-price texts beside their lenient casts."""
+    from gridspread.functions import legacy as lg
+    t = MarketInputs(spark, root).table("system_prices")
+    return t.select(
+        "settlement_date", lg.legacy_date(F.col("settlement_date")).alias("date"),
+        "settlement_period", lg.legacy_int(F.col("settlement_period")).alias("period"),
+        "system_buy_price", lg.legacy_double(F.col("system_buy_price")).alias("sbp"),
+    )
+
+
+def _gate(spark: SparkSession, root: str, column: str) -> DataFrame:
+    from gridspread.operators.quality import fact_gate
+    g = fact_gate(MarketInputs(spark, root).fact_keys)
+    return g.select(column, (F.col(column) == 0).alias("passed") if column != "total_rows"
+                    else (F.col(column) > 0).alias("passed"))
+
+
+def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    return _gate(spark, root, "total_rows")
+
+
+def check_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    return _gate(spark, root, "null_key_rows")
+
+
+def check_period_range(spark: SparkSession, root: str) -> DataFrame:
+    return _gate(spark, root, "bad_period_rows")

@@ -100,4 +100,18 @@ JOBS = {
     "materialize_keyed": operators.materialize_keyed,
     "analysis_views": pipelines.publish_analysis_views,
     "wind_subtotal_join": market.generation_totals,
+    "default_fx": operators.default_fx,
+    "safe_percent": operators.safe_percent,
+    "month_label": operators.month_label,
+    "gas_cost": operators.gas_cost,
+    "carbon_cost": operators.carbon_cost,
+    "spark_spread": operators.spark_spread,
+    "clean_spark_spread": operators.clean_spark_spread,
+    "legacy_casts": operators.legacy_casts,
+    "check_non_empty": operators.check_non_empty,
+    "check_null_keys": operators.check_null_keys,
+    "check_period_range": operators.check_period_range,
+    "check_not_all_null": market.price_column_gate,
+    "check_dimension_complete": market.dimension_gate,
+    "check_constraints": pipelines.migration_constraints,
 }
