@@ -146,3 +146,21 @@ def test_resume_drops_rows_of_a_call_superseded_later(spark, inputs):
     on_day = staged.where(F.col("date") == day).collect()
     assert [(r.settlement_period, r.sbp_gbp_mwh) for r in on_day] == [(1, 1.25)]
     assert staged.where(F.col("date") != day).count() == first.where(F.col("date") != day).count()
+
+
+def test_day_partitioned_merge_rewrites_only_touched_days(spark, inputs):
+    from gridspread.plans import merges as merge_plans
+    wh = fresh_warehouse()
+    recs = inputs.table("price_records")
+    cut = F.col("landed_at") < F.lit(dt.datetime(2024, 4, 3))
+    merge_plans.merge_price_batch(spark, wh, recs.where(cut))
+    first_days = merge_plans.current_days(spark, f"{wh}/{merge_plans.PRICE_TABLE}")
+    second = merge_plans.merge_price_batch(spark, wh, recs.where(~cut))
+    days = merge_plans.current_days(spark, f"{wh}/{merge_plans.PRICE_TABLE}")
+    whole = merge_plans.merge_price_batch(spark, fresh_warehouse(), recs)
+    assert spark_rows(second) == spark_rows(whole)
+    # days the second batch did not touch still point at the first generation
+    late_days = {str(r.date) for r in staging.typed_prices(recs.where(~cut)).select("date").distinct().collect()}
+    for d, path in days.items():
+        if d not in late_days:
+            assert path == first_days[d]
