@@ -45,11 +45,12 @@ def stage_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generation_totals(spark: SparkSession, root: str) -> DataFrame:
-    return wind.generation_totals(MarketInputs(spark, root).stg_fuel)
+    m = MarketInputs(spark, root)
+    return wind.generation_totals_landed(m.table("fuel_records"), m.calls)
 
 
 def wind_share(spark: SparkSession, root: str) -> DataFrame:
-    return wind.wind_share(MarketInputs(spark, root).stg_fuel)
+    return MarketInputs(spark, root).wind
 
 
 def wind_share_daily(spark: SparkSession, root: str) -> DataFrame:

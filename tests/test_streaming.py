@@ -98,3 +98,29 @@ def test_wind_stream_revises_with_late_readings(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) <= 1e-6 * max(1.0, abs(b[k]))
+
+
+def test_fact_refresh_follows_late_readings(spark):
+    from gridspread.streaming import fact as sfact
+    m = MarketInputs(spark, table_root("sf0.01"))
+    prices, fuel = m.table("price_records"), m.table("fuel_records")
+    scratch = tempfile.mkdtemp(prefix="gridspread-fact-")
+    p_parts = land_in_parts(prices, "landed_at", 2, os.path.join(scratch, "pp"))
+    # fuel lands in record order; its last part holds readings published late
+    f_parts = land_in_parts(fuel, "record_id", 3, os.path.join(scratch, "fp"))
+    p_land, f_land, wh = (os.path.join(scratch, x) for x in ("prices", "fuel", "wh"))
+    steps = [(p_parts[0], None), (None, f_parts[0]), (p_parts[1], f_parts[1]), (None, f_parts[2])]
+    for i, (pp, fp) in enumerate(steps):
+        if pp:
+            move_in(pp, p_land, f"p{i}")
+        if fp:
+            move_in(fp, f_land, f"f{i}")
+        if not os.path.isdir(f_land):
+            os.makedirs(f_land)
+        out = sfact.stream_fact_refresh(spark, p_land, prices.schema, f_land, fuel.schema,
+                                        lambda: m.calls, m.dimension, wh)
+    a, b = spark_rows(out), spark_rows(m.fact_rows)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-6 * max(1.0, abs(v)))
