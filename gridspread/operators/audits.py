@@ -102,45 +102,93 @@ def legacy_cast_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def fuel_generation_daily(stg_fuel: DataFrame) -> DataFrame:
-    g = F.col("generation_mw")
-    return stg_fuel.groupBy("date", "fuel_type").agg(
-        F.count(F.lit(1)).alias("readings"), count_where(g.isNull()).alias("null_readings"),
-        F.sum(g).alias("total_mw"), F.avg(g).alias("mean_mw"),
+def fuel_groups(fuel_records: DataFrame, calls: DataFrame, keys: list[str], aggs: list) -> DataFrame:
+    """Aggregates landed readings of counting calls by typed date and
+    period plus ``keys``, typing key texts once per group.
+
+    Readings are first aggregated per call and raw key text (map-side
+    partial aggregation; only measures are parsed per reading), then calls
+    that do not count are dropped with a join on the small per-call
+    result, and the date and period texts are typed.  The same readings as
+    staging keeps are counted, and a malformed key still fails the job.
+    ``aggs`` must be re-aggregatable (the caller combines the partials).
+    """
+    from gridspread.sources.feeds import bounded_broadcast
+    raw = (
+        fuel_records.where(F.col("settlement_date").isNotNull() & F.col("fuel_type").isNotNull())
+        .groupBy("request_id", "settlement_date", "settlement_period", *keys).agg(*aggs)
+    )
+    ids = bounded_broadcast(counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id"))
+    parsed = (
+        raw.join(ids, "request_id", "inner")
+        .withColumn("_pn", tx.number("settlement_period"))
+        .where(tx.usable_number(F.col("_pn")))
+    )
+    return parsed.select(
+        tx.feed_date("settlement_date").alias("date"),
+        tx.period_of_number(F.col("_pn"), F.col("settlement_period")).alias("settlement_period"),
+        *[c for c in parsed.columns if c not in ("request_id", "settlement_date", "settlement_period", "_pn")],
     )
 
 
-def unit_reporting_coverage(typed_fuel: DataFrame) -> DataFrame:
+def fuel_generation_daily(fuel_records: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per day and fuel label as delivered: readings, null readings, total
+    and mean generation."""
+    g = tx.number("generation")
+    parts = fuel_groups(fuel_records, calls, ["fuel_type"], [
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(g.isNull(), 1)).alias("_nulls"),
+        F.sum(g).alias("_s"), F.count(g).alias("_c"),
+    ])
+    per_period = parts.groupBy("date", "settlement_period", "fuel_type").agg(
+        F.sum("_n").alias("_n"), F.sum("_nulls").alias("_nulls"), F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
+    d = per_period.groupBy("date", "fuel_type").agg(
+        F.sum("_n").alias("readings"), F.sum("_nulls").alias("null_readings"),
+        F.sum("_s").alias("total_mw"), F.sum("_c").alias("_c"))
+    return d.select("date", "fuel_type", F.col("readings").cast("long"), F.col("null_readings").cast("long"),
+                    "total_mw", F.when(F.col("_c") > 0, F.col("total_mw") / F.col("_c")).alias("mean_mw"))
+
+
+def unit_reporting_coverage(fuel_records: DataFrame, calls: DataFrame) -> DataFrame:
     """Per day and normalised fuel: distinct units and readings.
 
-    Distinct units come from a (day, fuel, unit) partial aggregate, so a
-    fuel with a third of all readings is still split across tasks.
+    Distinct units come from a (day, fuel, unit) aggregate, so a fuel with
+    a third of all readings is still split across tasks.
     """
-    per_unit = typed_fuel.groupBy("date", F.upper(F.trim("fuel_type")).alias("fuel"), "bm_unit").agg(
-        F.count(F.lit(1)).alias("_n"))
+    parts = fuel_groups(fuel_records, calls, ["fuel_type", "bm_unit"], [F.count(F.lit(1)).alias("_n")])
+    per_unit = parts.groupBy("date", F.upper(F.trim("fuel_type")).alias("fuel"), "bm_unit",
+                             "settlement_period").agg(F.sum("_n").alias("_n")).groupBy(
+        "date", "fuel", "bm_unit").agg(F.sum("_n").alias("_n"))
     return per_unit.groupBy("date", "fuel").agg(
         F.count(F.lit(1)).alias("units"), F.sum("_n").cast("long").alias("readings"))
 
 
-def approx_unit_count(typed_fuel: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_unit_count(fuel_records: DataFrame, calls: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Per day and fuel: estimated distinct units from mergeable HLL sketches.
 
-    Each partition builds a sketch per group and the sketches are merged;
-    no per-unit rows are shuffled.  Small groups stay in the sketch's exact
-    list mode.
+    A sketch of the unit names is built per call, raw key and label, and
+    the sketches are unioned per day and fuel; no per-unit rows are
+    shuffled.  Small groups stay in the sketch's exact list mode.
     """
-    return typed_fuel.groupBy("date", F.upper(F.trim("fuel_type")).alias("fuel")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("bm_unit", lg_config_k)).alias("units_estimate"),
-        F.count(F.lit(1)).alias("readings"),
+    parts = fuel_groups(fuel_records, calls, ["fuel_type"], [
+        F.hll_sketch_agg("bm_unit", lg_config_k).alias("_sk"), F.count(F.lit(1)).alias("_n")])
+    return parts.groupBy("date", F.upper(F.trim("fuel_type")).alias("fuel")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("units_estimate"),
+        F.sum("_n").cast("long").alias("readings"),
     )
 
 
-def late_fuel_readings(typed_fuel: DataFrame, late_after_minutes: int = 60) -> DataFrame:
+def late_fuel_readings(fuel_records: DataFrame, calls: DataFrame, late_after_minutes: int = 60) -> DataFrame:
+    """Per settlement day: readings, readings published more than an hour
+    after their start, and the longest delay in whole minutes."""
     delay = F.unix_micros("publish_time") - F.unix_micros("start_time")
-    return typed_fuel.groupBy("date").agg(
-        F.count(F.lit(1)).alias("readings"),
-        count_where(delay > F.lit(late_after_minutes * 60_000_000)).alias("late_readings"),
-        F.floor(F.max(delay) / F.lit(60_000_000)).cast("long").alias("max_delay_minutes"),
+    parts = fuel_groups(fuel_records, calls, [], [
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(delay > F.lit(late_after_minutes * 60_000_000), 1)).alias("_late"),
+        F.max(delay).alias("_max"),
+    ])
+    return parts.groupBy("date").agg(
+        F.sum("_n").cast("long").alias("readings"), F.sum("_late").cast("long").alias("late_readings"),
+        F.floor(F.max("_max") / F.lit(60_000_000)).cast("long").alias("max_delay_minutes"),
     )
 
 
