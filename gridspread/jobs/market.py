@@ -9,7 +9,7 @@ from gridspread.jobs.inputs import MarketInputs
 from gridspread.operators import commodities, wind
 from gridspread.operators.fact import fact_routes_disagreement, market_fact_sql as _fact_sql
 from gridspread.schemas import KEY
-from gridspread.sources import feeds, quotes, staging
+from gridspread.sources import feeds, quotes
 from gridspread.sources.tables import publish_table, read_current, run_dir
 
 

@@ -14,7 +14,6 @@ from gridspread.jobs.inputs import MarketInputs
 from gridspread.operators.fact import market_fact as build_fact
 from gridspread.operators import audits, migration, quality
 from gridspread.plans import ingest, migrate, publish
-from gridspread.schemas import KEY
 from gridspread.sources.tables import read_current, run_dir
 
 
