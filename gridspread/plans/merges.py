@@ -76,7 +76,10 @@ def merge_by_day(spark: SparkSession, warehouse: str, name: str, batch: DataFram
     taken = [int(m.group(1)) for st in (fs.listStatus(p) if fs.exists(p) else [])
              for m in [re.fullmatch(r"gen=([0-9]+)", st.getPath().getName())] if m]
     nxt = max(gens + taken + [0]) + 1
-    merged.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(f"{root}/gen={nxt}")
+    # range-partitioned on (day, key): each task writes few days, and a day
+    # holding a large share of the rows is spread over several tasks
+    (merged.repartitionByRange("day", *keys).write.mode("errorifexists")
+     .partitionBy("day").parquet(f"{root}/gen={nxt}"))
     return read_keyed(spark, warehouse, name, schema)
 
 
