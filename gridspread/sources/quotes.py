@@ -58,15 +58,19 @@ def warn_per_mwh(resolved: DataFrame) -> list[str]:
     return files
 
 
-def _quotes(lines: DataFrame, price_column: F.Column | None, file_columns: DataFrame) -> DataFrame:
-    """Typed (date, price text) of every quote line."""
-    body = lines.where(F.col("line_no") > 1).join(file_columns, "source_file")
-    fields = tx.csv_fields("line")
-    date_text = F.trim(F.get(fields, F.col("date_pos") - 1))
-    price_text = F.get(fields, F.col("price_pos") - 1)
+def _quotes(lines: DataFrame, file_columns: DataFrame) -> DataFrame:
+    """Typed (date, price text) of every quote line.
+
+    ``file_columns`` has one row per file (its header positions), so the
+    join is broadcast and the lines never move.
+    """
+    body = lines.where(F.col("line_no") > 1).join(F.broadcast(file_columns), "source_file")
+    split = body.select("date_pos", "price_pos", tx.csv_fields("line").alias("_f"))
+    date_text = F.trim(F.get(F.col("_f"), F.col("date_pos") - 1))
+    price_text = F.get(F.col("_f"), F.col("price_pos") - 1)
     return (
-        body.select(date_text.alias("date_text"), price_text.alias("price_text"))
-        .where(date_text.isNotNull() & (date_text != ""))
+        split.select(date_text.alias("date_text"), price_text.alias("price_text"))
+        .where(F.col("date_text").isNotNull() & (F.col("date_text") != ""))
         .select(tx.quote_date("date_text").alias("date"), "price_text")
     )
 
@@ -77,7 +81,7 @@ def gas_quotes(gas_lines: DataFrame) -> DataFrame:
         "source_file", _position("header", "Date").alias("date_pos"),
         _position("header", "Price").alias("price_pos"),
     )
-    q = _quotes(gas_lines, None, cols)
+    q = _quotes(gas_lines, cols)
     return q.select("date", tx.number(tx.strip_commas("price_text")).alias("price"))
 
 
@@ -90,7 +94,7 @@ def carbon_quotes(carbon_lines: DataFrame) -> DataFrame:
         "source_file", _position("header", "Date").alias("date_pos"),
         F.nullif(F.array_position("header", F.col("price_column")), F.lit(0)).cast("int").alias("price_pos"),
     )
-    q = _quotes(carbon_lines, None, cols)
+    q = _quotes(carbon_lines, cols)
     return q.select("date", tx.number("price_text").alias("price"))
 
 
