@@ -59,17 +59,17 @@ def feed_value_audit(calls: DataFrame, price_records: DataFrame, fuel_records: D
 def feed_landing_audit(calls: DataFrame, price_records: DataFrame, fuel_records: DataFrame,
                        demand_records: DataFrame) -> DataFrame:
     """Per feed and requested day: calls, failed calls, landed and counting records."""
-    per_call = (
-        price_records.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-        .unionByName(fuel_records.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")))
-        .unionByName(demand_records.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")))
-        .groupBy("request_id").agg(F.sum("n").alias("n"))
-    )
+    def per_call(records: DataFrame, feed: str) -> DataFrame:
+        return records.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).withColumn("feed", F.lit(feed))
+
+    # each feed's records count only toward calls of that feed
+    counts = (per_call(price_records, FEED_PRICES).unionByName(per_call(fuel_records, FEED_FUEL))
+              .unionByName(per_call(demand_records, FEED_DEMAND)))
     counting = counting_calls(calls).select("request_id", F.lit(True).alias("_counts"))
     c = (
         calls.select("request_id", "feed", "request_day",
                      envelope_outcome(F.col("http_status"), F.col("envelope")).alias("outcome"))
-        .join(per_call, "request_id", "left")
+        .join(counts, ["request_id", "feed"], "left")
         .join(counting, "request_id", "left")
     )
     return c.groupBy("feed", "request_day").agg(

@@ -1,7 +1,8 @@
 , per_call AS (
-    SELECT request_id, count(*) AS n FROM (
-        SELECT request_id FROM price_records UNION ALL SELECT request_id FROM fuel_records
-        UNION ALL SELECT request_id FROM demand_records) GROUP BY 1
+    SELECT request_id, feed, count(*) AS n FROM (
+        SELECT request_id, 'system_prices' AS feed FROM price_records
+        UNION ALL SELECT request_id, 'fuelinst' FROM fuel_records
+        UNION ALL SELECT request_id, 'indo' FROM demand_records) GROUP BY 1, 2
 ), outcomes AS (
     SELECT c.request_id, c.feed, c.request_day,
            CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'error'
@@ -16,5 +17,5 @@ SELECT o.feed, o.request_day, count(*) AS calls,
        count(*) FILTER (WHERE outcome = 'error') AS failed_calls,
        coalesce(sum(p.n), 0)::BIGINT AS landed_records,
        coalesce(sum(p.n) FILTER (WHERE counts), 0)::BIGINT AS counting_records
-FROM outcomes o LEFT JOIN per_call p USING (request_id)
+FROM outcomes o LEFT JOIN per_call p USING (request_id, feed)
 GROUP BY 1, 2
