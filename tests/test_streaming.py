@@ -124,3 +124,18 @@ def test_fact_refresh_follows_late_readings(spark):
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-6 * max(1.0, abs(v)))
+
+
+def test_fuel_stream_restarts_without_loss_or_repeats(spark):
+    m = MarketInputs(spark, table_root("sf0.01"))
+    recs = m.table("fuel_records")
+    scratch = tempfile.mkdtemp(prefix="gridspread-fuel-stream-")
+    parts = land_in_parts(recs, "record_id", 2, os.path.join(scratch, "parts"))
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    for i, p in enumerate(parts):
+        move_in(p, landing, f"f{i}")
+        st.stream_stage_fuel_mix(spark, landing, recs.schema, lambda: m.calls, out, ckpt)
+    # a second run with nothing new changes nothing
+    st.stream_stage_fuel_mix(spark, landing, recs.schema, lambda: m.calls, out, ckpt)
+    got = st.staged_fuel(spark, out, m.calls).select("date", "settlement_period", "fuel_type", "generation_mw")
+    assert spark_rows(got) == spark_rows(m.stg_fuel)
