@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspread.operators.commodities import commodity_dimension
-from gridspread.operators.fact import market_fact, market_fact_unsorted
+from gridspread.operators.fact import fact_costs, market_fact, market_fact_unsorted
 from gridspread.operators.wind import wind_share_landed
 from gridspread.sources import quotes, staging
 from gridspread.sources.tables import read_table
@@ -77,6 +77,11 @@ class MarketInputs:
         """
         return self.stg_prices.select("date", "settlement_period", "sbp_gbp_mwh", "ssp_gbp_mwh")
 
+    @cached_property
+    def fact_costs(self) -> DataFrame:
+        """The fact without ``wind_pct``, built without reading fuel readings."""
+        return fact_costs(self.stg_prices, self.dimension)
+
     @cached_property
     def fact_rows(self) -> DataFrame:
         """The fact rows without ordering, for aggregating reports."""

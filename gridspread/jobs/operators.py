@@ -154,7 +154,7 @@ def costs_and_spreads(spark: SparkSession, root: str) -> DataFrame:
     """Per fact row: gas and carbon cost, spark and clean spark spread,
     with the defaulted exchange rate and the wind share percentage."""
     m = MarketInputs(spark, root)
-    j = m.stg_prices.join(m.wind, KEY, "left").join(F.broadcast(m.dimension), "date", "left")
+    j = m.stg_prices.join(F.broadcast(m.dimension), "date", "left")
     gas = ec.gas_cost(F.col("gas_p_per_therm"))
     fx = ec.default_fx(F.col("eur_gbp"))
     carbon = ec.carbon_cost(F.col("carbon_eur_per_tco2"), fx)
@@ -252,12 +252,12 @@ def carbon_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spark_spread(spark: SparkSession, root: str) -> DataFrame:
-    f = MarketInputs(spark, root).fact_rows
+    f = MarketInputs(spark, root).fact_costs
     return f.select(*KEY, "sbp_gbp_mwh", "gas_gbp_mwh", "spark_spread_gbp_mwh")
 
 
 def clean_spark_spread(spark: SparkSession, root: str) -> DataFrame:
-    f = MarketInputs(spark, root).fact_rows
+    f = MarketInputs(spark, root).fact_costs
     return f.select(*KEY, "spark_spread_gbp_mwh", "carbon_gbp_mwh", "clean_spark_spread_gbp_mwh")
 
 

@@ -9,23 +9,23 @@ from gridspread.operators import reports as r
 
 
 def price_duration(spark: SparkSession, root: str) -> DataFrame:
-    return r.price_duration(MarketInputs(spark, root).fact_rows)
+    return r.price_duration(MarketInputs(spark, root).fact_keys)
 
 
 def rank_with_total(spark: SparkSession, root: str) -> DataFrame:
-    return r.rank_with_total(MarketInputs(spark, root).fact_rows)
+    return r.rank_with_total(MarketInputs(spark, root).fact_costs)
 
 
 def carbon_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return r.carbon_quartiles(MarketInputs(spark, root).fact_rows)
+    return r.carbon_quartiles(MarketInputs(spark, root).fact_costs)
 
 
 def negative_price_events(spark: SparkSession, root: str) -> DataFrame:
-    return r.negative_price_events(MarketInputs(spark, root).fact_rows)
+    return r.negative_price_events(MarketInputs(spark, root).fact_costs)
 
 
 def clean_spread_range(spark: SparkSession, root: str) -> DataFrame:
-    return r.clean_spread_range(MarketInputs(spark, root).fact_rows)
+    return r.clean_spread_range(MarketInputs(spark, root).fact_costs)
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def commodity_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_spreads(spark: SparkSession, root: str) -> DataFrame:
-    return r.latest_spreads(MarketInputs(spark, root).fact_rows)
+    return r.latest_spreads(MarketInputs(spark, root).fact_costs)
 
 
 def staged_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def wind_price_slope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gas_plant_earnings(spark: SparkSession, root: str) -> DataFrame:
-    return r.gas_plant_earnings(MarketInputs(spark, root).fact_rows)
+    return r.gas_plant_earnings(MarketInputs(spark, root).fact_costs)
 
 
 def top_price_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -90,4 +90,4 @@ def negative_price_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_price_duration(spark: SparkSession, root: str) -> DataFrame:
-    return r.approx_price_duration(MarketInputs(spark, root).fact_rows)
+    return r.approx_price_duration(MarketInputs(spark, root).fact_keys)

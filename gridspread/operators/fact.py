@@ -53,6 +53,23 @@ def market_fact_unsorted(stg_prices: DataFrame, stg_fuel: DataFrame, dim: DataFr
     return fact_columns(joined, k)
 
 
+def fact_costs(stg_prices: DataFrame, dim: DataFrame, k: MarketConstants = DEFAULTS) -> DataFrame:
+    """The fact's rows and columns except ``wind_pct``.
+
+    Only the wind share needs the fuel readings, by far the largest input;
+    prices, costs and spreads need the staged prices and the dimension.
+    Reports that never read the wind share use this and skip the fuel scan.
+    The rows are the fact's: one per staged price row.
+    """
+    joined = (
+        stg_prices.where(F.col("date").isNotNull() & F.col("settlement_period").isNotNull())
+        .withColumn("wind_pct", F.lit(None).cast("double"))
+        .join(F.broadcast(dim.select("date", "gas_p_per_therm", "carbon_eur_per_tco2", "eur_gbp")),
+              "date", "left")
+    )
+    return fact_columns(joined, k).drop("wind_pct")
+
+
 def market_fact(stg_prices: DataFrame, stg_fuel: DataFrame, dim: DataFrame,
                 k: MarketConstants = DEFAULTS, wind: DataFrame | None = None) -> DataFrame:
     """``fact_power_market`` rows ordered by date and settlement period.

@@ -69,3 +69,12 @@ def test_fact_keys_equal_the_fact_projection(spark, scale):
     m = MarketInputs(spark, table_root(scale))
     cols = ["date", "settlement_period", "sbp_gbp_mwh", "ssp_gbp_mwh"]
     assert spark_rows(m.fact_keys) == spark_rows(m.fact_rows.select(*cols))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fact_costs_equal_the_fact_without_wind(spark, scale):
+    from conftest import spark_rows
+    m = MarketInputs(spark, table_root(scale))
+    cols = [c for c in m.fact_rows.columns if c != "wind_pct"]
+    assert spark_rows(m.fact_costs.select(*cols)) == spark_rows(m.fact_rows.select(*cols))
+    assert "fuel_records" not in plan_text(m.fact_costs)
