@@ -7,12 +7,14 @@ says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspread.llm import mixing, quality, secrets, urls
+from gridspread.llm import mixing, neardup, quality, secrets, tokens, urls
 from gridspread.llm.frames import settled
-from gridspread.sources.tables import read_table
+from gridspread.sources.tables import read_table, run_dir
 
 URL_RULES = [
     ("block", "net", "/"),
@@ -52,3 +54,20 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     judged = quality.judge_quality(read_table(spark, root, "documents"), keep=["doc_id"])
     return judged.select("doc_id", "stats.*", "distance", "base_failed", "kept")
+
+
+def token_files(spark: SparkSession, docs: DataFrame, end_id: int = 2) -> DataFrame:
+    """Writes the texts' token ids to a new folder and reads them back."""
+    path = run_dir(spark, "tokens")
+    tokens.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id)
+    return tokens.read_tokens(spark, path).withColumnRenamed("key", "doc_id")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, from the files."""
+    return token_files(spark, read_table(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return neardup.near_duplicates(read_table(spark, root, "documents"), words=2)
