@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspread.llm import mixing, neardup, quality, secrets, tokens, urls
+from gridspread.llm import mixing, neardup, ngrams, quality, secrets, tokens, urls
 from gridspread.llm.frames import settled
 from gridspread.sources.tables import read_table, run_dir
 
@@ -71,3 +71,10 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return neardup.near_duplicates(read_table(spark, root, "documents"), words=2)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores every document by a model that a seventh of them is held out from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return ngrams.score_texts(docs, docs.where("not held_out"))
