@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspread.llm import mixing, neardup, ngrams, quality, secrets, tokens, urls
+from gridspread.llm import leaks, lines, mixing, neardup, ngrams, quality, secrets, tokens, urls
 from gridspread.llm.frames import settled
 from gridspread.sources.tables import read_table, run_dir
 
@@ -78,3 +78,15 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = read_table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return ngrams.score_texts(docs, docs.where("not held_out"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold a benchmark item: one row per document and item."""
+    found = leaks.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select(
+        "doc_id", F.col("leak.item").alias("item_id"), "leak.distance", "leak.end")
+
+
+def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents."""
+    return lines.drop_recurring_lines(read_table(spark, root, "documents"), keep=["doc_id"])
