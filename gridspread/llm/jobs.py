@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspread.llm import leaks, lines, mixing, neardup, ngrams, quality, secrets, tokens, urls
+from gridspread.llm import leaks, lines, mixing, neardup, ngrams, quality, secrets, tokens, urls, wrappers
 from gridspread.llm.frames import settled
 from gridspread.sources.tables import read_table, run_dir
 
@@ -90,3 +90,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the lines that recur across documents."""
     return lines.drop_recurring_lines(read_table(spark, root, "documents"), keep=["doc_id"])
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its number of characters."""
+    texts = wrappers.main_texts(read_table(spark, root, "pages"), name="text", keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -13,7 +13,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspread.llm.frames import derive
+from gridspread.llm.frames import derive, free_name
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.06
@@ -119,3 +119,9 @@ def find_leaks(df: DataFrame, items: DataFrame, text: str = "text", item: str =
         kept = [c for c in dict.fromkeys([*keep, *([text] if n + 1 < passes else []), *columns[:-1]])]
         out = derive(out, [text], columns[-1], schema, prepare, kept)
     return out.select(*[F.col(f"`{c}`") for c in keep], F.concat(*[f"{c}.found" for c in columns]).alias(name))
+
+
+def drop_leaks(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text holds none of the items, unchanged."""
+    name = free_name(df, "_leaks")
+    return find_leaks(df, items, text, name=name).where(F.size(name) == 0).drop(name)

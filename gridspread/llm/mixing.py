@@ -114,3 +114,9 @@ def repeat_documents(mixed: DataFrame, size: str, name: str = "mix") -> DataFram
     copy = free_name(mixed, "_copy")
     return (mixed.where(copies > 0).select(*columns, F.explode(F.array_repeat(F.lit(1), copies)).alias(copy))
             .drop(copy))
+
+
+def mixed_documents(df: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """The rows of ``df`` as often as a mix of their sources by words takes them."""
+    size, name = free_name(df, "_size"), free_name(df, "_mix")
+    return repeat_documents(mix(df.withColumn(size, word_count(F.col(f"`{text}`"))), key, source, size, name), size, name)

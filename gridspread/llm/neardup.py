@@ -212,3 +212,10 @@ def _blocks(open_: DataFrame, outside: DataFrame) -> DataFrame:
     others = open_.select("bucket", "cls", "component", every(down).alias("row"), place(across).alias("column"))
     return queries.select(group, F.lit(True).alias("query"), "cls", "component").unionByName(
         others.select(group, F.lit(False).alias("query"), "cls", "component"))
+
+
+def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """The rows of ``df`` that ``near_duplicates`` would keep, unchanged."""
+    judged = near_duplicates(df, key, text, words, percent)
+    return df.join(settled_small(judged.where("not kept").select(key).distinct()), key, "left_anti").select(df.columns)

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspread.llm.frames import derive, settled, settled_small
+from gridspread.llm.frames import derive, free_name, settled, settled_small
 
 SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -183,3 +183,12 @@ def judge_quality(df: DataFrame, text: str = "text", lang: str = "lang", source:
     judged = with_distance(stored, fit_groups(stored, lang, source), lang, source)
     return judged.select(*keep, "stats", "distance", base_failed().alias("base_failed"),
                          (~base_failed() & (F.col("distance") <= MAX_DISTANCE)).alias("kept"))
+
+
+def keep_good(df: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The rows of ``df`` that ``judge_quality`` would keep, unchanged."""
+    fits = fit_groups(settled(with_statistics(df, text, keep=list(dict.fromkeys([lang, source])))), lang, source)
+    stats = free_name(df, "_stats")
+    distance = free_name(df, "_distance")
+    judged = with_distance(with_statistics(df, text, stats), fits, lang, source, stats, distance)
+    return judged.where(~base_failed(stats) & (F.col(distance) <= MAX_DISTANCE)).select(*[F.col(f"`{c}`") for c in df.columns])
