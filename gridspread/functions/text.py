@@ -75,12 +75,17 @@ def period_of_number(x: Column, text: Column, label: str = "settlement_period")
     )
 
 
-def usable_number(x: Column) -> Column:
-    """True when a parsed period number gives a period or fails (not junk)."""
-    return F.coalesce(
-        x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))) & (F.abs(x) < F.lit(2147483648.0)),
-        F.lit(False),
-    )
+def all_present(*typed: Column) -> Column:
+    """A filter for rows in which all typed values are there.
+
+    It evaluates every value, so malformed text fails the query even if a
+    report never reads the column, or if another key of the row is junk.
+    Spark would move a filter of plain expressions below joins, where rows
+    that the join drops, such as those of superseded calls, would fail too;
+    the partition's number, which is known only there, keeps it in its place.
+    """
+    present = F.array(*[t.isNotNull() for t in typed])
+    return F.when(F.spark_partition_id() >= 0, ~F.array_contains(present, F.lit(False)))
 
 
 def period_is_usable(c: Column | str) -> Column:

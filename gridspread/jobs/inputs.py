@@ -6,9 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspread.operators.commodities import commodity_dimension
 from gridspread.operators.fact import fact_costs, market_fact, market_fact_unsorted
 from gridspread.operators.wind import wind_share_landed
+from gridspread.plans.publish import build_commodity_dimension
 from gridspread.sources import quotes, staging
 from gridspread.sources.tables import read_table
 
@@ -54,7 +54,8 @@ class MarketInputs:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return commodity_dimension(self.gas_daily, self.carbon_daily)
+        """The filled dimension; fails if a quote file can't be used."""
+        return build_commodity_dimension(self.table("gas_lines"), self.table("carbon_lines"))
 
     @cached_property
     def wind(self) -> DataFrame:
@@ -64,7 +65,7 @@ class MarketInputs:
     @cached_property
     def fact(self) -> DataFrame:
         """The fact in key order."""
-        return market_fact(self.stg_prices, self.stg_fuel, self.dimension, wind=self.wind)
+        return market_fact(self.stg_prices, None, self.dimension, wind=self.wind)
 
     @cached_property
     def fact_keys(self) -> DataFrame:
@@ -85,4 +86,4 @@ class MarketInputs:
     @cached_property
     def fact_rows(self) -> DataFrame:
         """The fact rows without ordering, for aggregating reports."""
-        return market_fact_unsorted(self.stg_prices, self.stg_fuel, self.dimension, wind=self.wind)
+        return market_fact_unsorted(self.stg_prices, None, self.dimension, wind=self.wind)

@@ -32,16 +32,25 @@ def fact_routes_agree(spark: SparkSession, root: str) -> DataFrame:
     return fact_routes_disagreement(m.fact_rows, _fact_sql(spark, m.stg_prices, m.stg_fuel, m.dimension))
 
 
+def _published(spark: SparkSession, staged: DataFrame, name: str) -> DataFrame:
+    folder = run_dir(spark, "staging")
+    publish_table(spark, staged, folder, name)
+    return read_current(spark, folder, name)
+
+
 def stage_system_prices(spark: SparkSession, root: str) -> DataFrame:
-    return MarketInputs(spark, root).stg_prices
+    """Publishes ``stg_system_prices`` and reads it back."""
+    return _published(spark, MarketInputs(spark, root).stg_prices, "stg_system_prices")
 
 
 def stage_fuel_mix(spark: SparkSession, root: str) -> DataFrame:
-    return MarketInputs(spark, root).stg_fuel
+    """Publishes ``stg_fuel_mix`` and reads it back."""
+    return _published(spark, MarketInputs(spark, root).stg_fuel, "stg_fuel_mix")
 
 
 def stage_demand(spark: SparkSession, root: str) -> DataFrame:
-    return MarketInputs(spark, root).stg_demand
+    """Publishes ``stg_demand_indo`` and reads it back."""
+    return _published(spark, MarketInputs(spark, root).stg_demand, "stg_demand_indo")
 
 
 def generation_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Restartable ingest over the whole call log, in weekly batches."""
+    """Restartable ingest over the whole call log."""
     m = MarketInputs(spark, root)
     return ingest.resume_ingest(spark, *_landed(m), run_dir(spark, "resume"))
 

@@ -113,20 +113,15 @@ def fuel_groups(fuel_records: DataFrame, calls: DataFrame, keys: list[str], aggs
     staging keeps are counted, and a malformed key still fails the job.
     ``aggs`` must be re-aggregatable (the caller combines the partials).
     """
-    from gridspread.sources.feeds import bounded_broadcast
     raw = (
         fuel_records.where(F.col("settlement_date").isNotNull() & F.col("fuel_type").isNotNull())
         .groupBy("request_id", "settlement_date", "settlement_period", *keys).agg(*aggs)
     )
-    ids = bounded_broadcast(counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id"))
-    parsed = (
-        raw.join(ids, "request_id", "inner")
-        .withColumn("_pn", tx.number("settlement_period"))
-        .where(tx.usable_number(F.col("_pn")))
-    )
-    return parsed.select(
-        tx.feed_date("settlement_date").alias("date"),
-        tx.period_of_number(F.col("_pn"), F.col("settlement_period")).alias("settlement_period"),
+    ids = counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id")
+    parsed = raw.join(ids, "request_id", "inner").withColumn("_pn", tx.number("settlement_period"))
+    date, period = tx.feed_date("settlement_date"), tx.period_of_number(F.col("_pn"), F.col("settlement_period"))
+    return parsed.where(tx.all_present(date, period)).select(
+        date.alias("date"), period.alias("settlement_period"),
         *[c for c in parsed.columns if c not in ("request_id", "settlement_date", "settlement_period", "_pn")],
     )
 
@@ -139,9 +134,7 @@ def fuel_generation_daily(fuel_records: DataFrame, calls: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("_n"), F.count(F.when(g.isNull(), 1)).alias("_nulls"),
         F.sum(g).alias("_s"), F.count(g).alias("_c"),
     ])
-    per_period = parts.groupBy("date", "settlement_period", "fuel_type").agg(
-        F.sum("_n").alias("_n"), F.sum("_nulls").alias("_nulls"), F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
-    d = per_period.groupBy("date", "fuel_type").agg(
+    d = parts.groupBy("date", "fuel_type").agg(
         F.sum("_n").alias("readings"), F.sum("_nulls").alias("null_readings"),
         F.sum("_s").alias("total_mw"), F.sum("_c").alias("_c"))
     return d.select("date", "fuel_type", F.col("readings").cast("long"), F.col("null_readings").cast("long"),
@@ -155,9 +148,8 @@ def unit_reporting_coverage(fuel_records: DataFrame, calls: DataFrame) -> DataFr
     a third of all readings is still split across tasks.
     """
     parts = fuel_groups(fuel_records, calls, ["fuel_type", "bm_unit"], [F.count(F.lit(1)).alias("_n")])
-    per_unit = parts.groupBy("date", F.upper(F.trim("fuel_type")).alias("fuel"), "bm_unit",
-                             "settlement_period").agg(F.sum("_n").alias("_n")).groupBy(
-        "date", "fuel", "bm_unit").agg(F.sum("_n").alias("_n"))
+    per_unit = parts.groupBy("date", F.upper(F.trim("fuel_type")).alias("fuel"), "bm_unit").agg(
+        F.sum("_n").alias("_n"))
     return per_unit.groupBy("date", "fuel").agg(
         F.count(F.lit(1)).alias("units"), F.sum("_n").cast("long").alias("readings"))
 

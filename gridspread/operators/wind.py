@@ -61,7 +61,7 @@ def generation_totals_landed(fuel_records: DataFrame, calls: DataFrame | None =
     fuel) are dropped the same way, and a malformed key still fails the job.
     """
     from gridspread.params import FEED_FUEL
-    from gridspread.sources.feeds import bounded_broadcast, counting_calls
+    from gridspread.sources.feeds import counting_calls
 
     raw = (
         fuel_records.where(F.col("settlement_date").isNotNull() & F.col("fuel_type").isNotNull())
@@ -74,14 +74,13 @@ def generation_totals_landed(fuel_records: DataFrame, calls: DataFrame | None =
         # one row per counting call, so an inner join keeps exactly the
         # rows a semi join would, and the optimizer keeps it above the
         # aggregate instead of pushing it down to the raw readings
-        ids = bounded_broadcast(counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id"))
+        ids = counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id")
         raw = raw.join(ids, "request_id", "inner")
     parsed = raw.select("settlement_date", "settlement_period", "_t", "_w",
-                        tx.number("settlement_period").alias("_pn")).where(tx.usable_number(F.col("_pn")))
-    typed = parsed.select(
-        tx.feed_date("settlement_date").alias("date"),
-        tx.period_of_number(F.col("_pn"), F.col("settlement_period")).alias("settlement_period"), "_t", "_w",
-    )
+                        tx.number("settlement_period").alias("_pn"))
+    date, period = tx.feed_date("settlement_date"), tx.period_of_number(F.col("_pn"), F.col("settlement_period"))
+    typed = parsed.where(tx.all_present(date, period)).select(
+        date.alias("date"), period.alias("settlement_period"), "_t", "_w")
     return typed.groupBy(*KEY).agg(
         F.sum("_t").alias("total_generation_mw"),
         F.coalesce(F.sum("_w"), F.lit(0.0)).alias("wind_generation_mw"),

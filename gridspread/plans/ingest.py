@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridspread.params import FEED_DEMAND, FEED_FUEL, FEED_PRICES
 from gridspread.sources import feeds, staging
 from gridspread.sources.tables import (
-    _fs, has_table, publish_tables, read_current, row_count, table_path,
+    _fs, ensure_checkpoint_dir, has_table, publish_tables, read_current, row_count, table_path,
 )
 
 STAGING_TABLES = ("stg_system_prices", "stg_fuel_mix", "stg_demand_indo")
@@ -82,11 +82,13 @@ def _ledger(spark: SparkSession, warehouse: str) -> DataFrame | None:
 
 def resume_ingest(spark: SparkSession, calls: DataFrame, price_records: DataFrame,
                   fuel_records: DataFrame, demand_records: DataFrame, warehouse: str,
-                  date_from=None, date_to=None, days_per_batch: int = 31,
+                  date_from=None, date_to=None, days_per_batch: int | None = None,
                   stop_after_batches: int | None = None) -> DataFrame:
     """Restartable ingest with the same result as :func:`ingest_feeds`.
 
-    Work goes in batches of request days.  Each batch writes the typed rows
+    All calls not yet staged go in one pass over the records, or, with
+    ``days_per_batch``, in one pass for every so many request days that have
+    such calls.  Each batch writes the typed rows
     of the counting calls not yet in the ledger into a fresh folder of its
     own, tagged with the batch's id, and only after that write has
     committed appends (call, batch) entries to the ledger.  A stop at any
@@ -115,19 +117,23 @@ def resume_ingest(spark: SparkSession, calls: DataFrame, price_records: DataFram
         "stg_demand_indo": (FEED_DEMAND, demand_records, lambda r: staging.typed_demand(r).select(
             "request_id", "date", "settlement_period", "demand_mw")),
     }
+    ensure_checkpoint_dir(spark)
     rows_root = table_path(warehouse, CALL_ROWS)
     batch_no = 0
     lo = date_from
     while lo <= date_to:
-        hi = min(lo + dt.timedelta(days=days_per_batch - 1), date_to)
+        hi = min(lo + dt.timedelta(days=days_per_batch - 1), date_to) if days_per_batch else date_to
         counting = feeds.counting_calls(calls, lo, hi).select("request_id", "feed")
         ledger = _ledger(spark, warehouse)
         todo = counting if ledger is None else counting.join(ledger.select("request_id"), "request_id", "left_anti")
-        todo = todo.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else todo.cache()
+        todo = todo.checkpoint(eager=True)
+        if todo.isEmpty():
+            lo = hi + dt.timedelta(days=1)
+            continue
         batch = uuid.uuid4().hex[:12]
         for name, (feed, recs, typer) in record_sets.items():
             ids = todo.where(F.col("feed") == feed).select("request_id")
-            rows = typer(recs.join(feeds.bounded_broadcast(ids), "request_id", "left_semi")).withColumn(
+            rows = typer(recs.join(ids, "request_id", "left_semi")).withColumn(
                 "batch", F.lit(batch))
             rows.write.mode("errorifexists").parquet(f"{rows_root}/{name}/run-{batch}")
         todo.select("request_id", "feed", F.lit(batch).alias("batch")).write.mode("append").parquet(
@@ -139,13 +145,14 @@ def resume_ingest(spark: SparkSession, calls: DataFrame, price_records: DataFram
 
     counting = feeds.counting_calls(calls, date_from, date_to).select("request_id")
     ledger = _ledger(spark, warehouse)
-    active = ledger.select("request_id", "batch").join(counting, "request_id", "left_semi")
+    staged = counting.withColumn("batch", F.lit(None).cast("string")) if ledger is None else ledger
+    active = staged.select("request_id", "batch").join(counting, "request_id", "left_semi")
     frames = {}
     for name in record_sets:
         fs, p = _fs(spark, f"{rows_root}/{name}")
         if fs.exists(p):
             rows = (spark.read.parquet(f"{rows_root}/{name}/run-*")
-                    .join(feeds.bounded_broadcast(active), ["request_id", "batch"], "left_semi")
+                    .join(active, ["request_id", "batch"], "left_semi")
                     .drop("request_id", "batch"))
         else:
             rows = staged_frames(calls, price_records, fuel_records, demand_records,

@@ -60,11 +60,13 @@ def envelope_outcome(http_status: Column, envelope: Column) -> Column:
     """``error``, ``empty`` or ``records`` for one call.
 
     error: no status, a status other than 200, an envelope that is not a
-    JSON object, or an object without a ``data`` key.  empty: ``data`` is
+    JSON object and nothing else, or an object without a ``data`` key.  empty: ``data`` is
     null or an empty list.  records: status 200 and no envelope.
     """
     keys = F.json_object_keys(envelope)
-    has_data = F.coalesce(F.array_contains(keys, "data"), F.lit(False))
+    # the key functions read only the first value; as a list, text after it is an error
+    single = F.json_array_length(F.concat(F.lit("["), envelope, F.lit("]"))) == 1
+    has_data = F.coalesce(F.array_contains(keys, "data") & single, F.lit(False))
     data = F.get_json_object(envelope, "$.data")
     empty_data = data.isNull() | (F.regexp_replace(data, r"\s", "") == "[]")
     return (
@@ -101,31 +103,15 @@ def fail_on_bad_envelopes(calls: DataFrame, date_from=None, date_to=None) -> Non
         )
 
 
-# Call ids broadcast to every task when there are at most this many; each
-# is one 8-byte key, so the hash set stays in the tens of megabytes.
-MAX_BROADCAST_CALLS = 5_000_000
-
-
 def records_of_counting_calls(records: DataFrame, calls: DataFrame, feed: str,
-                              date_from=None, date_to=None,
-                              max_broadcast_calls: int = MAX_BROADCAST_CALLS) -> DataFrame:
+                              date_from=None, date_to=None) -> DataFrame:
     """Landed records whose call counts for ``feed``.
 
-    A left-semi join on ``request_id``.  The call side has one row per
-    call; its size is checked with a bounded count of the (small) call log,
-    and up to ``max_broadcast_calls`` ids it is broadcast, so the records
-    never move.  Beyond that the join is left to the planner (a shuffle
-    join, with adaptive skew handling for a call holding many records).
+    A left-semi join on ``request_id``; the call side has one row per call,
+    and Spark broadcasts it or shuffles both sides by its size.
     """
     ids = counting_calls(calls.where(F.col("feed") == feed), date_from, date_to).select("request_id")
-    return records.join(bounded_broadcast(ids, max_broadcast_calls), "request_id", "left_semi")
-
-
-def bounded_broadcast(ids: DataFrame, max_rows: int = MAX_BROADCAST_CALLS) -> DataFrame:
-    """``ids`` marked for broadcast when a bounded count shows at most
-    ``max_rows`` rows; otherwise unchanged, for a shuffle join."""
-    n = ids.limit(max_rows + 1).count()
-    return F.broadcast(ids) if n <= max_rows else ids
+    return records.join(ids, "request_id", "left_semi")
 
 
 def call_range(calls: DataFrame) -> tuple:
@@ -179,14 +165,11 @@ def request_plan(spark: SparkSession, date_from, date_to, base_url: str = DEFAUL
 
 def publish_window_filter(demand_records: DataFrame, date_from, date_to) -> DataFrame:
     """Demand records published from ``date_from`` 00:00:00 to ``date_to``
-    23:59:59 UTC inclusive.
+    23:59:59 UTC inclusive; both are dates or ISO texts.
 
-    Compared on epoch microseconds, so the session time zone plays no part;
-    a plain range predicate on the timestamp column that Parquet can use
-    for row-group skipping.
+    The column is compared with two fixed instants, so Parquet can skip row
+    groups and the session time zone plays no part.
     """
-    lo, hi = _as_date(date_from), _as_date(date_to)
-    micros = F.unix_micros("publish_time")
-    start = F.unix_date(lo).cast("long") * F.lit(86_400_000_000)
-    end = F.unix_date(hi).cast("long") * F.lit(86_400_000_000) + F.lit(86_399_000_000)
-    return demand_records.where((micros >= start) & (micros <= end))
+    day = lambda d: _dt.date.fromisoformat(d) if isinstance(d, str) else d
+    at = lambda d, *clock: F.lit(_dt.datetime.combine(day(d), _dt.time(*clock), _dt.timezone.utc)).cast("timestamp")
+    return demand_records.where(F.col("publish_time").between(at(date_from, 0, 0, 0), at(date_to, 23, 59, 59)))

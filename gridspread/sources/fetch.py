@@ -61,7 +61,6 @@ def fetch_bodies(plan: DataFrame, transport: Transport, partitions: int | None =
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for r in pdf.itertuples(index=False):
                 try:
                     status, body = transport(r.url, r.query, timeout)
@@ -69,9 +68,9 @@ def fetch_bodies(plan: DataFrame, transport: Transport, partitions: int | None =
                     raise FeedFetchError(f"request {r.url}?{r.query} failed: {e}") from e
                 if status != 200:
                     raise FeedFetchError(f"request {r.url}?{r.query} returned HTTP {status}")
-                rows.append((r.feed, r.request_day, r.url, r.query, int(status),
-                             dt.datetime.now(dt.timezone.utc), body))
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCHED_SCHEMA.fields])
+                # one frame per response, so that a worker holds one body at a time
+                row = (r.feed, r.request_day, r.url, r.query, int(status), dt.datetime.now(dt.timezone.utc), body)
+                yield pd.DataFrame([row], columns=[f.name for f in FETCHED_SCHEMA.fields])
 
     p = plan.select("feed", "request_day", "url", "query")
     if partitions:
@@ -99,7 +98,8 @@ def check_envelopes(bodies: DataFrame) -> DataFrame:
     """Adds ``has_data``; raises naming the request when a body is not a
     JSON object with a ``data`` key (malformed JSON included)."""
     keys = F.json_object_keys("body")
-    ok = F.coalesce(F.array_contains(keys, "data"), F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    ok = F.coalesce(F.array_contains(keys, "data") & single, F.lit(False))
     return bodies.withColumn(
         "has_data",
         F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(

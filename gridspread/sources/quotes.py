@@ -61,10 +61,10 @@ def warn_per_mwh(resolved: DataFrame) -> list[str]:
 def _quotes(lines: DataFrame, file_columns: DataFrame) -> DataFrame:
     """Typed (date, price text) of every quote line.
 
-    ``file_columns`` has one row per file (its header positions), so the
-    join is broadcast and the lines never move.
+    ``file_columns`` has one row per file (its header positions), which
+    Spark broadcasts while it is small.
     """
-    body = lines.where(F.col("line_no") > 1).join(F.broadcast(file_columns), "source_file")
+    body = lines.where(F.col("line_no") > 1).join(file_columns, "source_file")
     split = body.select("date_pos", "price_pos", tx.csv_fields("line").alias("_f"))
     date_text = F.trim(F.get(F.col("_f"), F.col("date_pos") - 1))
     price_text = F.get(F.col("_f"), F.col("price_pos") - 1)

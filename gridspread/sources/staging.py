@@ -2,9 +2,8 @@
 
 Each stage keeps the records of counting calls only, types every text
 field with :mod:`gridspread.functions.text`, drops records without a usable
-key and keeps everything else, repeats included.  The null-key filters are
-written on the raw text so that the error branches of the typing
-expressions are only evaluated in the projected values.
+key and keeps everything else, repeats included.  Keys are checked before
+any are dropped: a malformed date or a fractional period fails the job.
 """
 
 from __future__ import annotations
@@ -19,16 +18,12 @@ from gridspread.params import FEED_DEMAND, FEED_FUEL, FEED_PRICES
 from gridspread.sources.feeds import records_of_counting_calls
 
 
-def _parsed_keys(records: DataFrame, *carry: str, extra_drop=None) -> DataFrame:
-    """Records with the period number parsed once (``_pn``) and unusable
-    keys dropped; the filter uses the raw date text and the parsed number,
-    so the error branches of the typing only run in the projected values."""
-    keep = F.col("settlement_date").isNotNull() & tx.usable_number(F.col("_pn"))
-    if extra_drop is not None:
-        keep = keep & ~extra_drop
+def _parsed_keys(records: DataFrame, *carry: str) -> DataFrame:
+    """Records with the period number parsed once (``_pn``) and rows without
+    a date or period dropped; malformed keys fail."""
     return records.select(
         "settlement_date", "settlement_period", tx.number("settlement_period").alias("_pn"), *carry
-    ).where(keep)
+    ).where(tx.all_present(*_keys()))
 
 
 def _keys():
