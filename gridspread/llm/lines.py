@@ -9,10 +9,13 @@ documents are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from gridspread.llm.frames import free_name, settled, settled_small
+from gridspread.llm.frames import derive, free_name, settled, settled_small
 
 #: Leading words that the tree looks at.
 DEPTH = 3
@@ -22,21 +25,39 @@ MIN_WORDS = 5
 MIN_TEXTS = 5
 #: Least share of a line's words that its template must fix.
 FIXED = 0.7
-FIELD = "<*>"
+FIELD = b"<*>"
+DIGIT = re.compile(rb"[0-9]")
+
+
+def line_words(text: str) -> list[list[bytes]]:
+    """The words of each line; a word with a digit becomes ``FIELD``."""
+    raw = text.encode()
+    lines = [line.split() for line in raw.split(b"\n")]
+    if len(raw.translate(None, b"0123456789")) < len(raw):
+        lines = [[FIELD if DIGIT.search(w) else w for w in words] for words in lines]
+    return lines
 
 
-def _words(line: Column) -> Column:
-    # a word with a digit, found from its start only, so that long words cost no more than short ones
-    masked = F.regexp_replace(line, r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", FIELD)
-    return F.filter(F.split(masked, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+def _outline(texts: list[str]) -> list[tuple]:
+    """Place, leaf and hash of every line of enough words."""
+    out = []
+    for text in texts:
+        found = []
+        for place, words in enumerate(line_words(text)):
+            if len(words) >= MIN_WORDS:
+                leaf = xxh3_64_intdigest(b" ".join([b"%d" % len(words), *words[:DEPTH]]))
+                found.append((place, leaf >> 1, xxh3_64_intdigest(b" ".join(words)) >> 1))
+        out.append((found,))
+    return out
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """Every line of enough words: digest of its text, place, leaf and words."""
-    lines = texts.select("digest", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    words = lines.select("digest", "place", _words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS)
-    return words.select("digest", "place", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf"),
-                        F.xxhash64("words").alias("line"), "words")
+def _chosen_words(texts: list[str], wanted: list[list[dict]]) -> list[tuple]:
+    out = []
+    for text, places in zip(texts, wanted):
+        lines = line_words(text)
+        out.append(([(w["leaf"], w["line"], [xxh3_64_intdigest(x) >> 1 if x != FIELD else 0 for x in lines[w["place"]]])
+                     for w in places],))
+    return out
 
 
 def drop_recurring_lines(df: DataFrame, text: str = "text", name: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -49,20 +70,28 @@ def drop_recurring_lines(df: DataFrame, text: str = "text", name: str = "text",
     keep = [c for c in df.columns if c != text] if keep is None else keep
     digest = F.md5(F.col(f"`{text}`"))
     texts = df.select(digest.alias("digest"), F.col(f"`{text}`").alias("text")).where("text is not null")
-    lines = _lines(texts)
+    outlines = derive(texts, ["text"], "o", "lines array<struct<place: int, leaf: bigint, line: bigint>>",
+                      lambda: _outline, ["digest"])
+    lines = settled(outlines.dropDuplicates(["digest"])).select("digest", F.explode("o.lines").alias("l")).select(
+        "digest", "l.*")
 
     once = lines.select("leaf", "line", "digest").distinct()
     counts = settled(once.groupBy("leaf", "line").agg(F.count("*").alias("texts")))
-    leaves = counts.groupBy("leaf").agg(F.sum("texts").alias("all"), F.count("*").alias("lines")).where(
-        F.col("all") >= MIN_TEXTS)
-    leaves = settled_small(leaves)
+    leaves = settled_small(counts.groupBy("leaf").agg(F.sum("texts").alias("all"), F.count("*").alias("lines")).where(
+        (F.col("all") >= MIN_TEXTS) & (F.col("lines") > 1)).select("leaf"))
 
-    # words at their places, over the different lines of each leaf
-    varied = settled(lines.join(leaves.where("lines > 1"), "leaf", "left_semi").groupBy("leaf", "line").agg(
-        F.first("words").alias("words")).join(counts, ["leaf", "line"]))
+    # the words of every different line in such leaves, each read from one text
+    chosen = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(
+        F.min(F.struct("digest", "place")).alias("at"))
+    wanted = settled_small(chosen.groupBy("at.digest").agg(
+        F.collect_list(F.struct("at.place", "leaf", "line")).alias("wanted")))
+    varied = derive(texts.join(wanted, "digest"), ["text", "wanted"], "w",
+                    "lines array<struct<leaf: bigint, line: bigint, words: array<bigint>>>", lambda: _chosen_words, [])
+    varied = settled(varied.select(F.explode("w.lines").alias("l")).select("l.*").dropDuplicates(["leaf", "line"]).join(
+        counts, ["leaf", "line"]))
     placed = varied.select("leaf", "line", "texts", F.posexplode("words").alias("at", "word"))
     common = placed.groupBy("leaf", "at", "word").agg(F.sum("texts").alias("with")).where(F.col("with") >= MIN_TEXTS)
-    templates = placed.join(common, ["leaf", "at", "word"]).where(F.col("word") != FIELD).groupBy("leaf", "line").agg(
+    templates = placed.join(common, ["leaf", "at", "word"]).where("word <> 0").groupBy("leaf", "line").agg(
         F.count("*").alias("fixed"), F.sum(F.xxhash64("at", "word").cast("decimal(38,0)")).alias("template"),
         F.first("texts").alias("texts"))
     templates = templates.join(varied.select("leaf", "line", F.size("words").alias("size")), ["leaf", "line"]).where(
@@ -71,7 +100,7 @@ def drop_recurring_lines(df: DataFrame, text: str = "text", name: str = "text",
     dropped = templates.join(recurring, ["leaf", "template"]).select("line").unionByName(
         counts.where(F.col("texts") >= MIN_TEXTS).select("line")).distinct()
 
-    places = lines.select("digest", "place", "line").distinct().join(settled_small(dropped), "line").groupBy("digest").agg(
+    places = lines.join(settled_small(dropped), "line").groupBy("digest").agg(
         F.collect_list("place").alias("places"))
     row = free_name(df, "_digest")
     places = settled_small(places.select(F.col("digest").alias(row), F.col("places").alias(f"{row}_places")))
