@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspread.llm.frames import settled
+from gridspread.llm.frames import settled, settled_small
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("component"))
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        up = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("up"))
-        moved = settled(up.join(up.select(F.col("a").alias("up"), F.col("up").alias("top")), "up").select("a", "top"))
+        up = settled_small(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("up")))
+        moved = settled_small(up.join(up.select(F.col("a").alias("up"), F.col("up").alias("top")), "up").select("a", "top"))
         labels = settled(labels.join(moved.withColumnRenamed("a", "component"), "component", "left").select(
             "node", F.coalesce("top", "component").alias("component")))
         edges = settled(
             edges.join(moved, "a").select(F.col("top").alias("x"), F.col("b").alias("a")).join(moved, "a")
             .where("x <> top").select(F.greatest("x", "top").alias("a"), F.least("x", "top").alias("b")).distinct())
-    least = labels.groupBy("component").agg(F.min("node").alias("least"))
+    least = settled_small(labels.groupBy("component").agg(F.min("node").alias("least")))
     return labels.join(least, "component").select("node", F.col("least").alias("component"))

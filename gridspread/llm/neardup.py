@@ -179,7 +179,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
             F.count("*").alias("n"), F.max_by("cls", F.xxhash64("cls")).alias("leader"))
         main = parts.groupBy("bucket").agg(
             F.max_by(F.struct("component", "leader"), F.struct("n", "component")).alias("main"),
-            F.count("*").alias("parts"), F.sum("n").alias("all"), F.max("n").alias("most")).where("parts > 1")
+            F.count("*").alias("parts")).where("parts > 1")
         open_ = placed.join(settled_small(main), "bucket")
         outside = open_.where("component <> main.component")
         if step == "leader":
@@ -187,7 +187,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
             leaders = main.select("main.leader", "main.component").distinct()
             groups = _led(rest, leaders, 1)
         else:
-            groups = _blocks(open_, outside)
+            groups = _blocks(open_)
         links = settled(links.unionByName(_compared(groups, sets, percent)))
 
     joined = connected_components(links)
@@ -200,16 +200,22 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
                       F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _blocks(open_: DataFrame, outside: DataFrame) -> DataFrame:
+def _blocks(open_: DataFrame) -> DataFrame:
     """Groups that bring every member outside its bucket's largest component
-    together with every member of the bucket, ``BLOCK`` of each at a time."""
-    across = F.ceil(F.col("all") / BLOCK).cast("int")
-    down = F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int")
+    together with every member of the bucket, ``BLOCK`` of each at a time.
+    Buckets with the same largest component have much the same members and
+    are taken as one."""
+    members = settled(open_.select(F.col("main.component").alias("main"), "cls", "component").distinct())
+    outside = F.col("component") != F.col("main")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = settled_small(members.groupBy("main").agg(
+        blocks(F.count("*")).alias("across"), blocks(F.count_if(outside)).alias("down")))
+    members = members.join(sizes, "main")
     place = lambda n: F.pmod(F.xxhash64("cls", F.lit(7)), n).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    group = F.xxhash64("bucket", "row", "column").alias("group")
-    queries = outside.select("bucket", "cls", "component", place(down).alias("row"), every(across).alias("column"))
-    others = open_.select("bucket", "cls", "component", every(down).alias("row"), place(across).alias("column"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    queries = members.where(outside).select("main", "cls", "component", place("down").alias("row"), every("across").alias("column"))
+    others = members.select("main", "cls", "component", every("down").alias("row"), place("across").alias("column"))
+    group = F.xxhash64("main", "row", "column").alias("group")
     return queries.select(group, F.lit(True).alias("query"), "cls", "component").unionByName(
         others.select(group, F.lit(False).alias("query"), "cls", "component"))
 
