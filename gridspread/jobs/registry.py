@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from gridspread.jobs import audits, market, operators, pipelines, reports, streams
+from gridspread.jobs import audits, fetch, market, operators, pipelines, reports, streams, supply
 
 JOBS = {
+    "fetch_and_stage": fetch.fetch_and_stage,
+    "feed_fetch": fetch.feed_fetch,
+    "envelope_flatten": fetch.envelope_flatten,
+    "history_fact": supply.history_fact,
+    "demand_tightness": supply.demand_tightness,
+    "fuel_mix_shares": supply.fuel_mix_shares,
+    "spread_duration": supply.spread_duration,
+    "price_gaps": supply.price_gaps,
+    "negative_price_spells": supply.negative_price_spells,
+    "price_drivers": supply.price_drivers,
+    "demand_forecast_drift": supply.demand_forecast_drift,
     "market_fact": market.market_fact,
     "market_fact_sql": market.market_fact_sql,
     "fact_routes_agree": market.fact_routes_agree,

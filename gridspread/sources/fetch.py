@@ -2,8 +2,8 @@
 
 The driver only describes the requests (:func:`gridspread.sources.feeds.request_plan`);
 executors make the calls, one Arrow batch of requests at a time, through an
-injected *transport*: a picklable callable ``(url, query, timeout) ->
-(status, body)``.  Any HTTP error or connection failure aborts the task, so
+injected *transport*: a picklable callable ``(request, timeout) -> (status,
+body)``, where ``request`` has the plan's columns, ``url`` and ``query`` among them.  Any HTTP error or connection failure aborts the task, so
 Spark retries it and, if it keeps failing, fails the job.  Bodies are landed
 first and parsed by a second job, so later actions never repeat requests.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from gridspread.params import FEED_DEMAND, FEED_FUEL, FEED_PRICES
 
-Transport = Callable[[str, str, float], "tuple[int | None, str | None]"]
+Transport = Callable[[Any, float], "tuple[int | None, str | None]"]
 
 FETCHED_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
@@ -35,10 +36,10 @@ FETCHED_SCHEMA = T.StructType([
 class HttpTransport:
     """GET ``url?query`` with a timeout, using the standard library."""
 
-    def __call__(self, url: str, query: str, timeout: float):
+    def __call__(self, request, timeout: float):
         import urllib.error
         import urllib.request
-        full = f"{url}?{query}" if query else url
+        full = f"{request.url}?{request.query}" if request.query else request.url
         try:
             with urllib.request.urlopen(full, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
@@ -63,7 +64,7 @@ def fetch_bodies(plan: DataFrame, transport: Transport, partitions: int | None =
         for pdf in batches:
             for r in pdf.itertuples(index=False):
                 try:
-                    status, body = transport(r.url, r.query, timeout)
+                    status, body = transport(r, timeout)
                 except Exception as e:  # connection errors, timeouts
                     raise FeedFetchError(f"request {r.url}?{r.query} failed: {e}") from e
                 if status != 200:
@@ -72,26 +73,44 @@ def fetch_bodies(plan: DataFrame, transport: Transport, partitions: int | None =
                 row = (r.feed, r.request_day, r.url, r.query, int(status), dt.datetime.now(dt.timezone.utc), body)
                 yield pd.DataFrame([row], columns=[f.name for f in FETCHED_SCHEMA.fields])
 
-    p = plan.select("feed", "request_day", "url", "query")
-    if partitions:
-        p = p.repartition(partitions)
-    return p.mapInPandas(fetch, FETCHED_SCHEMA)
+    return (plan.repartition(partitions) if partitions else plan).mapInPandas(fetch, FETCHED_SCHEMA)
 
 
-RECORD_FIELDS = {
-    FEED_PRICES: ["settlementDate", "settlementPeriod", "systemBuyPrice", "systemSellPrice"],
-    FEED_FUEL: ["settlementDate", "settlementPeriod", "fuelType", "generation"],
-    FEED_DEMAND: ["settlementDate", "settlementPeriod", "demand", "nationalDemand", "publishTime"],
-}
+class RecordedAnswers:
+    """Answers requests from the columns that :func:`recorded_answers` added."""
+
+    def __call__(self, request, timeout: float):
+        return (404, None) if request.recorded_body is None else (int(request.recorded_status), request.recorded_body)
+
+
+def recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each distinct request with its latest recorded answer, so that a range
+    can be landed and staged again without calling the API.
+
+    Only the narrow request columns are shuffled to find the latest answer;
+    bodies are read once, for the chosen answers.
+    """
+    key = ["feed", "request_day", "url", "query"]
+    latest = responses.groupBy(*key).agg(F.max(F.struct("recorded_at", "response_id")).alias("latest"))
+    chosen = requests.select(*key).distinct().join(latest, key, "left").select(
+        *key, F.col("latest.response_id").alias("response_id"))
+    bodies = responses.select("response_id", F.col("http_status").alias("recorded_status"),
+                              F.col("body").alias("recorded_body"))
+    return chosen.join(bodies, "response_id", "left").drop("response_id")
+
 
+#: Fields of each feed's records and the columns they land in.
 RECORD_COLUMNS = {
     FEED_PRICES: {"settlementDate": "settlement_date", "settlementPeriod": "settlement_period",
-                  "systemBuyPrice": "system_buy_price", "systemSellPrice": "system_sell_price"},
+                  "systemBuyPrice": "system_buy_price", "systemSellPrice": "system_sell_price",
+                  "startTime": "start_time"},
     FEED_FUEL: {"settlementDate": "settlement_date", "settlementPeriod": "settlement_period",
-                "fuelType": "fuel_type", "generation": "generation"},
+                "fuelType": "fuel_type", "generation": "generation", "dataset": "dataset", "bmUnit": "bm_unit",
+                "publishTime": "publish_time", "startTime": "start_time"},
     FEED_DEMAND: {"settlementDate": "settlement_date", "settlementPeriod": "settlement_period",
                   "demand": "demand", "nationalDemand": "national_demand", "publishTime": "publish_time"},
 }
+TIMES = ("publish_time", "start_time")
 
 
 def check_envelopes(bodies: DataFrame) -> DataFrame:
@@ -108,16 +127,15 @@ def check_envelopes(bodies: DataFrame) -> DataFrame:
 
 
 def land_records(bodies: DataFrame, feed: str) -> DataFrame:
-    """Flattens the ``data`` list of each body into one row per record,
-    every field kept as text (numbers keep their JSON spelling).  A null or
-    empty ``data`` gives no rows."""
-    fields = RECORD_FIELDS[feed]
-    rec = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    """Flattens the ``data`` list of each body into one row per record, after
+    the columns of its request.  Instants become timestamps, every other field
+    stays text (numbers keep their JSON spelling).  A null or empty ``data``
+    gives no rows."""
+    columns = RECORD_COLUMNS[feed]
+    rec = T.StructType([T.StructField(f, T.StringType()) for f in columns])
     env = T.StructType([T.StructField("data", T.ArrayType(rec))])
-    b = check_envelopes(bodies.where(F.col("feed") == feed)).where("has_data")
-    parsed = b.select("url", "query", "request_day", "fetched_at",
-                      F.from_json("body", env).getField("data").alias("data"))
-    flat = parsed.select("url", "query", "request_day", "fetched_at", F.inline_outer("data"))
-    flat = flat.where(F.greatest(*[F.col(f).isNotNull() for f in fields]))
-    return flat.select("url", "query", "request_day", "fetched_at",
-                       *[F.col(f).alias(c) for f, c in RECORD_COLUMNS[feed].items()])
+    request = [c for c in ("request_id", "url", "query", "request_day", "fetched_at") if c in bodies.columns]
+    checked = check_envelopes(bodies.where(F.col("feed") == feed)).where("has_data")
+    flat = checked.select(*request, F.from_json("body", env)["data"].alias("data")).select(*request, F.inline("data"))
+    return flat.select(*request, *[
+        (F.col(f).try_cast("timestamp") if c in TIMES else F.col(f)).alias(c) for f, c in columns.items()])

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.gridspread.warehouse.dir"
+#: Replace a table, add rows to it, or fail if it exists.
+WRITE_MODES = ("replace", "append", "fail")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -90,16 +92,21 @@ def has_table(spark: SparkSession, warehouse: str, name: str) -> bool:
     return bool(committed_versions(spark, warehouse, name))
 
 
-def current_path(spark: SparkSession, warehouse: str, name: str) -> str:
+def current_paths(spark: SparkSession, warehouse: str, name: str) -> list[str]:
+    """Folders of the latest committed version: its own and what was appended."""
     versions = committed_versions(spark, warehouse, name)
     if not versions:
         raise FileNotFoundError(f"table {name} has no committed version under {warehouse}")
-    return f"{table_path(warehouse, name)}/v={versions[-1]}"
+    latest = f"{table_path(warehouse, name)}/v={versions[-1]}"
+    fs, root = _fs(spark, table_path(warehouse, name))
+    added = sorted(st.getPath().getName() for st in fs.listStatus(root))
+    added = [n for n in added if re.fullmatch(rf"v={versions[-1]}\+[0-9a-f]+", n)]
+    return [latest, *(f"{table_path(warehouse, name)}/{n}" for n in added)]
 
 
 def read_current(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Reads the latest committed version of a published table."""
-    return spark.read.parquet(current_path(spark, warehouse, name))
+    return spark.read.parquet(*current_paths(spark, warehouse, name))
 
 
 def _next_version(spark: SparkSession, warehouse: str, name: str) -> int:
@@ -119,14 +126,28 @@ def _prepare(df: DataFrame, sort_keys: list[str] | None) -> DataFrame:
     return df
 
 
+def check_mode(spark: SparkSession, warehouse: str, names: list[str], mode: str) -> None:
+    """Refuses unknown write modes and, with ``fail``, tables that exist."""
+    if mode not in WRITE_MODES:
+        raise ValueError(f"write mode {mode!r} is none of {', '.join(WRITE_MODES)}")
+    taken = [n for n in names if mode == "fail" and has_table(spark, warehouse, n)]
+    if taken:
+        raise FileExistsError(f"table {taken[0]} exists under {warehouse}")
+
+
 def write_pending(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
-                  sort_keys: list[str] | None = None) -> tuple[str, str]:
-    """Writes the next version of a table without making it visible.
+                  sort_keys: list[str] | None = None, mode: str = "replace") -> tuple[str, str]:
+    """Writes the next version of a table, or an addition to the latest one,
+    without making it visible.
 
     Returns ``(pending_path, final_path)`` for :func:`commit_pending`.
     """
-    n = _next_version(spark, warehouse, name)
-    final = f"{table_path(warehouse, name)}/v={n}"
+    check_mode(spark, warehouse, [name], mode)
+    versions = committed_versions(spark, warehouse, name) if mode == "append" else []
+    if versions:
+        final = f"{table_path(warehouse, name)}/v={versions[-1]}+{uuid.uuid4().hex[:12]}"
+    else:
+        final = f"{table_path(warehouse, name)}/v={_next_version(spark, warehouse, name)}"
     pending = f"{final}.pending-{uuid.uuid4().hex[:8]}"
     _prepare(df, sort_keys).write.mode("errorifexists").parquet(pending)
     return pending, final
@@ -148,8 +169,10 @@ def commit_pending(spark: SparkSession, pendings: list[tuple[str, str]]) -> list
 
 
 def publish_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
-                  sort_keys: list[str] | None = None) -> str:
-    """Replaces a published table by committing a new version of it.
+                  sort_keys: list[str] | None = None, mode: str = "replace") -> str:
+    """Replaces a published table by committing a new version of it; the other
+    ``WRITE_MODES`` add the rows to the latest version or refuse an existing table.
+    Returns the folder that holds the written rows.
 
     Each version is its own folder ``<name>/v=<n>``; readers take the latest
     committed one.  A failed write never commits, so readers keep seeing
@@ -160,13 +183,13 @@ def publish_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
     With ``sort_keys`` the rows are range-partitioned and sorted by those
     keys, so readers skip Parquet row groups when looking up a key range.
     """
-    return commit_pending(spark, [write_pending(spark, df, warehouse, name, sort_keys)])[0]
+    return commit_pending(spark, [write_pending(spark, df, warehouse, name, sort_keys, mode)])[0]
 
 
 def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], warehouse: str,
-                   sort_keys: dict[str, list[str]] | None = None) -> dict[str, str]:
-    """Writes several tables, then commits them together."""
-    pend = {n: write_pending(spark, df, warehouse, n, (sort_keys or {}).get(n)) for n, df in frames.items()}
+                   sort_keys: dict[str, list[str]] | None = None, mode: str = "replace") -> dict[str, str]:
+    """Writes several tables, then makes them visible one after another."""
+    pend = {n: write_pending(spark, df, warehouse, n, (sort_keys or {}).get(n), mode) for n, df in frames.items()}
     finals = commit_pending(spark, list(pend.values()))
     return dict(zip(pend.keys(), finals))
 

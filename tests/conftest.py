@@ -12,12 +12,13 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 LANDED_TABLES = [
-    "feed_requests", "price_records", "fuel_records", "demand_records", "gas_lines",
+    "feed_requests", "feed_responses", "price_records", "fuel_records", "demand_records", "gas_lines",
     "carbon_lines", "system_prices", "fuel_mix", "demand_indo", "commodity_prices",
 ]
 
@@ -76,6 +77,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, _dt.date):
         return v.isoformat()
+    if isinstance(v, (list, np.ndarray)):
+        return [_norm(x) for x in v]
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
