@@ -7,6 +7,9 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from conftest import assert_same_rows, duck, duck_rows, rows_of, table_root
+from gridspread import sql as statements
+from gridspread.jobs.registry import JOBS
 from gridspread.operators import supply
 
 PRICES = "date date, settlement_period int, sbp_gbp_mwh double, ssp_gbp_mwh double"
@@ -59,7 +62,7 @@ def test_price_drivers_equal_a_plain_fit(spark):
 
 def test_price_drivers_without_a_unique_fit(spark):
     values = [(i, i * i, 30, i, 7 * i) for i in range(20)]  # a constant and two proportional columns
-    for rows in (values, values[:0] or values[:1]):
+    for rows in (values, values[:1]):
         got = supply.price_drivers(*_fact(spark, rows)).collect()
         assert [(r.term, r.coefficient, r.n, r.r_squared) for r in got] == [
             (t, None, len(rows), None) for t in ["intercept", *supply.DRIVERS]]
@@ -86,3 +89,23 @@ def test_gaps_list_absent_days_and_ignore_odd_periods(spark):
                                      "request_day date, url string, query string")
     got = supply.price_gaps(prices, requests).orderBy("date").collect()
     assert [(r.expected_periods, r.missing_periods) for r in got] == [(46, [45]), (48, list(range(1, 49)))]
+
+
+def test_history_keeps_every_price_row_and_both_dimensions(spark):
+    root = table_root("sf0.01")
+    con = duck(root)
+    count = lambda name: con.execute(f"SELECT count(*) FROM ({statements.statement(name)})").fetchone()[0]
+    got = JOBS["history_fact"](spark, root).toPandas()
+    assert len(got) == count("migrate_system_prices") + count("stage_system_prices")
+    # dates that only the feeds have are those of the fact
+    legacy = " UNION ".join(f"SELECT date FROM ({statements.statement(n)})" for n in (
+        "migrate_system_prices", "migrate_fuel_mix", "migrate_commodity_prices"))
+    old = {r[0] for r in con.execute(legacy).fetchall()}
+    new = got[~got["date"].isin(old)]
+    want = duck_rows(con, f"SELECT * FROM ({statements.statement('market_fact')}) WHERE date NOT IN ({legacy})")
+    assert_same_rows(rows_of(new), want)
+
+
+def test_history_refuses_broken_legacy_rows(spark):
+    with pytest.raises(RuntimeError, match="breaks constraints"):
+        JOBS["history_fact"](spark, table_root("odd"))
