@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspread.jobs.inputs import MarketInputs
-from gridspread.operators.fact import market_fact as build_fact
+from gridspread.operators.fact import market_fact_unsorted
 from gridspread.operators import audits, migration, quality
 from gridspread.plans import ingest, migrate, publish
 from gridspread.sources.tables import read_current, run_dir
@@ -70,7 +70,8 @@ def refresh_all(spark: SparkSession, root: str, warehouse: str | None = None) ->
     publish.store_commodity_dimension(spark, m.table("gas_lines"), m.table("carbon_lines"), wh)
     dim = read_current(spark, wh, publish.DIM_TABLE)
     steps.append((2, "commodity_dimension", dim.count()))
-    fact = build_fact(read_current(spark, wh, "stg_system_prices"), read_current(spark, wh, "stg_fuel_mix"), dim)
+    fact = market_fact_unsorted(
+        read_current(spark, wh, "stg_system_prices"), read_current(spark, wh, "stg_fuel_mix"), dim)
     written = publish.publish_fact(spark, fact, wh).first()
     steps.append((3, "publish_fact", written.rows_written))
     views = publish.publish_analysis_views(spark, wh)

@@ -14,8 +14,6 @@ from gridspread.plans import merges
 from gridspread.sources.tables import _fs, run_dir
 from gridspread.streaming import fact as sfact
 from gridspread.streaming import staging as st
-from gridspread.streaming import wind as sw
-from gridspread.sources.tables import read_current
 
 
 def landed_source(spark: SparkSession, root: str, name: str) -> str:
@@ -27,41 +25,33 @@ def landed_source(spark: SparkSession, root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def stream_stage_system_prices(spark: SparkSession, root: str) -> DataFrame:
+def _stream(spark: SparkSession, root: str, records: str, name: str) -> tuple[str, DataFrame]:
+    """Streams landed records into a table of a fresh warehouse; that folder and the call log."""
     m = MarketInputs(spark, root)
-    wh = run_dir(spark, "stream-prices")
-    st.stream_stage_system_prices(spark, landed_source(spark, root, "price_records"),
-                                  m.table("price_records").schema, lambda: m.calls,
-                                  f"{wh}/rows", f"{wh}/_checkpoint")
-    return st.staged_prices(spark, f"{wh}/rows", m.calls).select(
-        "date", "settlement_period", "sbp_gbp_mwh", "ssp_gbp_mwh")
+    warehouse = run_dir(spark, "stream")
+    st.stream_table(spark, landed_source(spark, root, records), m.table(records).schema, lambda: m.calls,
+                    warehouse, name)
+    return warehouse, m.calls
+
+
+def stream_stage_system_prices(spark: SparkSession, root: str) -> DataFrame:
+    warehouse, calls = _stream(spark, root, "price_records", st.PRICES)
+    return st.counting_rows(spark, warehouse, st.PRICES, calls)
 
 
 def stream_stage_fuel_mix(spark: SparkSession, root: str) -> DataFrame:
-    m = MarketInputs(spark, root)
-    wh = run_dir(spark, "stream-fuel")
-    st.stream_stage_fuel_mix(spark, landed_source(spark, root, "fuel_records"),
-                             m.table("fuel_records").schema, lambda: m.calls,
-                             f"{wh}/rows", f"{wh}/_checkpoint")
-    return st.staged_fuel(spark, f"{wh}/rows", m.calls).select(
-        "date", "settlement_period", "fuel_type", "generation_mw")
+    warehouse, calls = _stream(spark, root, "fuel_records", st.FUEL)
+    return st.counting_rows(spark, warehouse, st.FUEL, calls)
 
 
 def stream_wind_share(spark: SparkSession, root: str) -> DataFrame:
-    m = MarketInputs(spark, root)
-    wh = run_dir(spark, "stream-wind")
-    sw.stream_wind_partials(spark, landed_source(spark, root, "fuel_records"),
-                            m.table("fuel_records").schema, lambda: m.calls, wh, f"{wh}/_checkpoint")
-    return sw.wind_share_from_partials(read_current(spark, wh, "wind_partials"), m.calls)
+    warehouse, calls = _stream(spark, root, "fuel_records", st.WIND)
+    return st.wind_share(spark, warehouse, calls)
 
 
 def stream_negative_price_alerts(spark: SparkSession, root: str) -> DataFrame:
-    m = MarketInputs(spark, root)
-    wh = run_dir(spark, "stream-alerts")
-    st.stream_stage_system_prices(spark, landed_source(spark, root, "price_records"),
-                                  m.table("price_records").schema, lambda: m.calls,
-                                  f"{wh}/rows", f"{wh}/_checkpoint")
-    return st.negative_price_alerts(st.staged_prices(spark, f"{wh}/rows", m.calls))
+    warehouse, calls = _stream(spark, root, "price_records", st.ALERTS)
+    return st.counting_rows(spark, warehouse, st.ALERTS, calls)
 
 
 def stream_fact_refresh(spark: SparkSession, root: str) -> DataFrame:

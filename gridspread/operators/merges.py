@@ -25,14 +25,6 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column], values
     return rows.groupBy(*keys).agg(w).select(*keys, *[F.col(f"_w._val_{v}").alias(v) for v in values])
 
 
-def merge_latest(existing: DataFrame | None, batch: DataFrame, keys: list[str], order: list[Column],
-                 values: list[str]) -> DataFrame:
-    """The keyed table after merging ``batch`` into ``existing``."""
-    rows = batch.select(*keys, *values) if existing is None else existing.select(*keys, *values).unionByName(
-        batch.select(*keys, *values))
-    return latest_per_key(rows, keys, order, values)
-
-
 PRICE_KEYS = ["date", "settlement_period"]
 PRICE_VALUES = ["sbp_gbp_mwh", "ssp_gbp_mwh", "landed_at", "request_id"]
 

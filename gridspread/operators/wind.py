@@ -35,10 +35,7 @@ def generation_totals(stg_fuel_mix: DataFrame) -> DataFrame:
 
 def wind_share(stg_fuel_mix: DataFrame) -> DataFrame:
     """Per period: ``wind_pct`` as a ratio of sums, not clamped."""
-    t = generation_totals(stg_fuel_mix)
-    return t.select(
-        *KEY, safe_percent(F.col("wind_generation_mw"), F.col("total_generation_mw")).alias("wind_pct")
-    )
+    return share_of_totals(generation_totals(stg_fuel_mix))
 
 
 def wind_share_daily(stg_fuel_mix: DataFrame) -> DataFrame:
@@ -48,49 +45,66 @@ def wind_share_daily(stg_fuel_mix: DataFrame) -> DataFrame:
                     safe_percent(F.col("wind_mw"), F.col("total_mw")).alias("wind_pct"))
 
 
-def generation_totals_landed(fuel_records: DataFrame, calls: DataFrame | None = None) -> DataFrame:
-    """:func:`generation_totals` computed straight from landed readings.
+def call_sums(fuel_records: DataFrame) -> DataFrame:
+    """Total and wind generation of landed readings per call and *raw* key texts.
 
-    The readings are first summed per call and *raw* (date text, period
-    text): a map-side partial aggregate that parses only the generation
-    value per reading, so the shuffle carries one row per call, period and
-    partition however many readings or units there are.  Only then are
-    calls that do not count dropped (a join of two small sides), the key
-    texts typed once per distinct text, and the sums re-aggregated by the
-    typed key.  Rows staging would drop (null date, unusable period, null
-    fuel) are dropped the same way, and a malformed key still fails the job.
+    A map-side partial aggregate that parses only the generation value per
+    reading, so the shuffle carries one row per call, period and partition
+    however many readings or units there are.
     """
-    from gridspread.params import FEED_FUEL
-    from gridspread.sources.feeds import counting_calls
-
-    raw = (
+    return (
         fuel_records.where(F.col("settlement_date").isNotNull() & F.col("fuel_type").isNotNull())
         .select("request_id", "settlement_date", "settlement_period",
                 is_wind(F.col("fuel_type")).alias("_wind"), tx.number("generation").alias("_g"))
         .groupBy("request_id", "settlement_date", "settlement_period")
-        .agg(F.sum("_g").alias("_t"), F.sum(F.when(F.col("_wind"), F.col("_g"))).alias("_w"))
+        .agg(F.sum("_g").alias("total_mw"), F.sum(F.when(F.col("_wind"), F.col("_g"))).alias("wind_mw"))
     )
+
+
+def typed_sums(sums: DataFrame) -> DataFrame:
+    """:func:`call_sums` with typed keys.  Rows staging would drop (null date,
+    unusable period) are dropped the same way, and a malformed key fails the job."""
+    parsed = sums.withColumn("_pn", tx.number("settlement_period"))
+    date, period = tx.feed_date("settlement_date"), tx.period_of_number(F.col("_pn"), F.col("settlement_period"))
+    return parsed.where(tx.all_present(date, period)).select(
+        date.alias("date"), period.alias("settlement_period"), "request_id", "total_mw", "wind_mw")
+
+
+def totals_of_sums(sums: DataFrame) -> DataFrame:
+    """:func:`generation_totals` from typed sums of any number of calls."""
+    return sums.groupBy(*KEY).agg(
+        F.sum("total_mw").alias("total_generation_mw"),
+        F.coalesce(F.sum("wind_mw"), F.lit(0.0)).alias("wind_generation_mw"),
+    )
+
+
+def generation_totals_landed(fuel_records: DataFrame, calls: DataFrame | None = None) -> DataFrame:
+    """:func:`generation_totals` computed straight from landed readings.
+
+    Readings are summed per call first.  Only then are calls that do not
+    count dropped (a join of two small sides), the key texts typed once per
+    distinct text, and the sums re-aggregated by the typed key.
+    """
+    from gridspread.params import FEED_FUEL
+    from gridspread.sources.feeds import counting_calls
+
+    sums = call_sums(fuel_records)
     if calls is not None:
         # one row per counting call, so an inner join keeps exactly the
         # rows a semi join would, and the optimizer keeps it above the
         # aggregate instead of pushing it down to the raw readings
         ids = counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id")
-        raw = raw.join(ids, "request_id", "inner")
-    parsed = raw.select("settlement_date", "settlement_period", "_t", "_w",
-                        tx.number("settlement_period").alias("_pn"))
-    date, period = tx.feed_date("settlement_date"), tx.period_of_number(F.col("_pn"), F.col("settlement_period"))
-    typed = parsed.where(tx.all_present(date, period)).select(
-        date.alias("date"), period.alias("settlement_period"), "_t", "_w")
-    return typed.groupBy(*KEY).agg(
-        F.sum("_t").alias("total_generation_mw"),
-        F.coalesce(F.sum("_w"), F.lit(0.0)).alias("wind_generation_mw"),
-    )
+        sums = sums.join(ids, "request_id", "inner")
+    return totals_of_sums(typed_sums(sums))
+
+
+def share_of_totals(totals: DataFrame) -> DataFrame:
+    """``wind_pct`` per period as a ratio of its totals, not clamped."""
+    return totals.select(
+        *KEY, safe_percent(F.col("wind_generation_mw"), F.col("total_generation_mw")).alias("wind_pct"))
 
 
 def wind_share_landed(fuel_records: DataFrame, calls: DataFrame | None = None) -> DataFrame:
     """:func:`wind_share` from landed readings, keeping counting calls only
     when the call log is given."""
-    t = generation_totals_landed(fuel_records, calls)
-    return t.select(
-        *KEY, safe_percent(F.col("wind_generation_mw"), F.col("total_generation_mw")).alias("wind_pct")
-    )
+    return share_of_totals(generation_totals_landed(fuel_records, calls))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridspread.operators import merges
 from gridspread.sources import staging
-from gridspread.sources.tables import _fs, table_path
+from gridspread.sources.tables import _fs, ensure_checkpoint_dir, table_path
 
 PRICE_TABLE = "price_revisions"
 FUEL_TABLE = "fuel_revisions"
@@ -59,18 +59,21 @@ def read_keyed(spark: SparkSession, warehouse: str, name: str, schema: str) -> D
 
 def merge_by_day(spark: SparkSession, warehouse: str, name: str, batch: DataFrame, day: Column,
                  keys: list[str], order: list[Column], values: list[str], schema: str) -> DataFrame:
-    """Merges ``batch`` into the table, rewriting only the days it touches."""
+    """Merges ``batch`` into the table, rewriting only the days it touches.
+
+    The batch is reduced to one row per key first and read no more after that.
+    """
+    ensure_checkpoint_dir(spark)
     root = table_path(warehouse, name)
-    b = batch.select(*keys, *values).withColumn("day", day.cast("string"))
+    b = merges.latest_per_key(batch, keys, order, values).withColumn("day", day.cast("string")).checkpoint(eager=True)
     touched = [r.day for r in b.select("day").distinct().collect()]  # one row per day of the batch
     current = current_days(spark, root)
     old_paths = [current[d] for d in touched if d in current]
     if old_paths:
         old = spark.read.schema(schema).parquet(*old_paths).withColumn("day", day.cast("string"))
-        rows = old.select(*keys, *values, "day").unionByName(b)
+        merged = merges.latest_per_key(old.unionByName(b), keys + ["day"], order, values)
     else:
-        rows = b
-    merged = merges.latest_per_key(rows, keys + ["day"], order, values)
+        merged = b
     gens = _generations(spark, root)
     fs, p = _fs(spark, root)
     taken = [int(m.group(1)) for st in (fs.listStatus(p) if fs.exists(p) else [])

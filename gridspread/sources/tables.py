@@ -75,49 +75,43 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+#: Folder of one write: the version, for additions "+" and a label, and the commit.
+PART = re.compile(r"v=([0-9]+)(?:\+([a-z0-9]+))?\.([0-9a-f]{12})")
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def _committed_parts(spark: SparkSession, warehouse: str, name: str) -> list[tuple[int, str, str]]:
+    """Version, label and folder of every committed write of a table, oldest version first."""
+    commits = set(_names(spark, f"{warehouse.rstrip('/')}/_commits"))
+    folder = table_path(warehouse, name)
+    parts = [m for m in map(PART.fullmatch, _names(spark, folder)) if m and m[3] in commits]
+    return sorted((int(m[1]), m[2] or "", f"{folder}/{m[0]}") for m in parts)
+
+
 def committed_versions(spark: SparkSession, warehouse: str, name: str) -> list[int]:
     """Committed versions of a published table, oldest first."""
-    fs, root = _fs(spark, table_path(warehouse, name))
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        m = re.fullmatch(r"v=([0-9]+)", st.getPath().getName())
-        if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    return sorted({version for version, _, _ in _committed_parts(spark, warehouse, name)})
 
 
 def has_table(spark: SparkSession, warehouse: str, name: str) -> bool:
     return bool(committed_versions(spark, warehouse, name))
 
 
-def current_paths(spark: SparkSession, warehouse: str, name: str) -> list[str]:
-    """Folders of the latest committed version: its own and what was appended."""
-    versions = committed_versions(spark, warehouse, name)
-    if not versions:
-        raise FileNotFoundError(f"table {name} has no committed version under {warehouse}")
-    latest = f"{table_path(warehouse, name)}/v={versions[-1]}"
-    fs, root = _fs(spark, table_path(warehouse, name))
-    added = sorted(st.getPath().getName() for st in fs.listStatus(root))
-    added = [n for n in added if re.fullmatch(rf"v={versions[-1]}\+[0-9a-f]+", n)]
-    return [latest, *(f"{table_path(warehouse, name)}/{n}" for n in added)]
-
-
 def read_current(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Reads the latest committed version of a published table."""
-    return spark.read.parquet(*current_paths(spark, warehouse, name))
+    """Reads the latest committed version of a published table and what was added to it."""
+    parts = _committed_parts(spark, warehouse, name)
+    if not parts:
+        raise FileNotFoundError(f"table {name} has no committed version under {warehouse}")
+    return spark.read.parquet(*[folder for version, _, folder in parts if version == parts[-1][0]])
 
 
-def _next_version(spark: SparkSession, warehouse: str, name: str) -> int:
-    fs, root = _fs(spark, table_path(warehouse, name))
-    n = 1
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            m = re.fullmatch(r"v=([0-9]+)(\.pending-.*)?", st.getPath().getName())
-            if m:
-                n = max(n, int(m.group(1)) + 1)
-    return n
+def added_part(spark: SparkSession, warehouse: str, name: str, label: str) -> str | None:
+    """Folder of the rows that were added under a label, to any version."""
+    return next((folder for _, known, folder in _committed_parts(spark, warehouse, name) if known == label), None)
 
 
 def _prepare(df: DataFrame, sort_keys: list[str] | None) -> DataFrame:
@@ -135,63 +129,45 @@ def check_mode(spark: SparkSession, warehouse: str, names: list[str], mode: str)
         raise FileExistsError(f"table {taken[0]} exists under {warehouse}")
 
 
-def write_pending(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
-                  sort_keys: list[str] | None = None, mode: str = "replace") -> tuple[str, str]:
-    """Writes the next version of a table, or an addition to the latest one,
-    without making it visible.
-
-    Returns ``(pending_path, final_path)`` for :func:`commit_pending`.
-    """
-    check_mode(spark, warehouse, [name], mode)
-    versions = committed_versions(spark, warehouse, name) if mode == "append" else []
-    if versions:
-        final = f"{table_path(warehouse, name)}/v={versions[-1]}+{uuid.uuid4().hex[:12]}"
-    else:
-        final = f"{table_path(warehouse, name)}/v={_next_version(spark, warehouse, name)}"
-    pending = f"{final}.pending-{uuid.uuid4().hex[:8]}"
-    _prepare(df, sort_keys).write.mode("errorifexists").parquet(pending)
-    return pending, final
-
-
-def commit_pending(spark: SparkSession, pendings: list[tuple[str, str]]) -> list[str]:
-    """Makes written versions visible, one folder rename per table.
-
-    Called only after every table of a run has been written, so a failure
-    while computing any of them leaves every published table as it was.
-    """
-    out = []
-    for pending, final in pendings:
-        fs, src = _fs(spark, pending)
-        if not fs.rename(src, _fs(spark, final)[1]):
-            raise RuntimeError(f"could not commit {final}")
-        out.append(final)
-    return out
-
-
-def publish_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
-                  sort_keys: list[str] | None = None, mode: str = "replace") -> str:
-    """Replaces a published table by committing a new version of it; the other
-    ``WRITE_MODES`` add the rows to the latest version or refuse an existing table.
-    Returns the folder that holds the written rows.
-
-    Each version is its own folder ``<name>/v=<n>``; readers take the latest
-    committed one.  A failed write never commits, so readers keep seeing
-    the old table, and the new rows may be computed from the old table
-    itself.  Nothing is deleted: earlier versions remain for audit or
-    rollback until an operator removes them.
-
-    With ``sort_keys`` the rows are range-partitioned and sorted by those
+def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], warehouse: str,
+                   sort_keys: dict[str, list[str]] | None = None, mode: str = "replace",
+                   label: str = "rows") -> dict[str, str]:
+    """Writes several tables and makes all of them visible at once; the folder
+    of the written rows by table name.
+
+    Every write is a folder of its own that readers skip until its commit's
+    marker exists.  One marker serves all tables of a call, so a run that stops
+    anywhere before it leaves every table as it was.  ``replace`` writes a new
+    version, ``append`` adds rows to the latest one under ``label``, and
+    ``fail`` refuses tables that exist.  New rows may be computed from the old
+    table.  Nothing is deleted: earlier versions stay for audit or rollback
+    until an operator removes them.
+
+    With ``sort_keys`` a table's rows are range-partitioned and sorted by those
     keys, so readers skip Parquet row groups when looking up a key range.
     """
-    return commit_pending(spark, [write_pending(spark, df, warehouse, name, sort_keys, mode)])[0]
+    check_mode(spark, warehouse, list(frames), mode)
+    commit = uuid.uuid4().hex[:12]
+    before = {name: committed_versions(spark, warehouse, name) for name in frames}
+    folders = {}
+    for name, df in frames.items():
+        latest = max(before[name], default=0)
+        part = f"v={latest or 1}+{label}" if mode == "append" else f"v={latest + 1}"
+        folders[name] = f"{table_path(warehouse, name)}/{part}.{commit}"
+        _prepare(df, (sort_keys or {}).get(name)).write.mode("errorifexists").parquet(folders[name])
+    for name, versions in before.items():
+        if committed_versions(spark, warehouse, name) != versions:
+            raise RuntimeError(f"another run has published {name} meanwhile; nothing committed")
+    fs, marker = _fs(spark, f"{warehouse.rstrip('/')}/_commits/{commit}")
+    if not fs.createNewFile(marker):
+        raise RuntimeError(f"could not commit {', '.join(frames)}")
+    return folders
 
 
-def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], warehouse: str,
-                   sort_keys: dict[str, list[str]] | None = None, mode: str = "replace") -> dict[str, str]:
-    """Writes several tables, then makes them visible one after another."""
-    pend = {n: write_pending(spark, df, warehouse, n, (sort_keys or {}).get(n), mode) for n, df in frames.items()}
-    finals = commit_pending(spark, list(pend.values()))
-    return dict(zip(pend.keys(), finals))
+def publish_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
+                  sort_keys: list[str] | None = None, mode: str = "replace", label: str = "rows") -> str:
+    """:func:`publish_tables` for one table; the folder of the written rows."""
+    return publish_tables(spark, {name: df}, warehouse, {name: sort_keys or []}, mode, label)[name]
 
 
 def row_count(spark: SparkSession, path: str) -> int:

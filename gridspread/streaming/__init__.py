@@ -1,12 +1 @@
-"""Structured Streaming versions of the staging, wind-share, alert and
-fact jobs.
-
-Records are read with the file stream source as they land.  Every sink is
-a ``foreachBatch`` that writes each micro-batch to its own folder (or
-upserts a keyed table) and is idempotent under replay: a batch whose
-output already committed is skipped, so a restart after a failure between
-the write and the checkpoint commit neither loses nor repeats rows.  Calls
-superseded by a later call of the same feed, day and query are filtered
-out when the staged rows are read, so their rows drop out even when the
-superseding call arrives after them.
-"""
+"""Structured Streaming versions of the staging, wind-share, alert and fact jobs."""

@@ -1,9 +1,10 @@
 """The published fact kept current as price and fuel records stream in.
 
-Each micro-batch of either stream names the settlement dates it touched;
-the fact rows of exactly those dates are rebuilt from the staged prices,
-the current wind partials and the dimension, and swapped into the
-published fact.  Late fuel readings therefore revise their period's row.
+Each micro-batch of either stream names the settlement dates it touched.  The
+fact rows of exactly those dates are rebuilt from the staged prices, the wind
+sums and the dimension, and swapped into the published fact.  Late fuel
+readings therefore revise their period's row.  A swap writes the fact anew: it
+has one row per half hour, some 17,500 a year, whatever the readings' number.
 """
 
 from __future__ import annotations
@@ -12,51 +13,41 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gridspread.operators.fact import fact_columns
+from gridspread.operators.fact import market_fact_unsorted
+from gridspread.plans.publish import FACT_TABLE
 from gridspread.schemas import FACT_COLUMNS, KEY
-from gridspread.sources.tables import has_table, publish_table, read_current
+from gridspread.sources.tables import ensure_checkpoint_dir, has_table, publish_table, read_current
 from gridspread.streaming import staging as st
-from gridspread.streaming import wind as sw
 
-FACT_TABLE = "fact_power_market"
 
+def replace_dates(spark: SparkSession, warehouse: str, rows: DataFrame, dates: DataFrame) -> None:
+    """Publishes the fact with ``rows`` in place of what it had for ``dates``."""
+    rows = rows.select(*FACT_COLUMNS)
+    if has_table(spark, warehouse, FACT_TABLE):
+        kept = read_current(spark, warehouse, FACT_TABLE).join(dates, "date", "left_anti")
+        rows = kept.select(*FACT_COLUMNS).unionByName(rows)
+    publish_table(spark, rows, warehouse, FACT_TABLE, sort_keys=KEY)
 
-def replace_dates(spark: SparkSession, warehouse: str, name: str, rows: DataFrame, dates: DataFrame) -> None:
-    """Publishes a new version whose rows for ``dates`` are ``rows``."""
-    if has_table(spark, warehouse, name):
-        old = read_current(spark, warehouse, name).join(dates, "date", "left_anti")
-        merged = old.select(*FACT_COLUMNS).unionByName(rows.select(*FACT_COLUMNS))
-    else:
-        merged = rows.select(*FACT_COLUMNS)
-    publish_table(spark, merged.checkpoint(eager=True), warehouse, name, sort_keys=KEY)
 
-
-def stream_fact_refresh(spark: SparkSession, price_source: str, price_schema, fuel_source: str, fuel_schema,
-                        calls_reader: Callable[[], DataFrame], dim: DataFrame, warehouse: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    prices_out = f"{warehouse}/_stream_prices"
-    dim_b = F.broadcast(dim.select("date", "gas_p_per_therm", "carbon_eur_per_tco2", "eur_gbp"))
+def stream_fact_refresh(spark: SparkSession, price_source: str, price_schema: StructType, fuel_source: str,
+                        fuel_schema: StructType, calls_reader: Callable[[], DataFrame], dim: DataFrame,
+                        warehouse: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Brings the published fact up to date with everything landed, and returns it."""
+    ensure_checkpoint_dir(spark)
 
     def refresh(touched: DataFrame) -> None:
-        dates = touched.select("date").where(F.col("date").isNotNull()).distinct().checkpoint(eager=True)
+        if not all(has_table(spark, warehouse, name) for name in (st.PRICES, st.WIND)):
+            return
+        dates = touched.select("date").distinct().checkpoint(eager=True)
         calls = calls_reader()
-        prices = st.staged_prices(spark, prices_out, calls).join(dates, "date", "left_semi")
-        if has_table(spark, warehouse, "wind_partials"):
-            wind = sw.wind_share_from_partials(read_current(spark, warehouse, "wind_partials"), calls)
-        else:
-            wind = spark.createDataFrame([], "date date, settlement_period int, wind_pct double")
-        rows = fact_columns(
-            prices.select("date", "settlement_period", "sbp_gbp_mwh", "ssp_gbp_mwh")
-            .join(wind.join(dates, "date", "left_semi"), KEY, "left").join(dim_b, "date", "left"))
-        replace_dates(spark, warehouse, FACT_TABLE, rows, dates)
-
-    st.stream_stage_system_prices(spark, price_source, price_schema, calls_reader, prices_out,
-                                  f"{warehouse}/_ckpt_prices", max_files_per_trigger, on_batch=refresh)
-    sw.stream_wind_partials(spark, fuel_source, fuel_schema, calls_reader, warehouse,
-                            f"{warehouse}/_ckpt_fuel", on_batch=refresh,
-                            max_files_per_trigger=max_files_per_trigger)
+        prices = st.counting_rows(spark, warehouse, st.PRICES, calls).join(dates, "date", "left_semi")
+        wind = st.wind_share(spark, warehouse, calls).join(dates, "date", "left_semi")
+        replace_dates(spark, warehouse, market_fact_unsorted(prices, None, dim, wind=wind), dates)
+
+    for source, schema, name in ((fuel_source, fuel_schema, st.WIND), (price_source, price_schema, st.PRICES)):
+        st.stream_table(spark, source, schema, calls_reader, warehouse, name, max_files_per_trigger, refresh)
     if not has_table(spark, warehouse, FACT_TABLE):
-        return spark.createDataFrame([], ", ".join(
-            [f"{c} {'date' if c == 'date' else 'int' if c == 'settlement_period' else 'double'}" for c in FACT_COLUMNS]))
+        refresh(spark.createDataFrame([], "date date"))
     return read_current(spark, warehouse, FACT_TABLE)

@@ -15,7 +15,7 @@ from gridspread.operators import merges
 from gridspread.plans import ingest, migrate, publish
 from gridspread.schemas import FACT_COLUMNS
 from gridspread.sources import staging
-from gridspread.sources.tables import committed_versions, has_table, read_current
+from gridspread.sources.tables import committed_versions, has_table, publish_tables, read_current
 
 
 def fresh_warehouse() -> str:
@@ -71,6 +71,20 @@ def test_reversed_range_writes_empty_tables(spark, inputs):
                                                                 "generation_mw"]
 
 
+def test_tables_of_a_run_appear_together(spark):
+    """A write that fails after another table was written shows neither."""
+    wh = fresh_warehouse()
+    old, new = (spark.createDataFrame([(v,)], "v int") for v in (1, 2))
+    publish_tables(spark, {"first": old, "second": old}, wh)
+    failing = new.select(F.raise_error(F.lit("stopped")).cast("int").alias("v"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_tables(spark, {"first": new, "second": failing}, wh)
+    assert [read_current(spark, wh, name).first().v for name in ("first", "second")] == [1, 1]
+    publish_tables(spark, {"first": new, "second": new}, wh)
+    publish_tables(spark, {"first": new}, wh, mode="append")
+    assert [[r.v for r in read_current(spark, wh, name).collect()] for name in ("first", "second")] == [[2, 2], [2]]
+
+
 def test_failed_gate_keeps_published_fact(spark, inputs):
     wh = fresh_warehouse()
     publish.publish_fact(spark, inputs.fact_rows, wh)
@@ -117,12 +131,18 @@ def test_migration_refuses_constraint_breaks(spark):
 def test_merge_order_and_split_do_not_matter(spark, inputs):
     typed = staging.typed_prices(inputs.table("price_records"))
     keys, order, values = merges.PRICE_KEYS, merges.price_order(), merges.PRICE_VALUES
-    whole = merges.merge_latest(None, typed, keys, order, values)
     early = typed.where(F.col("landed_at") < F.lit(dt.datetime(2024, 4, 3)))
     late = typed.where(~(F.col("landed_at") < F.lit(dt.datetime(2024, 4, 3))))
-    forward = merges.merge_latest(merges.merge_latest(None, early, keys, order, values), late, keys, order, values)
-    backward = merges.merge_latest(merges.merge_latest(None, late, keys, order, values), early, keys, order, values)
-    replayed = merges.merge_latest(forward, late, keys, order, values)
+
+    def merged(*batches):
+        table = None
+        for batch in batches:
+            rows = batch.select(*keys, *values)
+            table = merges.latest_per_key(rows if table is None else table.unionByName(rows), keys, order, values)
+        return table
+
+    whole, forward, backward = merged(typed), merged(early, late), merged(late, early)
+    replayed = merged(early, late, late)
     assert spark_rows(forward) == spark_rows(whole) == spark_rows(backward) == spark_rows(replayed)
 
 

@@ -9,12 +9,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import spark_rows, table_root
+from conftest import assert_same_rows, spark_rows, table_root
 from gridspread.jobs.inputs import MarketInputs
 from gridspread.operators import wind
+from gridspread.sources.tables import added_part, publish_table, read_current
 from gridspread.streaming import staging as st
-from gridspread.streaming import wind as sw
-from gridspread.streaming.sinks import read_batches, write_batch_once
 
 
 def land_in_parts(df, order_col: str, parts: int, folder: str) -> list[str]:
@@ -37,67 +36,79 @@ def move_in(part_dir: str, landing: str, tag: str) -> None:
             os.rename(os.path.join(part_dir, f), os.path.join(landing, f"{tag}-{f}"))
 
 
-def test_price_stream_restarts_without_loss_or_repeats(spark):
+def stream_in_parts(spark, table: str, order_col: str, name: str) -> tuple[MarketInputs, str]:
+    """Lands a table's records in three parts with a run of the stream after each,
+    and one more run with nothing new."""
     m = MarketInputs(spark, table_root("sf0.01"))
-    recs = m.table("price_records")
+    recs = m.table(table)
     scratch = tempfile.mkdtemp(prefix="gridspread-stream-")
-    parts = land_in_parts(recs, "landed_at", 3, os.path.join(scratch, "parts"))
-    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
-    for i, p in enumerate(parts):
-        move_in(p, landing, f"f{i}")
-        st.stream_stage_system_prices(spark, landing, recs.schema, lambda: m.calls, out, ckpt)
-    got = st.staged_prices(spark, out, m.calls).select("date", "settlement_period", "sbp_gbp_mwh", "ssp_gbp_mwh")
-    assert spark_rows(got) == spark_rows(m.stg_prices)
-    # a replayed micro-batch is skipped, not appended twice
-    one = read_batches(spark, out, st.PRICE_ROWS).limit(3)
-    assert write_batch_once(one, out, 0) is False
-
-
-def test_superseded_call_is_withdrawn(spark):
-    day = dt.date(2026, 4, 1)
-    t0 = dt.datetime(2026, 4, 2, 1, 0)
-    call_schema = ("request_id bigint, feed string, request_day date, url string, query string, "
-                   "fetched_at timestamp, http_status int, attempt int, envelope string")
-    first = spark.createDataFrame([(1, "system_prices", day, "u", "q", t0, 200, 1, None)], call_schema)
-    both = first.unionByName(spark.createDataFrame(
-        [(2, "system_prices", day, "u", "q", t0 + dt.timedelta(days=2), 200, 1, None)], call_schema))
-    rec_schema = ("request_id bigint, settlement_date string, settlement_period string, "
-                  "system_buy_price string, system_sell_price string, landed_at timestamp")
-    scratch = tempfile.mkdtemp(prefix="gridspread-supersede-")
-    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
-    spark.createDataFrame([(1, "2026-04-01", "1", "-5", "1", t0)], rec_schema).coalesce(1).write.parquet(
-        os.path.join(landing, "a"))
-    log = {"calls": first}
-    st.stream_stage_system_prices(spark, os.path.join(landing, "*"), spark.createDataFrame([], rec_schema).schema,
-                                  lambda: log["calls"], out, ckpt)
-    assert [r.sbp_gbp_mwh for r in st.negative_price_alerts(st.staged_prices(spark, out, first)).collect()] == [-5.0]
-    spark.createDataFrame([(2, "2026-04-01", "1", "7", "1", t0 + dt.timedelta(days=2))], rec_schema).coalesce(
-        1).write.parquet(os.path.join(landing, "b"))
-    log["calls"] = both
-    st.stream_stage_system_prices(spark, os.path.join(landing, "*"), spark.createDataFrame([], rec_schema).schema,
-                                  lambda: log["calls"], out, ckpt)
-    staged = st.staged_prices(spark, out, both)
-    assert [r.sbp_gbp_mwh for r in staged.collect()] == [7.0]
-    assert st.negative_price_alerts(staged).count() == 0
+    landing, wh = os.path.join(scratch, "landing"), os.path.join(scratch, "wh")
+    for i, part in enumerate([*land_in_parts(recs, order_col, 3, os.path.join(scratch, "parts")), None]):
+        if part:
+            move_in(part, landing, f"f{i}")
+        st.stream_table(spark, landing, recs.schema, lambda: m.calls, wh, name)
+    return m, wh
+
+
+def test_price_stream_restarts_without_loss_or_repeats(spark):
+    m, wh = stream_in_parts(spark, "price_records", "landed_at", st.PRICES)
+    assert spark_rows(read_current(spark, wh, st.PRICES).drop("request_id")) == spark_rows(m.stg_prices)
+
+
+def test_fuel_stream_restarts_without_loss_or_repeats(spark):
+    m, wh = stream_in_parts(spark, "fuel_records", "record_id", st.FUEL)
+    assert spark_rows(read_current(spark, wh, st.FUEL).drop("request_id")) == spark_rows(m.stg_fuel)
 
 
 def test_wind_stream_revises_with_late_readings(spark):
-    m = MarketInputs(spark, table_root("sf0.01"))
-    recs = m.table("fuel_records")
-    scratch = tempfile.mkdtemp(prefix="gridspread-wind-")
-    parts = land_in_parts(recs, "record_id", 3, os.path.join(scratch, "parts"))
-    landing, wh, ckpt = (os.path.join(scratch, x) for x in ("landing", "wh", "ckpt"))
-    for i, p in enumerate(parts):
-        move_in(p, landing, f"f{i}")
-        sw.stream_wind_partials(spark, landing, recs.schema, lambda: m.calls, wh, ckpt)
-    from gridspread.sources.tables import read_current
-    got = sw.wind_share_from_partials(read_current(spark, wh, "wind_partials"), m.calls)
-    want = wind.wind_share(m.stg_fuel)
-    a = {(r[0], r[1]): r[2] for r in spark_rows(got)}
-    b = {(r[0], r[1]): r[2] for r in spark_rows(want)}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) <= 1e-6 * max(1.0, abs(b[k]))
+    m, wh = stream_in_parts(spark, "fuel_records", "record_id", st.WIND)
+    assert_same_rows(spark_rows(st.wind_share(spark, wh, m.calls)), spark_rows(wind.wind_share(m.stg_fuel)))
+
+
+CALL = ("request_id bigint, feed string, request_day date, url string, query string, "
+        "fetched_at timestamp, http_status int, attempt int, envelope string")
+PRICE = ("request_id bigint, settlement_date string, settlement_period string, "
+         "system_buy_price string, system_sell_price string, landed_at timestamp")
+NOON = dt.datetime(2026, 4, 2, 12, 0)
+
+
+def price_call(spark, request_id: int):
+    return spark.createDataFrame([(request_id, "system_prices", dt.date(2026, 4, 1), "u", "q",
+                                   NOON + dt.timedelta(days=request_id), 200, 1, None)], CALL)
+
+
+def land_price(spark, landing: str, request_id: int, price: str) -> None:
+    spark.createDataFrame([(request_id, "2026-04-01", "1", price, "1", NOON)], PRICE).coalesce(1).write.parquet(
+        os.path.join(landing, f"call{request_id}"))
+
+
+def test_alerts_appear_with_their_batch_and_go_with_their_call(spark):
+    scratch = tempfile.mkdtemp(prefix="gridspread-alerts-")
+    landing, wh = os.path.join(scratch, "landing"), os.path.join(scratch, "wh")
+    schema = spark.createDataFrame([], PRICE).schema
+    log = {"calls": price_call(spark, 1)}
+    seen = []
+
+    def run():
+        st.stream_table(spark, os.path.join(landing, "*"), schema, lambda: log["calls"], wh, st.ALERTS, 1,
+                        on_change=lambda rows: seen.append(read_current(spark, wh, st.ALERTS).count()))
+        return [r.sbp_gbp_mwh for r in read_current(spark, wh, st.ALERTS).collect()]
+
+    land_price(spark, landing, 1, "-5")
+    assert run() == [-5.0]
+    assert seen == [1]  # readable before the stream ended
+    land_price(spark, landing, 2, "7")
+    log["calls"] = log["calls"].unionByName(price_call(spark, 2))
+    assert run() == []
+
+
+def test_repeated_batch_is_added_once(spark):
+    wh = tempfile.mkdtemp(prefix="gridspread-repeat-")
+    rows = spark.createDataFrame([(1,)], "v int")
+    part = publish_table(spark, rows, wh, "t", mode="append", label="batch0")
+    publish_table(spark, rows, wh, "t")  # a later version still knows the batch
+    assert added_part(spark, wh, "t", "batch0") == part
+    assert added_part(spark, wh, "t", "batch1") is None
 
 
 def test_fact_refresh_follows_late_readings(spark):
@@ -124,18 +135,3 @@ def test_fact_refresh_follows_late_readings(spark):
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-6 * max(1.0, abs(v)))
-
-
-def test_fuel_stream_restarts_without_loss_or_repeats(spark):
-    m = MarketInputs(spark, table_root("sf0.01"))
-    recs = m.table("fuel_records")
-    scratch = tempfile.mkdtemp(prefix="gridspread-fuel-stream-")
-    parts = land_in_parts(recs, "record_id", 2, os.path.join(scratch, "parts"))
-    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
-    for i, p in enumerate(parts):
-        move_in(p, landing, f"f{i}")
-        st.stream_stage_fuel_mix(spark, landing, recs.schema, lambda: m.calls, out, ckpt)
-    # a second run with nothing new changes nothing
-    st.stream_stage_fuel_mix(spark, landing, recs.schema, lambda: m.calls, out, ckpt)
-    got = st.staged_fuel(spark, out, m.calls).select("date", "settlement_period", "fuel_type", "generation_mw")
-    assert spark_rows(got) == spark_rows(m.stg_fuel)
