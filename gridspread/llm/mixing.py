@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from gridspread.llm.frames import WORD, free_name, settled_small
 
-#: Ranges that each source's keys are cut into.
-RANGES = 4096
+#: Leading bits of a key that name its range: 65,536 ranges for each source, so
+#: that the one to be sorted stays small in the largest sources.
+RANGE_BITS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -71,7 +72,7 @@ def mix(df: DataFrame, key: str, source: str, size: str, name: str = "mix", max_
     columns = [F.col(f"`{c}`") for c in df.columns]
     tagged = df.select(*columns, F.struct(
         F.col(f"`{source}`").alias("source"), F.coalesce(F.col(f"`{size}`"), F.lit(0)).cast("long").alias("size"),
-        rank.alias("rank"), F.shiftrightunsigned(rank, 52).alias("range")).alias(row := free_name(df, "_row")))
+        rank.alias("rank"), F.shiftrightunsigned(rank, 64 - RANGE_BITS).alias("range")).alias(row := free_name(df, "_row")))
 
     ranges = settled_small(tagged.groupBy(f"{row}.source", f"{row}.range").agg(F.sum(f"{row}.size").alias("sum")))
     sources = target_sizes(weigh(ranges.groupBy("source").agg(F.sum("sum").alias("source_size"))), max_repeats)
