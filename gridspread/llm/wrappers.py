@@ -38,6 +38,10 @@ SIDE_NAMES = frozenset(
     "disclaimer discussion footer header login menu nav navbar navigation newsletter notice notices popup promo "
     "related replies respond search share sharing sidebar social sponsored subscribe widget".split())
 SPACE = re.compile(r"\s+")
+#: Elements that are never left out for their names.
+HOLDERS = frozenset("html body main article".split())
+#: Elements that show where the article is.
+SIGNS = frozenset("main article h1".split())
 #: Least pages of a host, and share of them, that make a slot part of the template.
 MIN_PAGES = 4
 TEMPLATE_SHARE = 0.5
@@ -55,7 +59,7 @@ class Node:
 def parse(page: str | None) -> Node:
     """The tree of block elements; unclosed elements end where they must."""
     root = Node("", "")
-    stack, held, order, at = [root], [], 0, 0
+    stack, held, order, at, hidden = [root], [], 0, 0, False
     page = page or ""
 
     def flush():
@@ -87,8 +91,9 @@ def parse(page: str | None) -> Node:
         while stack[-1].tag in SIBLINGS.get(tag, ()):
             stack.pop()
         names = [v.strip("\"'").lower() for v in ATTRIBUTE.findall(m[4])] if m[4] else []
-        side = stack[-1].side or tag in SIDE_TAGS and not (tag == "header" and any(n.tag == "article" for n in stack))
-        side = side or any(w in SIDE_NAMES for v in names for w in re.split(r"[^a-z]+", v))
+        side = tag in SIDE_TAGS and not (tag == "header" and any(n.tag == "article" for n in stack))
+        side = side or tag not in HOLDERS and any(w in SIDE_NAMES for v in names for w in re.split(r"[^a-z]+", v))
+        hidden = hidden or tag in SIGNS and any(n.side for n in stack)
         node = Node(tag, ".".join([tag, *names]), side)
         stack[-1].children.append(node)
         if tag != "hr":
@@ -98,9 +103,34 @@ def parse(page: str | None) -> Node:
     return root
 
 
+    if hidden:
+        _open_holders(root)
 def slots(root: Node) -> dict[str, list[tuple[int, str]]]:
     """Texts by the path of their slot; alike siblings share one."""
     found: dict[str, list[tuple[int, str]]] = {}
+def _open_holders(root: Node) -> None:
+    """Unmarks side elements that hold the article: one of ``SIGNS`` and more
+    text than all of the page outside side elements."""
+    size = lambda node: sum(len(text) for _, text in node.texts)
+    outside, stack = 0, [root]
+    while stack:
+        node = stack.pop()
+        if not node.side:
+            outside += size(node)
+            stack += node.children
+    nodes = [root]
+    for node in nodes:
+        nodes += node.children
+    seen: dict[int, tuple[int, bool]] = {}
+    for node in reversed(nodes):  # children first
+        inner = [seen[id(c)] for c in node.children if not c.side]
+        length = size(node) + sum(n for n, _ in inner)
+        sign = node.tag in SIGNS or any(s for _, s in inner)
+        seen[id(node)] = length, sign
+        if node.side and sign and length > outside:
+            node.side = False
+
+
 
     stack = [(root, "")]
     while stack:
