@@ -22,8 +22,18 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
+#: One character of base64, also URL-safe or with an escaped slash; five dashes end a key.
+UNIT = r"(?:[A-Za-z0-9+/_]|\\+/|-(?!----))"
+#: A line break, also an escaped one, with the indentation around it.
+BREAK = r"[ \t]*+(?:\\+[nrt]|[\r\n])(?:\\+[nrt]|[ \t\r\n])*+"
+#: First characters of an encoded key, at the start of a word or after an escape.
+KEY_START = re.compile(
+    r"[Mb36](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))(?:(?<=M)[A-I]|(?<=b)3BlbnNz|(?<=3)0|(?<=6)[fF]70656[eE])(?=%s{32})" % UNIT, re.DOTALL)
 #: A long base64 or hex run with the lines that go on after it.
-ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*|[A-Za-z0-9_-]{40,}")
+ENCODED = re.compile(rf"{UNIT}{{40,}}+(?:{BREAK}{UNIT}++)*+")
+#: A sequence that starts with a version number, or the OpenSSH layout; spares decoding long runs of other data.
+KEY_HEAD = re.compile(rb"0(?:[\x18-\x7f]|\x81.|\x82..|\x83.{3}|\x84.{4})\x02\x01[\0\1]|openssh-", re.DOTALL)
+BETWEEN = re.compile(rf"{BREAK}|\\+(?=/)")
 KINDS = ("assign", "access", "hex", "key", "signed")
 SSH_MAGIC = b"openssh-key-v1\0"
 
@@ -56,7 +66,14 @@ def key_bytes(data: bytes) -> int:
         at = len(SSH_MAGIC)
         for _ in range(3):  # cipher, key derivation, its options
             at += 4 + int.from_bytes(data[at: at + 4], "big")
-        return len(data) if at + 4 < len(data) else 0
+        if at + 4 >= len(data):
+            return 0
+        keys, at = int.from_bytes(data[at: at + 4], "big"), at + 4
+        for _ in range(keys + 1):  # the public keys, and all private ones in one
+            if at >= len(data):
+                break
+            at += 4 + int.from_bytes(data[at: at + 4], "big")
+        return min(at, len(data))
     outer = _element(data, 0, len(data))
     if not outer or outer[0] != 0x30 or outer[2] < 24:
         return 0
@@ -73,15 +90,14 @@ def key_bytes(data: bytes) -> int:
 
 
 def _end_of(run: str, units: int) -> int:
-    """Offset in ``run`` after so many characters that aren't line breaks."""
-    if "\n" not in run:
-        return min(units, len(run))
+    """Offset in ``run`` after so many characters that belong to the code."""
     at = 0
-    for at, c in enumerate(run, 1):
-        units -= c not in "\r\n"
-        if not units:
+    for gap in BETWEEN.finditer(run):
+        if units <= gap.start() - at:
             break
-    return at
+        units -= gap.start() - at
+        at = gap.end()
+    return min(at + units, len(run))
 
 
 def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
@@ -94,15 +110,19 @@ def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
             continue
         if isinstance(header, dict) and "alg" in header:
             found.append((m.start(), m.end(), "signed"))
-    for m in ENCODED.finditer(text):
-        run = m[0].replace("\r", "").replace("\n", "")
-        tries = [(lambda: _decoded(run), lambda n: -(-n * 4 // 3))]
-        if hexed := re.match(r"(?:[0-9a-fA-F]{2}){24,}", run):
-            tries.append((lambda: binascii.unhexlify(hexed[0]), lambda n: 2 * n))
-        for decode, characters in tries:
-            if n := key_bytes(decode()):
-                found.append((m.start(), m.start() + _end_of(m[0], characters(n)), "key"))
-                break
+    end = 0
+    for m in KEY_START.finditer(text):
+        start = m.start()
+        hexed = text[start] in "36"
+        head = BETWEEN.sub("", text[start: start + 64])[:24]
+        if start < end or not hexed and not KEY_HEAD.match(_decoded(head)) or not (m := ENCODED.match(text, start)):
+            continue
+        run = BETWEEN.sub("", m[0])
+        if hexed:
+            run = re.match(r"(?:[0-9a-fA-F]{2})*", run)[0]
+        if n := key_bytes(binascii.unhexlify(run) if hexed else _decoded(run)):
+            end = start + _end_of(m[0], 2 * n if hexed else -(-n * 4 // 3))
+            found.append((start, end, "key"))
     return found
 
 
