@@ -3,9 +3,10 @@
 A page is read as a tree of its block elements, in which runs of alike siblings
 are one slot.  The trees of a host's pages are aligned with that of one of its
 pages by simple tree matching.  A slot whose text most pages share with pages
-of other content belongs to the host's template; slots that vary hold content.
-Elements that never hold the article, such as menus, forms and comments, are
-left out wherever they stand.
+of other content belongs to the host's template, together with these shared
+texts; a page of another text there keeps it.  Elements that never hold the
+article, such as menus, forms and comments, are left out wherever they stand,
+unless the article itself lies in them.
 """
 
 from __future__ import annotations
@@ -37,14 +38,16 @@ SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer discussion footer header login menu nav navbar navigation newsletter notice notices popup promo "
     "related replies respond search share sharing sidebar social sponsored subscribe widget".split())
-SPACE = re.compile(r"\s+")
 #: Elements that are never left out for their names.
 HOLDERS = frozenset("html body main article".split())
 #: Elements that show where the article is.
 SIGNS = frozenset("main article h1".split())
+SPACE = re.compile(r"\s+")
 #: Least pages of a host, and share of them, that make a slot part of the template.
 MIN_PAGES = 4
 TEMPLATE_SHARE = 0.5
+#: Share of a host's pages that have each text of a template slot; copies of an article have less.
+TEXT_SHARE = 0.05
 
 
 @dataclass
@@ -100,14 +103,11 @@ def parse(page: str | None) -> Node:
             stack.append(node)
     held.append(page[at:])
     flush()
+    if hidden:
+        _open_holders(root)
     return root
 
 
-    if hidden:
-        _open_holders(root)
-def slots(root: Node) -> dict[str, list[tuple[int, str]]]:
-    """Texts by the path of their slot; alike siblings share one."""
-    found: dict[str, list[tuple[int, str]]] = {}
 def _open_holders(root: Node) -> None:
     """Unmarks side elements that hold the article: one of ``SIGNS`` and more
     text than all of the page outside side elements."""
@@ -131,6 +131,9 @@ def _open_holders(root: Node) -> None:
             node.side = False
 
 
+def slots(root: Node) -> dict[str, list[tuple[int, str]]]:
+    """Texts by the path of their slot; alike siblings share one."""
+    found: dict[str, list[tuple[int, str]]] = {}
 
     stack = [(root, "")]
     while stack:
@@ -182,6 +185,20 @@ def align(paths: list[str], model: list[str]) -> dict[str, str]:
     return match_trees(_tree(paths), _tree(model))[1]
 
 
+def _digest(texts: list[tuple[int, str]]) -> int:
+    return xxh3_64_intdigest("\n".join(t for _, t in texts)) >> 1
+
+
+def shared_slots(found: dict[str, list[tuple[int, str]]], template: dict[str, set[int]], names: dict[str, str]) -> set[str]:
+    """The template's slots in which a page has nothing but shared text."""
+    shared, own = set(), set()
+    for path, texts in found.items():
+        slot = names.get(path, path)
+        if slot in template:
+            (shared if _digest(texts) in template[slot] else own).add(slot)
+    return shared - own
+
+
 def article(root: Node, template: set[str], names: dict[str, str]) -> str:
     """The content blocks in page order, one to a line."""
     main, rest, stack = [], [], [(root, "", False)]
@@ -212,7 +229,7 @@ def main_texts(df: DataFrame, page: str = "html", url: str = "url", name: str =
             for u, p in zip(urls, pages):
                 found = slots(parse(p))
                 paths = sorted(found)
-                digests = [xxh3_64_intdigest("\n".join(t for _, t in found[s])) >> 1 for s in paths]
+                digests = [_digest(found[s]) for s in paths]
                 out.append((split_url(u)[0], paths, digests, xxh3_64_intdigest(repr(digests)) >> 1))
             return out
         return outline
@@ -235,9 +252,10 @@ def main_texts(df: DataFrame, page: str = "html", url: str = "url", name: str =
                     "slots array<struct<slot: string, text: bigint>>", prepare_slots, ["host", "pages"])
     texts = placed.select("host", "pages", F.explode("s.slots").alias("s")).groupBy("host", "pages", "s.slot", "s.text").agg(
         F.count("*").alias("n"))
-    shared = texts.groupBy("host", "pages", "slot").agg(F.sum(F.when(F.col("n") > 2, F.col("n")).otherwise(0)).alias("n"))
+    shared = texts.where((F.col("n") > 2) & (F.col("n") >= TEXT_SHARE * F.col("pages"))).groupBy("host", "pages", "slot").agg(
+        F.sum("n").alias("n"), F.collect_list("text").alias("texts"))
     template = shared.where(F.col("n") > TEMPLATE_SHARE * F.greatest("pages", F.lit(2 * MIN_PAGES))).groupBy("host").agg(
-        F.collect_list("slot").alias("template"))
+        F.collect_list(F.struct("slot", "texts")).alias("template"))
     wrappers = settled_small(models.join(template, "host").select(F.struct("host", "model", "template").alias("_w")))
     wrapper = free_name(df, "_w")
     wrappers = wrappers.withColumnRenamed("_w", wrapper)
@@ -251,9 +269,12 @@ def main_texts(df: DataFrame, page: str = "html", url: str = "url", name: str =
         def extract(pages, wrappers_):
             out = []
             for p, w in zip(pages, wrappers_):
-                root = parse(p)
-                names = align(sorted(slots(root)), w["model"]) if w else {}
-                out.append((article(root, set(w["template"]) if w else set(), names),))
+                root, names, template = parse(p), {}, set()
+                if w:
+                    found = slots(root)
+                    names = align(sorted(found), w["model"])
+                    template = shared_slots(found, {t["slot"]: set(t["texts"]) for t in w["template"]}, names)
+                out.append((article(root, template, names),))
             return out
         return extract
 

@@ -163,6 +163,17 @@ def test_page_templates(spark):
     assert all(got[i].count("\n") == 1 and "reserved" not in got[i] for i in range(12)) and got[50] == got[51] == ""
 
 
+def test_articles_stay_beside_copies(spark):
+    page = lambda i, text: f"<body><div>menu {i}</div><section><p>{text}</p></section><div><p>All rights reserved</p></div></body>"
+    removed, copied, own = "This story was removed", [prose(20) for _ in range(20)], [prose(20) for _ in range(30)]
+    texts = [removed] * 100 + copied * 3 + own
+    rows = [(i, f"http://h.org/{i}", page(i, t)) for i, t in enumerate(texts)]
+    got = {r.page_id: r.text for r in wrappers.main_texts(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string"), name="text", keep=["page_id"]).collect()}
+    assert all(texts[i] in got[i] for i in range(100, len(texts)))
+    assert all(removed not in got[i] for i in range(100))
+
+
 def test_url_verdicts_keep_every_row(spark):
     df = spark.createDataFrame([(1, "http://a.net/x"), (1, "http://a.net/x"), (2, None)], "page_id bigint, url string")
     got = urls.judge_urls(df, jobs.URL_RULES).select("page_id", "judged.rule", "judged.verdict").collect()
