@@ -3,17 +3,19 @@
 Counts of words and word pairs are quantised to levels on a logarithmic scale.
 An n-gram at level q is in the filter once for each level up to q, so repeated
 membership probes recover its level without storing the n-gram.  The filter is
-cut into pages that tasks build on their own; it is broadcast for scoring.
+cut into pages that tasks build on their own; they are broadcast for scoring.
 
-Pairs seen once say little and are left out.  If the filter would still exceed
-``MAX_FILTER_BYTES``, the least counts that it keeps rise until it fits; words
-and pairs below them count as unseen.  Exact word counts, which the base score
-needs, never leave the cluster, but for the ``COMMON_WORDS`` most frequent.
+The filter holds all n-grams and grows with them.  Pages are built, broadcast
+and probed in groups of ``GROUP_BYTES``; all but the last group add the levels
+that they know to the texts, so the scores don't depend on the grouping.  Exact
+word counts, which the base score needs, never leave the cluster, but for the
+``COMMON_WORDS`` most frequent.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspread.llm.frames import derive, settled, slices
+from gridspread.llm.frames import derive, free_name, settled, slices
 from gridspread.llm.setsketch import mixed, word_hashes
 
 #: Ratio of one level's counts to the next.
@@ -29,7 +31,8 @@ STEP = 1.5
 PAGE_BYTES = 1 << 16
 PROBE_BITS = 19
 BITS_PER_ENTRY = 10
-MAX_FILTER_BYTES = 128 << 20
+#: Size of the pages that are in memory at once.
+GROUP_BYTES = 128 << 20
 COMMON_WORDS = 1 << 17
 #: Weight of the pair model; the word model has the rest.
 PAIR_WEIGHT = 0.2
@@ -56,7 +59,7 @@ def grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_grams(df: DataFrame, text: str) -> DataFrame:
-    """``gram`` and its count ``n``: every word, and the pairs seen twice or more."""
+    """``gram`` and its count ``n``: every word and every pair."""
     def run(batches):
         for batch in batches:
             for part in slices(batch):
@@ -66,11 +69,11 @@ def count_grams(df: DataFrame, text: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
     counted = df.select(F.col(f"`{text}`")).mapInArrow(run, "gram bigint, n bigint")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1 or gram % 2 = 0")
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _level(n, least=1):
-    return F.floor(F.log(n / least) / math.log(STEP) + 1e-9).cast("int") + 1
+def _level(n):
+    return F.floor(F.log(n) / math.log(STEP) + 1e-9).cast("int") + 1
 
 
 def _bits(keys: np.ndarray, level: int | np.ndarray, pages: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -83,50 +86,66 @@ def _bits(keys: np.ndarray, level: int | np.ndarray, pages: int) -> tuple[np.nda
 
 @dataclass
 class GramFilter:
-    """Levels of n-grams; ``means`` has the mean count by parity and level."""
+    """Levels of the n-grams in some of the filter's pages: those from
+    ``first`` on, of ``total``.  ``means`` has the mean count by parity and level."""
 
     pages: np.ndarray
     means: np.ndarray
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Approximate counts of the keys; 0 if unseen."""
-        level, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    first: int
+    total: int
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Levels of the keys; 0 if unseen or in another page."""
+        level = np.zeros(len(keys), np.uint8)
+        page = _bits(keys, 0, self.total)[0] - self.first
+        open_ = np.flatnonzero((page >= 0) & (page < len(self.pages)))
         for q in range(1, self.means.shape[1]):
-            page, bits = _bits(keys[open_], q, len(self.pages))
+            page, bits = _bits(keys[open_], q, self.total)
             there = np.ones(len(open_), bool)
             for b in bits:
-                there &= (self.pages[page, b >> 3] >> (b & 7).astype(np.uint8) & 1).astype(bool)
+                there &= (self.pages[page - self.first, b >> 3] >> (b & 7).astype(np.uint8) & 1).astype(bool)
             open_ = open_[there]
             if not len(open_):
                 break
             level[open_] = q
-        return self.means[(keys & _ONE).astype(np.int64), level]
+        return level
+
+    def text_levels(self, words: np.ndarray, known: list[bytes] | None) -> np.ndarray:
+        """Levels of all words and of all pairs, with those ``known`` from other pages."""
+        single, pair = grams(words)
+        kind, which = np.unique(single, return_inverse=True)
+        found = np.stack([self.levels(kind)[which], self.levels(pair)])
+        if known:
+            found |= np.concatenate([np.frombuffer(k, np.uint8).reshape(2, -1) for k in known], axis=1)
+        return found
 
 
-def build_filter(counts: DataFrame) -> GramFilter:
-    """The filter of a stored table of ``count_grams``."""
+def build_filters(counts: DataFrame) -> Iterator[GramFilter]:
+    """The filter of a stored table of ``count_grams``, one group of pages after another."""
     pair = F.pmod(F.col("gram"), F.lit(2)).alias("pair")
     levels = [(r.pair, r.level, r.grams, r.n) for r in counts.groupBy(pair, _level(F.col("n")).alias("level")).agg(
         F.count("*").alias("grams"), F.sum("n").alias("n")).collect()]  # a few dozen levels
-    top, first = max((r[1] for r in levels), default=0), 1
-    entries = lambda: sum(grams * (level - first + 1) for _, level, grams, _ in levels if level >= first)
-    while entries() * BITS_PER_ENTRY > 8 * MAX_FILTER_BYTES:
-        first += 1
-    pages = max(1, math.ceil(entries() * BITS_PER_ENTRY / (8 * PAGE_BYTES)))
-    means = np.zeros((2, top - first + 2 if top >= first else 1))
+    entries = sum(grams * level for _, level, grams, _ in levels)
+    pages = max(1, math.ceil(entries * BITS_PER_ENTRY / (8 * PAGE_BYTES)))
+    means = np.zeros((2, max((r[1] for r in levels), default=0) + 1))
     for parity, level, grams, n in levels:
-        if level >= first:
-            means[parity, level - first + 1] = n / grams
+        means[parity, level] = n / grams
     # a level that no gram of a kind has can only be reached by chance
     for row in means:
         for q in range(1, len(row)):
             row[q] = row[q] or row[q - 1]
+    size = max(1, GROUP_BYTES // PAGE_BYTES)
+    for first in range(0, pages, size):
+        yield GramFilter(_build_pages(counts, first, min(size, pages - first), pages), means, first, pages)
+
 
+def _build_pages(counts: DataFrame, first: int, size: int, pages: int) -> np.ndarray:
     def place(batches):
         for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_bits(keys, 0, pages)[0]), batch.column(0), batch.column(1)], names=["page", "gram", "level"])
+            page = _bits(batch.column(0).to_numpy().view(np.uint64), 0, pages)[0]
+            placed = pa.RecordBatch.from_arrays(
+                [pa.array(page), batch.column(0), batch.column(1)], names=["page", "gram", "level"])
+            yield placed if size == pages else placed.filter(pa.array((page >= first) & (page < first + size)))
 
     def build(batches):
         rows, held = {}, []
@@ -146,13 +165,30 @@ def build_filter(counts: DataFrame) -> GramFilter:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p]), pa.array([np.packbits(held[row], bitorder="little").tobytes()])], names=["page", "bits"])
 
-    kept = counts.select("gram", (_level(F.col("n")) - (first - 1)).cast("bigint").alias("level")).where("level > 0")
-    built = kept.mapInArrow(place, "page bigint, gram bigint, level bigint").repartition("page").mapInArrow(
+    built = counts.select("gram", _level(F.col("n")).cast("bigint").alias("level")).mapInArrow(place, "page bigint, gram bigint, level bigint").repartition("page").mapInArrow(
         build, "page bigint, bits binary")
-    table = np.zeros((pages, PAGE_BYTES), np.uint8)
+    table = np.zeros((size, PAGE_BYTES), np.uint8)
     for row in built.toLocalIterator():
-        table[row.page] = np.frombuffer(row.bits, np.uint8)
-    return GramFilter(table, means)
+        table[row.page - first] = np.frombuffer(row.bits, np.uint8)
+    return table
+
+
+def _with_levels(df: DataFrame, text: str, model: GramFilter, known: str | None) -> tuple[DataFrame, str]:
+    """Adds what a group of pages knows of each text to the column ``known``; the new column's name."""
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    def prepare():
+        def look_up(texts, known_=None):
+            words, sizes = tokens(texts)
+            found = shared.value.text_levels(words, known_ and [k["levels"] for k in known_])
+            return [(part.tobytes(),) for part in np.split(found, np.cumsum(sizes)[:-1], axis=1)]
+        return look_up
+
+    name = free_name(df, "_levels")
+    out = settled(derive(df, [text, *([known] if known else [])], name, "levels binary", prepare,
+                         [c for c in df.columns if c != known]))
+    shared.destroy()
+    return out, name
 
 
 def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -171,25 +207,30 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: list[
     common = words.orderBy(F.desc("n"), "gram").limit(COMMON_WORDS).orderBy("gram").toPandas()
     key = common["gram"].to_numpy().view(np.uint64)
     order = np.argsort(key)
-    shared = df.sparkSession.sparkContext.broadcast(
-        (build_filter(counts), key[order], common["n"].to_numpy(np.float64)[order]))
+    levels, model = None, None
+    for group in build_filters(counts):
+        if model:
+            df, levels = _with_levels(df, text, model, levels)
+        model = group
+    shared = df.sparkSession.sparkContext.broadcast((model, key[order], common["n"].to_numpy(np.float64)[order]))
     size = math.log10(total + kinds + 1)
 
     def prepare():
         model, known, known_n = shared.value
 
-        def score(texts):
+        def score(texts, levels_=None):
             tokens_, sizes = tokens(texts)
-            single, pair = grams(tokens_)
+            single, _ = grams(tokens_)
             kind, which = np.unique(single, return_inverse=True)
             at = np.minimum(np.searchsorted(known, kind), max(len(known) - 1, 0))
             is_common = known[at] == kind if len(known) else np.zeros(len(kind), bool)
             exact = np.where(is_common, known_n[at], 0) if len(known) else np.zeros(len(kind))
 
-            seen = model.counts(kind)[which]
-            before = np.concatenate([[model.counts(np.array([END & ~_ONE]))[0]], seen[:-1]])
+            by_kind = model.text_levels(tokens_, levels_ and [k["levels"] for k in levels_])
+            seen, pairs = model.means[0, by_kind[0]], model.means[1, by_kind[1]]
+            before = np.concatenate([seen[sizes[0] - 1: sizes[0]], seen[:-1]])  # every text has an end
             by_word = (seen + 1) / (total + kinds + 1)
-            by_pair = np.minimum(1, model.counts(pair) / np.maximum(before, 1))
+            by_pair = np.minimum(1, pairs / np.maximum(before, 1))
             chance = np.log10((1 - PAIR_WEIGHT) * by_word + PAIR_WEIGHT * by_pair)
 
             starts = np.cumsum(sizes) - sizes
@@ -199,7 +240,7 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: list[
                             sums(np.log10(exact + 1)[which]), sums(chance), (r[r != 0] for r in rare)))
         return score
 
-    scored = derive(df, [text], "_m", "n_tokens bigint, known bigint, logs double, score double, rare array<bigint>",
+    scored = derive(df, [text, *([levels] if levels else [])], "_m", "n_tokens bigint, known bigint, logs double, score double, rare array<bigint>",
                     prepare, keep)
     scored = settled(scored.withColumn("_row", F.monotonically_increasing_id()))
     # the exact counts of all other words come by a join

@@ -154,6 +154,16 @@ def test_scores_on_held_out_texts(spark):
     assert ngrams.score_texts(empty, empty).count() == 0
 
 
+def test_scores_do_not_depend_on_the_size_of_page_groups(spark, monkeypatch):
+    df = spark.createDataFrame([(i, prose(n)) for i, n in enumerate([100_000, 50_000, 30, 0])] + [(9, None)], "doc_id bigint, text string")
+    assert ngrams.count_grams(spark.createDataFrame([("a b",)], "text string"), "text").count() == 6
+    scores = lambda: {r.doc_id: (r.n_known, round(r.score, 6)) for r in ngrams.score_texts(df, df).collect()}
+    whole = scores()
+    monkeypatch.setattr(ngrams, "GROUP_BYTES", ngrams.PAGE_BYTES)
+    assert len(list(ngrams.build_filters(ngrams.count_grams(df, "text")))) > 2
+    assert scores() == whole
+
+
 def test_page_templates(spark):
     page = lambda i: (f"<body><div><p>All rights reserved</p></div><section><h1>{prose(4)}</h1><p>{prose(20)}</p></section>"
                       f"<nav>menu {i}</nav></body>")
