@@ -4,25 +4,36 @@ Lines go down a tree of fixed depth: first by their number of words, then by
 their leading words, where words with digits count as variable fields.  Within
 a leaf a word that few texts have at its place is a variable field as well.
 What is left is the line's template; lines whose template recurs across
-documents are dropped.
+documents are dropped.  The more words a line has, the fewer texts it takes.
+Where a few texts are enough, near copies of a text don't count as others, so
+that they keep what they have in common.
 """
 
 from __future__ import annotations
 
 import re
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from gridspread.llm.frames import derive, free_name, settled, settled_small
+from gridspread.llm.setsketch import mixed, word_hashes
 
 #: Leading words that the tree looks at.
 DEPTH = 3
-#: Shorter lines recur by chance and are kept.
+#: Lines of fewer words are compared as a whole, without variable fields but for numbers.
 MIN_WORDS = 5
 #: Different texts in which a template makes it a recurring one.
 MIN_TEXTS = 5
+#: Texts that are enough for lines of so many fixed words; these hardly recur by chance.
+LONG = ((10, 2), (7, 3))
+#: Texts that it takes for lines of 1 to 4 fixed words, which recur by chance.
+SHORT = (1000, 100, 30, 10)
+#: Word pairs by which two texts are compared, and the share in common that makes them near copies.
+SAMPLE = 256
+COPY_SHARE = 0.5
 #: Least share of a line's words that its template must fix.
 FIXED = 0.7
 FIELD = b"<*>"
@@ -38,15 +49,26 @@ def line_words(text: str) -> list[list[bytes]]:
     return lines
 
 
+def needed_texts(words: list[bytes]) -> int:
+    """Texts that make a line recurring; 0 if none do, as for short rows of numbers."""
+    fixed = len(words) - words.count(FIELD)
+    if len(words) < MIN_WORDS:
+        return SHORT[fixed - 1] if fixed else 0
+    return next((texts for least, texts in LONG if fixed >= least), MIN_TEXTS)
+
+
+def _leaf(words: list[bytes]) -> int:
+    return xxh3_64_intdigest(b" ".join([b"%d" % len(words), *words[:DEPTH]])) >> 1
+
+
 def _outline(texts: list[str]) -> list[tuple]:
-    """Place, leaf and hash of every line of enough words."""
+    """Place, leaf, hash and needed texts of every line that can recur."""
     out = []
     for text in texts:
         found = []
         for place, words in enumerate(line_words(text)):
-            if len(words) >= MIN_WORDS:
-                leaf = xxh3_64_intdigest(b" ".join([b"%d" % len(words), *words[:DEPTH]]))
-                found.append((place, leaf >> 1, xxh3_64_intdigest(b" ".join(words)) >> 1))
+            if needed := needed_texts(words):
+                found.append((place, _leaf(words), xxh3_64_intdigest(b" ".join(words)) >> 1, needed, len(words)))
         out.append((found,))
     return out
 
@@ -60,6 +82,47 @@ def _chosen_words(texts: list[str], wanted: list[list[dict]]) -> list[tuple]:
     return out
 
 
+def _samples(texts: list[str]) -> list[tuple]:
+    """The word pairs of least hash of each text, with the leaves of their lines."""
+    out = []
+    for text in texts:
+        pairs, leaves = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for words in filter(None, line_words(text)):
+            hashes = word_hashes(words)
+            pairs.append(mixed(mixed(hashes[:-1]) + hashes[1:]) if len(words) > 1 else hashes)
+            leaves.append(np.full(len(pairs[-1]), _leaf(words)))
+        kinds, at = np.unique(np.concatenate(pairs), return_index=True)
+        out.append((kinds[:SAMPLE].tobytes(), np.concatenate(leaves)[at[:SAMPLE]].tobytes()))
+    return out
+
+
+def are_copies(leaf: int, a: dict, b: dict) -> bool:
+    """Whether two texts are much the same, or one has nothing, apart from lines of a leaf."""
+    pairs = [np.frombuffer(x["pairs"], np.uint64) for x in (a, b)]
+    ends = [p[-1] for p in pairs if len(p) == SAMPLE]
+    rest = [p[(np.frombuffer(x["leaves"], np.int64) != leaf) & (p <= min(ends, default=p.max(initial=0)))]
+            for p, x in zip(pairs, (a, b))]
+    return len(np.intersect1d(*rest)) >= COPY_SHARE * min(map(len, rest))
+
+
+def _in_other_texts(groups: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines of those groups that recur in ``needed`` texts that aren't near
+    copies.  Groups have fewer than ``MIN_TEXTS`` texts, so their pairs are few."""
+    held = settled(lines.join(groups, ["leaf", "line"]).select("group", "leaf", "needed", "digest").distinct())
+    other = held.select("group", F.col("digest").alias("other"))
+    pairs = held.join(other, "group").where("digest < other")
+    sampled = settled(derive(texts.join(held.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"]),
+                             ["text"], "s", "pairs binary, leaves binary", lambda: _samples, ["digest"]))
+    pairs = pairs.join(sampled.withColumnRenamed("s", "a"), "digest").join(
+        sampled.select(F.col("digest").alias("other"), F.col("s").alias("b")), "other")
+    judged = derive(pairs, ["leaf", "a", "b"], "j", "copy boolean",
+                    lambda: lambda *rows: [(bool(are_copies(*r)),) for r in zip(*rows)], ["group", "other"])
+    copies = judged.where("j.copy").groupBy("group").agg(F.countDistinct("other").alias("copies"))
+    recurring = held.groupBy("group", "needed").agg(F.count("*").alias("n")).join(copies, "group", "left").where(
+        F.col("n") - F.coalesce("copies", F.lit(0)) >= F.col("needed"))
+    return groups.join(recurring.select("group"), "group", "left_semi").select("line")
+
+
 def drop_recurring_lines(df: DataFrame, text: str = "text", name: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` with the text ``name`` left after dropping recurring
     lines, and their number ``n_dropped``.
@@ -70,15 +133,17 @@ def drop_recurring_lines(df: DataFrame, text: str = "text", name: str = "text",
     keep = [c for c in df.columns if c != text] if keep is None else keep
     digest = F.md5(F.col(f"`{text}`"))
     texts = df.select(digest.alias("digest"), F.col(f"`{text}`").alias("text")).where("text is not null")
-    outlines = derive(texts, ["text"], "o", "lines array<struct<place: int, leaf: bigint, line: bigint>>",
+    outlines = derive(texts, ["text"], "o", "lines array<struct<place: int, leaf: bigint, line: bigint, needed: int, size: int>>",
                       lambda: _outline, ["digest"])
     lines = settled(outlines.dropDuplicates(["digest"])).select("digest", F.explode("o.lines").alias("l")).select(
         "digest", "l.*")
 
-    once = lines.select("leaf", "line", "digest").distinct()
-    counts = settled(once.groupBy("leaf", "line").agg(F.count("*").alias("texts")))
-    leaves = settled_small(counts.groupBy("leaf").agg(F.sum("texts").alias("all"), F.count("*").alias("lines")).where(
-        (F.col("all") >= MIN_TEXTS) & (F.col("lines") > 1)).select("leaf"))
+    once = lines.select("leaf", "line", "digest", "needed", "size").distinct()
+    counts = settled(once.groupBy("leaf", "line", "needed", "size").agg(F.count("*").alias("texts")))
+    lines = lines.drop("needed", "size")
+    leaves = settled_small(counts.where(F.col("size") >= MIN_WORDS).groupBy("leaf").agg(
+        F.sum("texts").alias("all"), F.count("*").alias("lines"), F.min("needed").alias("needed")).where(
+        (F.col("all") >= F.col("needed")) & (F.col("lines") > 1)).select("leaf"))
 
     # the words of every different line in such leaves, each read from one text
     chosen = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(
@@ -88,17 +153,29 @@ def drop_recurring_lines(df: DataFrame, text: str = "text", name: str = "text",
     varied = derive(texts.join(wanted, "digest"), ["text", "wanted"], "w",
                     "lines array<struct<leaf: bigint, line: bigint, words: array<bigint>>>", lambda: _chosen_words, [])
     varied = settled(varied.select(F.explode("w.lines").alias("l")).select("l.*").dropDuplicates(["leaf", "line"]).join(
-        counts, ["leaf", "line"]))
+        counts.select("leaf", "line", "texts"), ["leaf", "line"]))
     placed = varied.select("leaf", "line", "texts", F.posexplode("words").alias("at", "word"))
-    common = placed.groupBy("leaf", "at", "word").agg(F.sum("texts").alias("with")).where(F.col("with") >= MIN_TEXTS)
-    templates = placed.join(common, ["leaf", "at", "word"]).where("word <> 0").groupBy("leaf", "line").agg(
+    common = placed.where("word <> 0").groupBy("leaf", "at", "word").agg(F.sum("texts").alias("with")).where(
+        F.col("with") >= min(texts for _, texts in LONG))
+    # a line has a template for each number of texts that may be enough
+    levels = F.explode(F.array(*[F.struct(F.lit(texts).alias("needed"), F.lit(least).alias("least"))
+                                 for least, texts in ((0, MIN_TEXTS), *LONG)])).alias("level")
+    templates = placed.join(common, ["leaf", "at", "word"]).select("*", levels).where("with >= level.needed").groupBy(
+        "leaf", "line", "level").agg(
         F.count("*").alias("fixed"), F.sum(F.xxhash64("at", "word").cast("decimal(38,0)")).alias("template"),
         F.first("texts").alias("texts"))
     templates = templates.join(varied.select("leaf", "line", F.size("words").alias("size")), ["leaf", "line"]).where(
-        F.col("fixed") >= FIXED * F.col("size"))
-    recurring = templates.groupBy("leaf", "template").agg(F.sum("texts").alias("all")).where(F.col("all") >= MIN_TEXTS)
-    dropped = templates.join(recurring, ["leaf", "template"]).select("line").unionByName(
-        counts.where(F.col("texts") >= MIN_TEXTS).select("line")).distinct()
+        (F.col("fixed") >= FIXED * F.col("size")) & (F.col("fixed") >= F.col("level.least")))
+    templates = templates.select("leaf", "line", "template", "level.needed", "texts")
+    recurring = templates.groupBy("leaf", "template", "needed").agg(F.sum("texts").alias("all")).where("all >= needed")
+    grouped = templates.drop("texts").join(recurring, ["leaf", "template", "needed"]).select(
+        F.xxhash64("leaf", "template", "needed").alias("group"), "leaf", "line", "needed", "all")
+    alike = counts.where("texts >= needed").select(
+        F.xxhash64("leaf", "line").alias("group"), "leaf", "line", "needed", F.col("texts").alias("all"))
+    found = settled(grouped.unionByName(alike))
+    few = found.where(F.col("all") < MIN_TEXTS).drop("all")
+    dropped = found.where(F.col("all") >= MIN_TEXTS).select("line").unionByName(
+        _in_other_texts(few, lines, texts)).distinct()
 
     places = lines.join(settled_small(dropped), "line").groupBy("digest").agg(
         F.collect_list("place").alias("places"))

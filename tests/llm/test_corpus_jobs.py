@@ -105,6 +105,18 @@ def test_recurring_templates_are_dropped(spark):
     assert got[12].text == copies[0] and got[21].text is None and got[22].text == ""
 
 
+def test_long_lines_recur_in_few_texts_and_short_ones_in_many(spark):
+    passage, near = prose(55), [prose(30) for _ in range(4)]
+    texts = [f"{prose(40)}\n{passage}\n{prose(40)}" for _ in range(2)]
+    texts += ["\n".join(near), "\n".join([*near[:3], prose(12)])]
+    texts += [f"{prose(20)}\nRead more here now\n17 {i}" for i in range(12)]
+    got = {r.doc_id: r.text for r in lines.drop_recurring_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert all(got[i].split("\n") == texts[i].split("\n")[::2] for i in (0, 1))
+    assert [got[2], got[3]] == texts[2:4]
+    assert all(got[i].split("\n") == texts[i].split("\n")[::2] for i in range(4, 16))
+
+
 def test_leaks_and_clean_texts(spark, docs, monkeypatch):
     item = prose(30)
     items = spark.createDataFrame([(1, item), (2, None), (3, "short"), (4, prose(40))], "item_id bigint, text string")
