@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gridspread.llm import setsketch
 from gridspread.llm.components import connected_components
-from gridspread.llm.frames import derive, settled, settled_small
+from gridspread.llm.frames import derive, free_name, settled, settled_small
 
 BAND_SIZE = 5
 BANDS = setsketch.REGISTERS // BAND_SIZE
@@ -222,6 +222,19 @@ def _blocks(open_: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                          percent: int = 80) -> DataFrame:
-    """The rows of ``df`` that ``near_duplicates`` would keep, unchanged."""
-    judged = near_duplicates(df, key, text, words, percent)
-    return df.join(settled_small(judged.where("not kept").select(key).distinct()), key, "left_anti").select(df.columns)
+    """One row of ``df`` for each group of ``near_duplicates``, unchanged.
+
+    Rows are told apart by key and text, so different texts of one key are
+    judged on their own.  All rows without words stay.
+    """
+    row = free_name(df, "_row")
+    rows = df.withColumn(row, F.struct(F.col(f"`{key}`").alias("key"), F.md5(F.col(f"`{text}`")).alias("digest")))
+    judged = near_duplicates(rows, row, text, words, percent).select(row, "kept", "n_shingles")
+    judged = settled(judged.groupBy(row).agg(
+        F.first("kept").alias("kept"), (F.first("n_shingles") > 0).alias("worded"), F.count("*").alias("n")))
+    dropped = settled_small(judged.where("not kept").select(row))
+    repeated = settled_small(judged.where("kept and worded and n > 1").select(row))
+    left = rows.join(dropped, row, "left_anti")
+    # only repeated rows are brought together
+    return left.join(repeated, row, "left_anti").unionByName(
+        left.join(repeated, row, "left_semi").dropDuplicates([row])).select([F.col(f"`{c}`") for c in df.columns])

@@ -63,6 +63,13 @@ def test_near_duplicates_like_all_pairs(spark, docs, rows):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_keys_are_judged_by_text(spark):
+    a, b = prose(60), prose(60)
+    rows = [(1, a), (1, a), (2, b), (3, a), (3, prose(50)), (4, None), (4, None)]
+    got = neardup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[2], *rows[4:]], key=str)
+
+
 def test_mix_meets_its_targets(spark, docs):
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
     got = mixing.mix(sized, "doc_id", "source", "size").select("*", "mix.*").collect()
