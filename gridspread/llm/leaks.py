@@ -17,8 +17,10 @@ from gridspread.llm.frames import derive, free_name
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.06
-#: Items of fewer characters occur in clean texts too and are left out.
+#: Items of fewer characters are like parts of clean texts, so they must occur exactly and as whole words.
 MIN_CHARS = 40
+#: Short items of fewer words must be whole lines.
+MIN_WORDS = 4
 #: Characters of items searched for in one pass; more items take more passes.
 PASS_CHARS = 2_000_000
 _PLAIN = bytes(32 if c in b"\t\n\v\f\r" else c for c in range(256))
@@ -50,13 +52,25 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _stands_alone(text: str, start: int, end: int, line: bool) -> bool:
+    """Whether a part of the text is made of whole words, or is a whole line."""
+    if not line:
+        return not (text[max(0, start - 1): start].isalnum() or text[end: end + 1].isalnum())
+    while start and text[start - 1] in " \t":
+        start -= 1
+    while end < len(text) and text[end] in " \t":
+        end += 1
+    return (not start or text[start - 1] in "\r\n") and (end == len(text) or text[end] in "\r\n")
+
+
 class ItemSearch:
     """Finds the items ``(id, text)`` in texts; texts must come from ``plain``."""
 
     def __init__(self, items: list[tuple], rate: float = ERROR_RATE):
         import ahocorasick
 
-        self.items = [(key, text, math.floor(len(text) * rate)) for key, text in items]
+        self.items = [(key, text, math.floor(len(text) * rate) if len(text) >= MIN_CHARS else 0)
+                      for key, text in ((k, t if len(t) >= MIN_CHARS else t.strip()) for k, t in items) if text]
         pieces = defaultdict(list)
         for n, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
@@ -67,8 +81,10 @@ class ItemSearch:
             self.automaton.add_word(piece, places)
         self.automaton.make_automaton()
 
-    def find(self, text: str) -> list[tuple]:
-        """Id, distance and end of the closest occurrence of every item found."""
+    def find(self, text: str, raw: str | None = None) -> list[tuple]:
+        """Id, distance and end of the closest occurrence of every item found;
+        ``raw`` is the text with its line breaks."""
+        raw = text if raw is None else raw
         starts = defaultdict(set)
         for last, places in self.automaton.iter(text):
             for n, b in places:
@@ -76,6 +92,11 @@ class ItemSearch:
         found = []
         for n, begins in starts.items():
             key, item, edits = self.items[n]
+            if len(item) < MIN_CHARS:
+                ends = (b + len(item) for b in sorted(begins) if _stands_alone(raw, b, b + len(item), len(item.split()) < MIN_WORDS))
+                if end := next(ends, None):
+                    found.append((key, 0, end))
+                continue
             best, tried = None, None
             for begin in sorted(begins):
                 if tried is not None and begin <= tried + edits:
@@ -101,7 +122,7 @@ def find_leaks(df: DataFrame, items: DataFrame, text: str = "text", item: str =
     spark = df.sparkSession
     keep = df.columns if keep is None else keep
     length = F.length(F.col(f"`{item_text}`"))
-    usable = items.where(length >= MIN_CHARS).select(
+    usable = items.where(length > 0).select(
         F.col(f"`{item}`").cast("bigint").alias("item"), F.col(f"`{item_text}`").alias("text"))
     chars = usable.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = max(1, math.ceil(chars / PASS_CHARS))
@@ -113,7 +134,7 @@ def find_leaks(df: DataFrame, items: DataFrame, text: str = "text", item: str =
 
         def prepare(shared=shared):
             search = ItemSearch(shared.value) if shared.value else None
-            return lambda texts: [(search.find(plain(t)) if search else [],) for t in texts]
+            return lambda texts: [(search.find(plain(t), t or "") if search else [],) for t in texts]
 
         columns.append(f"_leaks{n}")
         kept = [c for c in dict.fromkeys([*keep, *([text] if n + 1 < passes else []), *columns[:-1]])]
