@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspread.llm import leaks, lines, mixing, neardup, ngrams, quality, secrets, tokens, urls, wrappers
+from gridspread.llm import leaks, lines, mixing, neardup, ngrams, phrases, quality, secrets, tokens, urls, wrappers
 from gridspread.llm.frames import settled
 from gridspread.sources.tables import read_table, run_dir
 
@@ -96,3 +96,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its number of characters."""
     texts = wrappers.main_texts(read_table(spark, root, "pages"), name="text", keep=["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases of two to four words that belong together most."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"))
