@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than apart.
 
 1. Words are counted by language.
-2. Pairs of frequent words are counted, then longer phrases all of whose pairs
-   are frequent, as no phrase is more frequent than its parts.  Bitmaps of fixed
-   size tell tasks what is frequent; a wrong hit costs only a counter.
+2. Pairs of frequent words are counted, then threes of frequent pairs, and so
+   on, as no phrase is more frequent than its parts.  Bitmaps of fixed size tell
+   tasks what is frequent; a wrong hit costs only a counter.
 3. Tasks count in quotient filters, whose shards are merged.
 4. Joins find the counts of each phrase's parts and of the phrases around it.
 """
@@ -11,6 +11,8 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from gridspread.operators.rank import global_row_number
 
 #: Language of texts that have none.
 UNKNOWN = "und"
+#: Words of the longest phrases.
+LONGEST = 4
 #: N-grams that a task gathers before it merges or hands on their counts.
 HELD = 2_000_000
 #: Words of the texts for each shard of a filter.
@@ -54,81 +58,86 @@ def _count_words(batches):
     for batch in batches:
         for part in slices(batch):
             for lang, words in pieces(part.column(0).to_pylist(), part.column(1).to_pylist()).items():
-                kinds, at, n = np.unique(_ids(words, lang), return_index=True, return_counts=True)
-                if len(kinds) and kinds[0] == 0:
-                    kinds, at, n = kinds[1:], at[1:], n[1:]
+                counts = Counter(words)
+                counts.pop(b"\n", None)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(kinds.view(np.int64)), pa.array([lang] * len(kinds), pa.string()),
-                     pa.array([words[i].decode() for i in at.tolist()], pa.string()), pa.array(n)],
-                    names=["id", "lang", "word", "n"])
-
-
-def _grams(ids: np.ndarray, words: Marks, pairs: Marks | None) -> list[np.ndarray]:
-    """Permuted pairs of frequent words or, with ``pairs``, the phrases of three
-    and four words whose pairs are frequent."""
-    known = (ids != 0) & words.has(ids)
-    both = known[:-1] & known[1:]
-    if pairs is None:
-        return [permute(np.stack([ids[:-1], ids[1:]])[:, both])]
-    at = np.flatnonzero(both)
-    frequent = np.zeros(len(ids) + 2, bool)
-    frequent[at[pairs.has(permute(np.stack([ids[at], ids[at + 1]]))[0])]] = True
-    out = []
-    for size in (3, 4):
-        at = np.flatnonzero(np.logical_and.reduce([frequent[k: k + len(ids)] for k in range(size - 1)]))
-        out.append(permute(np.stack([ids[at + k] for k in range(size)])))
-    return out
-
-
-def _count_grams(df: DataFrame, words: Marks, pairs: Marks | None, shards: int, least: int) -> DataFrame:
-    """``gram``, eight bytes for each word's id, and its count ``n`` for all
-    n-grams that occur ``least`` times or more."""
-    shared = df.sparkSession.sparkContext.broadcast((words, pairs))
+                    [pa.array([lang] * len(counts), pa.string()), pa.array([w.decode() for w in counts], pa.string()),
+                     pa.array(counts.values(), pa.int64())], names=["lang", "word", "n"])
+
+
+def _with_ids(batches):
+    for batch in batches:
+        langs, words = (batch.column(c).to_pylist() for c in (0, 1))
+        ids = [int(_ids([w.encode()], lang)[0]) for lang, w in zip(langs, words)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([i.to_bytes(8, "big") for i in ids], pa.binary()), pa.array(np.array(ids, np.uint64).view(np.int64)),
+             *batch.columns], names=["gram", "id", "lang", "word", "n"])
+
+
+def _grams(ids: np.ndarray, marks: list[Marks]) -> np.ndarray:
+    """Permuted n-grams of one word more than the last of ``marks`` is for, if
+    all their shorter parts are frequent."""
+    frequent = (ids != 0) & marks[0].has(ids)
+    for size, longer in enumerate([*marks[1:], None], 2):
+        at = np.flatnonzero(frequent[:-1] & frequent[1:])
+        keys = permute(np.stack([ids[at + k] for k in range(size)]))
+        if longer:
+            frequent = np.zeros(len(ids), bool)
+            frequent[at[longer.has(keys[0])]] = True
+    return keys
+
+
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return combined(*(np.concatenate(x, axis=-1) for x in zip(*parts)))
+
+
+def _count_grams(df: DataFrame, marks: list[Marks], shards: int, least: int) -> DataFrame:
+    """``gram``, eight bytes for each word's id, and its count ``n`` for the
+    n-grams of ``_grams`` that occur ``least`` times or more."""
+    shared, size = df.sparkSession.sparkContext.broadcast(marks), len(marks) + 1
     names = ["shard", "sizes", "short", "rest", "small", "large"]
 
     def count(batches):
-        held: dict[int, list] = {}
-
-        def hand_on(size):
-            keys, n = (np.concatenate(x, axis=-1) for x in zip(*held.pop(size)))
-            for shard, *filter_ in shard_filters(*combined(keys, n), shards):
+        def hand_on():
+            for shard, *filter_ in shard_filters(*held.pop(), shards):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([size], pa.int32()), pa.array([shard], pa.int32()), *(pa.array([f], pa.binary()) for f in filter_)],
-                    names=["size", *names])
+                    [pa.array([shard], pa.int32()), *(pa.array([f], pa.binary()) for f in filter_)], names=names)
 
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for part in slices(batch):
                 for lang, found in pieces(part.column(0).to_pylist(), part.column(1).to_pylist()).items():
-                    for keys in _grams(_ids(found, lang), *shared.value):
-                        if keys.shape[1]:
-                            held.setdefault(len(keys), []).append(combined(keys, np.ones(keys.shape[1], np.int64)))
-                for size in [s for s, some in held.items() if sum(len(n) for _, n in some) > HELD]:
-                    yield from hand_on(size)
-        for size in list(held):
-            yield from hand_on(size)
+                    keys = _grams(_ids(found, lang), shared.value)
+                    if keys.shape[1]:
+                        held.append(combined(keys, np.ones(keys.shape[1], np.int64)))
+                if sum(len(n) for _, n in held) > HELD:
+                    held = [_joined(held)]
+                    if len(held[0][1]) > HELD / 2:
+                        yield from hand_on()
+        if held:
+            held = [_joined(held)]
+            yield from hand_on()
 
     def merge(batches):
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
-        for (size, shard), group in itertools.groupby(rows, key=lambda r: r[:2]):
+        for shard, group in itertools.groupby(rows, key=lambda r: r[0]):
             merged, waiting = [], 0
             for row in group:
-                merged.append(read_filter(shard, shards, *row[2:]))
+                merged.append(read_filter(shard, shards, *row[1:]))
                 waiting += len(merged[-1][1])
                 if waiting > HELD:
-                    merged, waiting = [combined(*(np.concatenate(x, axis=-1) for x in zip(*merged)))], 0
-            keys, n = combined(*(np.concatenate(x, axis=-1) for x in zip(*merged)))
+                    merged, waiting = [_joined(merged)], 0
+            keys, n = _joined(merged)
             keys, n = permute(keys[:, n >= least]), n[n >= least]
             ids = np.ascontiguousarray(keys.T).astype(">u8").tobytes()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([ids[i: i + 8 * size] for i in range(0, len(ids), 8 * size)], pa.binary()), pa.array(n, pa.int64())],
                 names=["gram", "n"])
 
-    filters = df.mapInArrow(count, "size int, shard int, sizes binary, short binary, rest binary, small binary, large binary")
-    return filters.repartition("size", "shard").sortWithinPartitions("size", "shard").mapInArrow(merge, "gram binary, n bigint")
-
-
-def _bytes(word_id):
-    return F.unhex(F.lpad(F.hex(word_id), 16, "0"))
+    filters = df.mapInArrow(count, "shard int, sizes binary, short binary, rest binary, small binary, large binary")
+    counted = settled(filters.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, "gram binary, n bigint"))
+    shared.destroy()
+    return counted
 
 
 def _part(gram, first, words):
@@ -151,27 +160,31 @@ def mine_phrases(df: DataFrame, text: str = "text", lang: str = "lang", least: i
     Repeated rows count each time.
     """
     texts = df.select(F.col(f"`{text}`").cast("string").alias("text"), F.col(f"`{lang}`").cast("string").alias("lang"))
-    words = settled(texts.mapInArrow(_count_words, "id bigint, lang string, word string, n bigint").groupBy(
-        "id", "lang", "word").agg(F.sum("n").alias("n")))
+    words = settled(texts.mapInArrow(_count_words, "lang string, word string, n bigint").groupBy("lang", "word").agg(
+        F.sum("n").alias("n")))
     totals = settled(words.groupBy("lang").agg(F.sum("n").alias("all")))
     everything = totals.agg(F.sum("all")).first()[0] or 0
-    words = settled(words.where(F.col("n") >= least).select(_bytes(F.col("id")).alias("gram"), "id", "lang", "word", "n"))
+    words = settled(words.where(F.col("n") >= least).mapInArrow(
+        _with_ids, "gram binary, id bigint, lang string, word string, n bigint"))
     shards = max(16, -(-everything // SHARD_WORDS))
 
-    marks = Marks(words.select("id"), words.count())
-    pairs = settled(_count_grams(texts, marks, None, shards, least))
-    heads = pairs.mapInArrow(_heads, "head bigint")
-    longer = settled(_count_grams(texts, marks, Marks(heads, pairs.count()), shards, least))
+    marks = [Marks(words.select("id"), words.count())]
+    counted = []
+    for _ in range(LONGEST - 1):
+        if counted:
+            marks.append(Marks(counted[-1].mapInArrow(_heads, "head bigint"), counted[-1].count()))
+        counted.append(_count_grams(texts, marks, shards, least))
+    longer = reduce(DataFrame.unionByName, counted[1:])
 
     size = lambda gram: (F.octet_length(gram) / 8).cast("int")
-    phrases = pairs.unionByName(longer).withColumnRenamed("n", "a")
+    phrases = counted[0].unionByName(longer).withColumnRenamed("n", "a")
     around = longer.select("n", size("gram").alias("size"), "gram").select("n", F.explode(F.array(
         _part(F.col("gram"), F.lit(0), F.col("size") - 1), _part(F.col("gram"), F.lit(1), F.col("size") - 1))).alias("gram"))
     # a phrase two words longer has no more occurrences than the one between
     around = around.groupBy("gram").agg(F.max("n").alias("around"))
     kept = phrases.join(around, "gram", "left").where(F.expr(f"around is null or 100bd * around < {inside}bd * a")).drop("around")
 
-    counts = words.select("gram", "n").unionByName(pairs).unionByName(longer.where(size("gram") == 3))
+    counts = reduce(DataFrame.unionByName, counted[:-1], words.select("gram", "n"))
     cuts = kept.select("gram", "a", size("gram").alias("size")).select(
         "gram", "a", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
     cuts = cuts.select("gram", "a", "cut", _part(F.col("gram"), F.lit(0), F.col("cut")).alias("left"),
@@ -194,8 +207,8 @@ def mine_phrases(df: DataFrame, text: str = "text", lang: str = "lang", least: i
 
 
 def _heads(batches):
-    """First parts of the permuted pairs."""
+    """First parts of the permuted n-grams."""
     for batch in batches:
         if batch.num_rows:
-            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), ">u8").astype(np.uint64).reshape(-1, 2)
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), ">u8").astype(np.uint64).reshape(batch.num_rows, -1)
             yield pa.RecordBatch.from_arrays([pa.array(permute(np.ascontiguousarray(ids.T))[0].view(np.int64))], names=["head"])

@@ -88,7 +88,7 @@ class Marks:
 
     def __init__(self, heads: DataFrame, count: int):
         """``heads`` has the first parts of ``count`` permuted n-grams as its only column."""
-        self.bits = min(MARK_BITS, max(16, count.bit_length() + 4))
+        self.bits = min(MARK_BITS, max(16, count.bit_length() + 6))
         self.map = np.zeros(1 << self.bits - 3, np.uint8)
         at = F.shiftrightunsigned(F.col(heads.columns[0]), 64 - self.bits)
         # 4096 bytes for each of at most a few thousand parts of the bitmap
