@@ -8,7 +8,7 @@ published tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridspread.functions import economics as ec
@@ -184,9 +184,9 @@ def first_rows(spark: SparkSession, root: str) -> DataFrame:
     """The first five staged fuel readings in key order, with the table's row count."""
     fuel = MarketInputs(spark, root).stg_fuel
     order = [F.col(c).asc_nulls_first() for c in ("date", "settlement_period", "fuel_type", "generation_mw")]
-    head = fuel.orderBy(*order).limit(5)
-    total = fuel.agg(F.count(F.lit(1)).alias("total_rows"))
-    return head.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    counted = Observation()  # counts the rows on their way to the sort, so that they are staged once
+    head = fuel.observe(counted, F.count(F.lit(1)).alias("total_rows")).orderBy(*order).limit(5)
+    return spark.createDataFrame(head.collect(), fuel.schema).withColumn("total_rows", F.lit(counted.get["total_rows"]).cast("long"))
 
 
 def table_sink(spark: SparkSession, root: str) -> DataFrame:

@@ -110,19 +110,20 @@ def fuel_groups(fuel_records: DataFrame, calls: DataFrame, keys: list[str], aggs
     partial aggregation; only measures are parsed per reading), then calls
     that do not count are dropped with a join on the small per-call
     result, and the date and period texts are typed.  The same readings as
-    staging keeps are counted, and a malformed key still fails the job.
+    staging keeps are counted, and a malformed key fails the job, also that of
+    a reading without a fuel.
     ``aggs`` must be re-aggregatable (the caller combines the partials).
     """
     raw = (
-        fuel_records.where(F.col("settlement_date").isNotNull() & F.col("fuel_type").isNotNull())
-        .groupBy("request_id", "settlement_date", "settlement_period", *keys).agg(*aggs)
+        fuel_records.withColumn("_fuel", F.col("fuel_type").isNotNull())
+        .groupBy("request_id", "settlement_date", "settlement_period", "_fuel", *keys).agg(*aggs)
     )
     ids = counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id")
     parsed = raw.join(ids, "request_id", "inner").withColumn("_pn", tx.number("settlement_period"))
     date, period = tx.feed_date("settlement_date"), tx.period_of_number(F.col("_pn"), F.col("settlement_period"))
-    return parsed.where(tx.all_present(date, period)).select(
+    return parsed.where(tx.all_present(date, period)).where("_fuel").select(
         date.alias("date"), period.alias("settlement_period"),
-        *[c for c in parsed.columns if c not in ("request_id", "settlement_date", "settlement_period", "_pn")],
+        *[c for c in parsed.columns if c not in ("request_id", "settlement_date", "settlement_period", "_pn", "_fuel")],
     )
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from gridspread.params import DEFAULTS, MarketConstants
 
 
-
 def _upto():
     return Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -46,8 +45,12 @@ def joined_quotes(gas_daily: DataFrame, carbon_daily: DataFrame) -> DataFrame:
 def commodity_dimension(gas_daily: DataFrame, carbon_daily: DataFrame,
                         k: MarketConstants = DEFAULTS) -> DataFrame:
     """``dim_commodity_prices`` rows, filled, with the fixed exchange rate."""
-    j = joined_quotes(gas_daily, carbon_daily)
-    return j.select(
+    return filled_dimension(joined_quotes(gas_daily, carbon_daily), k)
+
+
+def filled_dimension(joined: DataFrame, k: MarketConstants = DEFAULTS) -> DataFrame:
+    """:func:`commodity_dimension` from the :func:`joined_quotes`."""
+    return joined.select(
         "date",
         backward_fill("gas_p_per_therm").alias("gas_p_per_therm"),
         backward_fill("carbon_eur_per_tco2").alias("carbon_eur_per_tco2"),

@@ -50,23 +50,23 @@ def call_sums(fuel_records: DataFrame) -> DataFrame:
 
     A map-side partial aggregate that parses only the generation value per
     reading, so the shuffle carries one row per call, period and partition
-    however many readings or units there are.
+    however many readings or units there are.  Readings without a fuel are
+    summed apart (``has_fuel``), since only their keys matter.
     """
     return (
-        fuel_records.where(F.col("settlement_date").isNotNull() & F.col("fuel_type").isNotNull())
-        .select("request_id", "settlement_date", "settlement_period",
-                is_wind(F.col("fuel_type")).alias("_wind"), tx.number("generation").alias("_g"))
-        .groupBy("request_id", "settlement_date", "settlement_period")
+        fuel_records.select("request_id", "settlement_date", "settlement_period", F.col("fuel_type").isNotNull().alias("has_fuel"),
+                            is_wind(F.col("fuel_type")).alias("_wind"), tx.number("generation").alias("_g"))
+        .groupBy("request_id", "settlement_date", "settlement_period", "has_fuel")
         .agg(F.sum("_g").alias("total_mw"), F.sum(F.when(F.col("_wind"), F.col("_g"))).alias("wind_mw"))
     )
 
 
 def typed_sums(sums: DataFrame) -> DataFrame:
-    """:func:`call_sums` with typed keys.  Rows staging would drop (null date,
-    unusable period) are dropped the same way, and a malformed key fails the job."""
+    """:func:`call_sums` with typed keys.  Rows staging would drop (no date,
+    period or fuel) are dropped the same way, and a malformed key fails the job."""
     parsed = sums.withColumn("_pn", tx.number("settlement_period"))
     date, period = tx.feed_date("settlement_date"), tx.period_of_number(F.col("_pn"), F.col("settlement_period"))
-    return parsed.where(tx.all_present(date, period)).select(
+    return parsed.where(tx.all_present(date, period)).where("has_fuel").select(
         date.alias("date"), period.alias("settlement_period"), "request_id", "total_mw", "wind_mw")
 
 

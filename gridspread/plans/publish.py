@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridspread.operators import commodities, quality, reports
 from gridspread.schemas import FACT_COLUMNS, KEY
 from gridspread.sources import quotes
-from gridspread.sources.tables import has_table, publish_table, read_current, row_count
+from gridspread.sources.tables import ensure_checkpoint_dir, has_table, publish_table, read_current, row_count
 
 FACT_TABLE = "fact_power_market"
 DIM_TABLE = "dim_commodity_prices"
@@ -19,17 +19,18 @@ DIM_TABLE = "dim_commodity_prices"
 def build_commodity_dimension(gas_lines: DataFrame, carbon_lines: DataFrame) -> DataFrame:
     """Loads both quote sets, checks them, and returns the filled dimension.
 
-    Fails when a carbon file has no price column, when either price column
+    The quotes are read once, into a checkpoint with a row per quoted day that
+    the checks and all users of the dimension share.  Fails when a carbon file has no price column, when either price column
     is entirely null, or when the filled dimension has nulls or no rows.
     """
     resolved = quotes.resolve_price_column(carbon_lines)
     quotes.fail_on_unresolved_headers(resolved)
     quotes.warn_per_mwh(resolved)
-    gas = quotes.load_gas_csv(gas_lines)
-    carbon = quotes.load_carbon_csv(carbon_lines)
-    quotes.check_price_column(gas, "gas_p_per_therm", "gas")
-    quotes.check_price_column(carbon, "carbon_eur_per_tco2", "carbon")
-    dim = commodities.commodity_dimension(gas, carbon)
+    ensure_checkpoint_dir(gas_lines.sparkSession)
+    joined = commodities.joined_quotes(quotes.load_gas_csv(gas_lines), quotes.load_carbon_csv(carbon_lines)).checkpoint()
+    quotes.check_price_column(joined, "gas_p_per_therm", "gas")
+    quotes.check_price_column(joined, "carbon_eur_per_tco2", "carbon")
+    dim = commodities.filled_dimension(joined)
     commodities.check_dimension(dim)
     return dim
 
@@ -55,7 +56,6 @@ def publish_fact(spark: SparkSession, fact: DataFrame, warehouse: str) -> DataFr
     same rows and the plan is computed once.  On a failed check nothing is
     written.  The table is laid out by (date, settlement_period).
     """
-    from gridspread.sources.tables import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     frozen = fact.checkpoint(eager=True)
     gate = validate_fact(frozen)
@@ -72,7 +72,6 @@ def upsert_fact_days(spark: SparkSession, fact: DataFrame, warehouse: str,
     exactly the new rows (none if the new fact has none).  The merged table
     is validated before it is committed; on failure nothing changes.
     """
-    from gridspread.sources.tables import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     new = fact
     if date_from is None or date_to is None:

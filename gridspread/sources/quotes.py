@@ -31,16 +31,20 @@ def _position(header, name: str):
 def resolve_price_column(carbon_lines: DataFrame) -> DataFrame:
     """Per carbon file: the header its prices are read from and whether it
     is a per-MWh column.  ``price_column`` is null for a file with none."""
-    h = _headers(carbon_lines)
-    chosen = F.coalesce(*[
-        F.when(F.array_contains("header", name), F.lit(name)) for name in CARBON_PRICE_HEADERS
-    ])
-    return h.select(
+    chosen = _price_column()
+    return _headers(carbon_lines).select(
         "source_file", chosen.alias("price_column"),
         (chosen == F.lit(PER_MWH_HEADER)).alias("per_mwh"),
     )
 
 
+def _price_column():
+    """The first known price header that a file has."""
+    return F.coalesce(*[
+        F.when(F.array_contains("header", name), F.lit(name)) for name in CARBON_PRICE_HEADERS
+    ])
+
+
 def fail_on_unresolved_headers(resolved: DataFrame) -> None:
     bad = resolved.where(F.col("price_column").isNull()).orderBy("source_file").take(1)
     if bad:
@@ -88,11 +92,9 @@ def gas_quotes(gas_lines: DataFrame) -> DataFrame:
 def carbon_quotes(carbon_lines: DataFrame) -> DataFrame:
     """(date, price) of every carbon quote line from each file's resolved
     price column; commas are kept, so a value with a comma is null."""
-    resolved = resolve_price_column(carbon_lines)
-    h = _headers(carbon_lines).join(resolved, "source_file")
-    cols = h.select(
+    cols = _headers(carbon_lines).select(
         "source_file", _position("header", "Date").alias("date_pos"),
-        F.nullif(F.array_position("header", F.col("price_column")), F.lit(0)).cast("int").alias("price_pos"),
+        F.nullif(F.array_position("header", _price_column()), F.lit(0)).cast("int").alias("price_pos"),
     )
     q = _quotes(carbon_lines, cols)
     return q.select("date", tx.number("price_text").alias("price"))

@@ -53,11 +53,9 @@ def stage_system_prices(price_records: DataFrame, calls: DataFrame,
 
 def typed_fuel(records: DataFrame, fuel_types: Sequence[str] | None = None) -> DataFrame:
     """Typed fuel readings, unusable rows dropped; extra columns carried."""
-    r = records.where(F.col("fuel_type").isNotNull())
-    if fuel_types:
-        r = r.where(F.col("fuel_type").isin(list(fuel_types)))
+    r = records.where(F.col("fuel_type").isin(list(fuel_types))) if fuel_types else records
     r = _parsed_keys(r, "fuel_type", "generation", "record_id", "request_id", "bm_unit", "publish_time",
-                     "start_time")
+                     "start_time").where(F.col("fuel_type").isNotNull())
     return r.select(
         *_keys(),
         "fuel_type",

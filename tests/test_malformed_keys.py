@@ -27,8 +27,8 @@ def prices(spark, call, day, period):
                                        "system_buy_price string, system_sell_price string, landed_at timestamp")
 
 
-def readings(spark, call, day, period):
-    rows = [(1, 2, "U1", AT, AT, "2024-05-01", "1", "WIND", "10"), (2, call, "U2", AT, AT, day, period, "CCGT", "30")]
+def readings(spark, call, day, period, fuel="CCGT"):
+    rows = [(1, 2, "U1", AT, AT, "2024-05-01", "1", "WIND", "10"), (2, call, "U2", AT, AT, day, period, fuel, "30")]
     return spark.createDataFrame(rows, "record_id bigint, request_id bigint, bm_unit string, publish_time timestamp, "
                                        "start_time timestamp, settlement_date string, settlement_period string, "
                                        "fuel_type string, generation string")
@@ -36,7 +36,9 @@ def readings(spark, call, day, period):
 
 PRICE_JOBS = {"duration": reports.price_duration, "counts": reports.daily_row_counts}
 FUEL_JOBS = {"units": audits.approx_unit_count, "late": audits.late_fuel_readings, "share": wind.wind_share_landed,
-             "daily": lambda r, c: wind.wind_share_daily(staging.stage_fuel_mix(r, c))}
+             "daily": lambda r, c: wind.wind_share_daily(staging.stage_fuel_mix(r, c)),
+             "stage": staging.stage_fuel_mix, "totals": wind.generation_totals_landed,
+             "generation": audits.fuel_generation_daily, "coverage": audits.unit_reporting_coverage}
 BAD = [("01/05/2024", "2"), ("2024-05-01", "2.5"), ("01/05/2024", "x")]
 
 
@@ -49,12 +51,19 @@ def test_price_reports_fail(spark, job, day, period):
     assert len(PRICE_JOBS[job](staged(1)).collect()) == 1
 
 
-@pytest.mark.parametrize("day,period", BAD)
+@pytest.mark.parametrize("day,period,fuel", [*[(*bad, "CCGT") for bad in BAD], ("01/05/2024", "2", None), (None, "1.5", "CCGT"),
+                                             (None, "1.5", None)])
 @pytest.mark.parametrize("job", FUEL_JOBS)
-def test_fuel_reports_fail(spark, job, day, period):
+def test_fuel_reports_fail(spark, job, day, period, fuel):
     with pytest.raises(Exception, match="unparseable|fractional"):
-        FUEL_JOBS[job](readings(spark, 2, day, period), calls(spark, "fuelinst")).collect()
-    assert len(FUEL_JOBS[job](readings(spark, 1, day, period), calls(spark, "fuelinst")).collect()) == 1
+        FUEL_JOBS[job](readings(spark, 2, day, period, fuel), calls(spark, "fuelinst")).collect()
+    assert len(FUEL_JOBS[job](readings(spark, 1, day, period, fuel), calls(spark, "fuelinst")).collect()) == 1
+
+
+@pytest.mark.parametrize("job", FUEL_JOBS)
+def test_readings_without_a_fuel_are_dropped(spark, job):
+    found = [FUEL_JOBS[job](readings(spark, call, "2024-05-02", "2", None), calls(spark, "fuelinst")).collect() for call in (1, 2)]
+    assert found[0] == found[1] and len(found[0]) == 1
 
 
 def test_junk_keys_are_dropped(spark):
