@@ -9,6 +9,9 @@ JOBS = {
     "feed_fetch": fetch.feed_fetch,
     "envelope_flatten": fetch.envelope_flatten,
     "history_fact": supply.history_fact,
+    "battery_dispatch": supply.battery_dispatch,
+    "fact_as_known": supply.fact_as_known,
+    "outage_overlap": supply.outage_overlap,
     "demand_tightness": supply.demand_tightness,
     "fuel_mix_shares": supply.fuel_mix_shares,
     "spread_duration": supply.spread_duration,

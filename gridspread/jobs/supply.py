@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspread.jobs.inputs import MarketInputs
-from gridspread.operators import supply
+from gridspread.operators import battery, hindsight, outages, supply
 from gridspread.operators.fact import market_fact_unsorted
 from gridspread.params import FEED_DEMAND, FEED_FUEL, FEED_PRICES
 from gridspread.plans.migrate import migrate_tables
@@ -38,6 +38,23 @@ def negative_price_spells(spark: SparkSession, root: str) -> DataFrame:
     return supply.negative_price_spells(MarketInputs(spark, root).stg_prices)
 
 
+def battery_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    return battery.battery_dispatch(MarketInputs(spark, root).stg_prices)
+
+
+def fact_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """What was known at each forecast's publication, from all landed records:
+    calls superseded since had been read by then."""
+    m = MarketInputs(spark, root)
+    return hindsight.figures_as_known(staging.typed_demand(m.table("demand_records")), staging.typed_prices(m.table("price_records")))
+
+
+def outage_overlap(spark: SparkSession, root: str) -> DataFrame:
+    m = MarketInputs(spark, root)
+    readings = staging.typed_fuel(feeds.records_of_counting_calls(m.table("fuel_records"), m.calls, FEED_FUEL))
+    return outages.outage_overlap(readings, supply.negative_price_spells(m.stg_prices))
+
+
 def demand_tightness(spark: SparkSession, root: str) -> DataFrame:
     m = MarketInputs(spark, root)
     fuel = staging.typed_fuel(feeds.records_of_counting_calls(m.table("fuel_records"), m.calls, FEED_FUEL))

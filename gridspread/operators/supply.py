@@ -51,7 +51,8 @@ def price_gaps(stg_prices: DataFrame, requests: DataFrame) -> DataFrame:
         "url", "query").where(F.size("missing_periods") > 0)
 
 
-def _period_prices(stg_prices: DataFrame) -> DataFrame:
+def period_prices(stg_prices: DataFrame) -> DataFrame:
+    """Mean buy price of each period with staged rows."""
     return stg_prices.groupBy(*KEY).agg(F.avg("sbp_gbp_mwh").alias("sbp_gbp_mwh"))
 
 
@@ -62,7 +63,7 @@ def negative_price_spells(stg_prices: DataFrame) -> DataFrame:
     17,520 a year however many price rows there are.
     """
     number = period_number(F.col("date"), F.col("settlement_period"))
-    negative = _period_prices(stg_prices).where(
+    negative = period_prices(stg_prices).where(
         (F.col("sbp_gbp_mwh") < 0) & F.col("settlement_period").between(1, expected_periods(F.col("date")))
     ).withColumn("number", number)
     spell = F.col("number") - F.row_number().over(Window.orderBy("number"))
@@ -81,7 +82,7 @@ def demand_tightness(typed_demand: DataFrame, typed_fuel: DataFrame, stg_prices:
     """
     units = typed_fuel.groupBy(*KEY, "bm_unit").agg(F.avg("generation_mw").alias("mean_mw"))
     generation = units.groupBy(*KEY).agg(F.sum("mean_mw").alias("generation_mw"))
-    joined = demand_by_period(typed_demand).join(generation, KEY, "left").join(_period_prices(stg_prices), KEY, "left")
+    joined = demand_by_period(typed_demand).join(generation, KEY, "left").join(period_prices(stg_prices), KEY, "left")
     return joined.select(
         *KEY, "demand_mw", "generation_mw", (F.col("generation_mw") - F.col("demand_mw")).alias("margin_mw"),
         safe_percent(F.col("demand_mw"), F.col("generation_mw")).alias("demand_pct"), "sbp_gbp_mwh")
