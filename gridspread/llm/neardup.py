@@ -18,6 +18,7 @@ in a million.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -64,8 +65,8 @@ def linked(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray
 
 
 def _links(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
-    """Links between the queries and the other rows of one group that join
-    different components, no more than it takes to join them."""
+    """Links between components, for the queries and the other rows of one
+    group, no more than it takes to join them."""
     queries, others = ([r for r in rows if r[0] == q] for q in (True, False))
     if not queries or not others:
         return []
@@ -91,12 +92,13 @@ def _links(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
         a, b = root(q[2]), root(o[2])
         if a != b:
             top[max(a, b)] = min(a, b)
-            out.append((q[1], o[1]))
+            out.append((q[2], o[2]))
     return out
 
 
 def _compared(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within groups; ``rows`` has group, query (boolean), cls, component."""
+    """Links between the components of groups; ``rows`` has group, query
+    (boolean), cls, component."""
     filled = rows.join(sets, "cls").select("group", "query", "cls", "component", "elements", "sketch")
 
     def run(batches):
@@ -126,6 +128,12 @@ def _led(members: DataFrame, leaders: DataFrame, salt: int) -> DataFrame:
     return followers.unionByName(leading)
 
 
+def _merged(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """``rows`` with the components that theirs became."""
+    merge = merge.select(F.col("node").alias("component"), F.col("component").alias("_to"))
+    return rows.join(merge, "component", "left").withColumn("component", F.coalesce("_to", "component")).drop("_to")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """One row per row of ``df``: the key, n_shingles, component_id and kept.
@@ -170,11 +178,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     alone = members.withColumn("component", F.col("cls"))
     links = settled(_compared(
         _led(alone, alone.select(F.col("cls").alias("leader"), "component").distinct(), 0), sets, percent))
+    merges = [settled_small(connected_components(links))]
+    placed = settled(_merged(alone.drop("leader").where("size > 2"), merges[0]))
     for step in ("leader", "blocks"):
-        joined = connected_components(links)
-        placed = members.drop("leader").join(joined.withColumnRenamed("node", "cls"), "cls", "left").withColumn(
-            "component", F.coalesce("component", "cls"))
-        placed = settled(placed.where("size > 2"))
         parts = placed.groupBy("bucket", "component").agg(
             F.count("*").alias("n"), F.max_by("cls", F.xxhash64("cls")).alias("leader"))
         main = parts.groupBy("bucket").agg(
@@ -188,11 +194,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
             groups = _led(rest, leaders, 1)
         else:
             groups = _blocks(open_)
-        links = settled(links.unionByName(_compared(groups, sets, percent)))
+        links = settled(_compared(groups, sets, percent))
+        if not links.isEmpty():
+            merges.append(settled_small(connected_components(links)))
+            placed = _merged(placed, merges[-1])
 
-    joined = connected_components(links)
-    labelled = docs.join(classes.select("digest", "cls").join(joined.withColumnRenamed("node", "cls"), "cls", "left")
-                         .select("digest", F.coalesce("component", "cls").alias("component")), "digest", "left")
+    labels = reduce(_merged, merges, classes.select("digest", F.col("cls").alias("component")))
+    labelled = docs.join(labels, "digest", "left")
     labelled = settled(labelled.select("id", "n", "component"))
     first = labelled.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     out = labelled.join(first, "component", "left").withColumn("component_id", F.coalesce("component_id", "id"))
