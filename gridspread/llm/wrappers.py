@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+import sys
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -22,9 +23,13 @@ from xxhash import xxh3_64_intdigest
 from gridspread.llm.frames import derive, free_name, settled, settled_small
 from gridspread.llm.urls import split_url
 
+#: Inside a tag, quoted values may hold any character.
+_INSIDE = r"""(?:[^<>"']++|"[^"]*"|'[^']*')*+"""
+#: Comments, elements whose content is no text, declarations, and tags.  An element closed in its own tag has no content.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)>", re.DOTALL | re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|iframe)(?=[\s/]){_INSIDE}(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)({_INSIDE}|[^<>]*)>", re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 BLOCKS = frozenset(
     "html body main article section div header footer nav aside form fieldset figure figcaption blockquote pre "
@@ -47,7 +52,7 @@ SPACE = re.compile(r"\s+")
 MIN_PAGES = 4
 TEMPLATE_SHARE = 0.5
 #: Share of a host's pages that have each text of a template slot; copies of an article have less.
-TEXT_SHARE = 0.05
+TEXT_SHARE = 0.3
 
 
 @dataclass
@@ -182,6 +187,9 @@ def align(paths: list[str], model: list[str]) -> dict[str, str]:
     """The slot of the model page for each path; unmatched ones keep their own."""
     if paths == model:
         return {}
+    # the matching goes as deep as the pages are nested
+    depth = max(path.count("/") for path in [*paths, *model])
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), depth + 1000))
     return match_trees(_tree(paths), _tree(model))[1]
 
 

@@ -203,6 +203,15 @@ def test_articles_stay_beside_copies(spark):
     assert all(removed not in got[i] for i in range(100))
 
 
+def test_copied_articles_are_no_template(spark):
+    articles = [prose(40) for _ in range(4)]
+    page = lambda i: f"<body><div>menu {i}</div><div><p>{articles[i % 4]}</p></div><div><p>advert {i % 3}</p></div></body>"
+    rows = [(i, f"http://h.org/{i}", page(i)) for i in range(12)]
+    got = {r.page_id: r.text for r in wrappers.main_texts(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string"), name="text", keep=["page_id"]).collect()}
+    assert all(articles[i % 4] in got[i] for i in range(12))
+
+
 def test_url_verdicts_keep_every_row(spark):
     df = spark.createDataFrame([(1, "http://a.net/x"), (1, "http://a.net/x"), (2, None)], "page_id bigint, url string")
     got = urls.judge_urls(df, jobs.URL_RULES).select("page_id", "judged.rule", "judged.verdict").collect()
