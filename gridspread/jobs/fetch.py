@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspread.params import FEED_PRICES
 from gridspread.plans import fetch as plans
+from gridspread.sources.feed_source import register_feed_source
 from gridspread.sources.fetch import RecordedAnswers, fetch_bodies, land_records, recorded_answers
 from gridspread.sources.tables import publish_table, read_current, read_table, run_dir
 
@@ -37,6 +38,13 @@ def feed_fetch(spark: SparkSession, root: str) -> DataFrame:
     return _fetched(spark, root)
 
 
+def feed_source(spark: SparkSession, root: str) -> DataFrame:
+    """All recorded answers, read through the ``market_feed`` data source."""
+    register_feed_source(spark)
+    recorded = f"{root.rstrip('/')}/feed_responses.parquet"
+    return spark.read.format("market_feed").options(requests=recorded, answers=recorded).load()
+
+
 def envelope_flatten(spark: SparkSession, root: str) -> DataFrame:
     """The price records of the call log's requests, fetched again."""
     return land_records(_fetched(spark, root, FEED_PRICES), FEED_PRICES)

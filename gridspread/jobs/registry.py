@@ -7,6 +7,7 @@ from gridspread.jobs import audits, fetch, market, operators, pipelines, reports
 JOBS = {
     "fetch_and_stage": fetch.fetch_and_stage,
     "feed_fetch": fetch.feed_fetch,
+    "feed_source": fetch.feed_source,
     "envelope_flatten": fetch.envelope_flatten,
     "history_fact": supply.history_fact,
     "battery_dispatch": supply.battery_dispatch,
