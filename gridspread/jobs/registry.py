@@ -13,6 +13,8 @@ JOBS = {
     "battery_dispatch": supply.battery_dispatch,
     "fact_as_known": supply.fact_as_known,
     "outage_overlap": supply.outage_overlap,
+    "price_regimes": supply.price_regimes,
+    "wind_price_curve": supply.wind_price_curve,
     "demand_tightness": supply.demand_tightness,
     "fuel_mix_shares": supply.fuel_mix_shares,
     "spread_duration": supply.spread_duration,

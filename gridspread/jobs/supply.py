@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspread.jobs.inputs import MarketInputs
-from gridspread.operators import battery, hindsight, outages, supply
+from gridspread.operators import battery, curves, hindsight, outages, supply
 from gridspread.operators.fact import market_fact_unsorted
 from gridspread.params import FEED_DEMAND, FEED_FUEL, FEED_PRICES
 from gridspread.plans.migrate import migrate_tables
@@ -55,6 +55,14 @@ def outage_overlap(spark: SparkSession, root: str) -> DataFrame:
     return outages.outage_overlap(readings, supply.negative_price_spells(m.stg_prices))
 
 
+def price_regimes(spark: SparkSession, root: str) -> DataFrame:
+    return curves.price_regimes(MarketInputs(spark, root).stg_prices)
+
+
+def wind_price_curve(spark: SparkSession, root: str) -> DataFrame:
+    return curves.wind_price_curve(MarketInputs(spark, root).fact_rows)
+
+
 def demand_tightness(spark: SparkSession, root: str) -> DataFrame:
     m = MarketInputs(spark, root)
     fuel = staging.typed_fuel(feeds.records_of_counting_calls(m.table("fuel_records"), m.calls, FEED_FUEL))
