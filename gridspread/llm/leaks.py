@@ -136,7 +136,7 @@ def find_leaks(df: DataFrame, items: DataFrame, text: str = "text", item: str =
             search = ItemSearch(shared.value) if shared.value else None
             return lambda texts: [(search.find(plain(t), t or "") if search else [],) for t in texts]
 
-        columns.append(f"_leaks{n}")
+        columns.append(free_name(df, f"_leaks{n}"))
         kept = [c for c in dict.fromkeys([*keep, *([text] if n + 1 < passes else []), *columns[:-1]])]
         out = derive(out, [text], columns[-1], schema, prepare, kept)
     return out.select(*[F.col(f"`{c}`") for c in keep], F.concat(*[f"{c}.found" for c in columns]).alias(name))

@@ -159,10 +159,10 @@ def fit_groups(df: DataFrame, lang: str = "lang", source: str = "source", stats:
 def with_distance(df: DataFrame, fits: DataFrame, lang: str = "lang", source: str = "source", stats: str = "stats",
                   name: str = "distance") -> DataFrame:
     """Adds each row's distance from the centre of its group; 0 without an estimate."""
-    fit = fits.select(F.struct("*").alias("_fit"))
-    same = F.col("_fit.lang").eqNullSafe(F.col(f"`{lang}`")) & F.col("_fit.source").eqNullSafe(F.col(f"`{source}`"))
-    d = F.sqrt(_distance(vector(stats), F.col("_fit.centre"), F.col("_fit.whiten")))
-    return df.join(fit, same, "left").withColumn(name, F.coalesce(d, F.lit(0.0))).drop("_fit")
+    fit = free_name(df, "_fit")
+    same = F.col(f"{fit}.lang").eqNullSafe(F.col(f"`{lang}`")) & F.col(f"{fit}.source").eqNullSafe(F.col(f"`{source}`"))
+    d = F.sqrt(_distance(vector(stats), F.col(f"{fit}.centre"), F.col(f"{fit}.whiten")))
+    return df.join(fits.select(F.struct("*").alias(fit)), same, "left").withColumn(name, F.coalesce(d, F.lit(0.0))).drop(fit)
 
 
 def base_failed(stats: str = "stats") -> Column:

@@ -102,6 +102,13 @@ def test_outliers_go_and_plain_texts_stay(spark):
     assert quality.judge_quality(df.limit(0)).count() == 0
 
 
+def test_columns_may_have_any_name(spark, docs):
+    taken = docs.select("*", *[F.lit("x").alias(c) for c in ("_fit", "_leaks0", "_leaks", "_stats", "_distance", "stats", "_row")])
+    items = spark.createDataFrame([(1, prose(30))], "item_id bigint, text string")
+    for left in (quality.keep_good(taken), leaks.drop_leaks(taken, items), neardup.drop_near_duplicates(taken)):
+        assert left.columns == taken.columns and {tuple(r)[5:] for r in left.collect()} == {("x",) * 7}
+
+
 def test_recurring_templates_are_dropped(spark):
     texts = [f"{prose(12)}\nPosted by user{i} on day {i} of the year\n{prose(9)}" for i in range(12)]
     copies = [prose(30)] * 9
