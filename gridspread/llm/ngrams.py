@@ -2,13 +2,17 @@
 
 Counts of words and word pairs are quantised to levels on a logarithmic scale.
 An n-gram at level q is in the filter once for each level up to q, so repeated
-membership probes recover its level without storing the n-gram.  The filter is
-cut into pages that tasks build on their own; they are broadcast for scoring.
+membership probes recover its level without storing the n-gram.
 
-The filter holds all n-grams and grows with them.  Pages are built, broadcast
-and probed in groups of ``GROUP_BYTES``; all but the last group add the levels
-that they know to the texts, so the scores don't depend on the grouping.  Exact
-word counts, which the base score needs, never leave the cluster, but for the
+The filter is cut into sections by ranges of the n-grams' hashes.  Tasks count
+the n-grams of their texts and send each section one block of them, and the
+section's part of the filter is built where its counts meet.  For scoring the
+sections are broadcast.
+
+The filter holds all n-grams and grows with them.  Sections are broadcast and
+probed in groups of ``GROUP_BYTES``; all but the last group add the levels that
+they know to the texts, so the scores don't depend on the grouping.  Exact word
+counts, which the base score needs, never leave the cluster, but for the
 ``COMMON_WORDS`` most frequent.
 """
 
@@ -28,10 +32,11 @@ from gridspread.llm.setsketch import mixed, word_hashes
 
 #: Ratio of one level's counts to the next.
 STEP = 1.5
-PAGE_BYTES = 1 << 16
-PROBE_BITS = 19
 BITS_PER_ENTRY = 10
-#: Size of the pages that are in memory at once.
+PROBES = 3
+#: Text whose n-grams make up a section of the filter.
+SECTION_TEXT = 16 << 20
+#: Size of the sections that are in memory at once.
 GROUP_BYTES = 128 << 20
 COMMON_WORDS = 1 << 17
 #: Weight of the pair model; the word model has the rest.
@@ -39,6 +44,8 @@ PAIR_WEIGHT = 0.2
 #: Stands for the end of a text; no word has white space.
 END = word_hashes([b"\n"])[0]
 _ONE = np.uint64(1)
+_HALF = np.uint64(32)
+_LOW = np.uint64((1 << 32) - 1)
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,60 +65,114 @@ def grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words & ~_ONE, mixed(mixed(before) + words) | _ONE
 
 
-def count_grams(df: DataFrame, text: str) -> DataFrame:
-    """``gram`` and its count ``n``: every word and every pair."""
+def _section(keys: np.ndarray, sections: int) -> np.ndarray:
+    """Section of each key; it never falls as the keys rise."""
+    return ((keys >> _HALF) * np.uint64(sections) >> _HALF).astype(np.int64)
+
+
+def count_grams(df: DataFrame, text: str, sections: int) -> DataFrame:
+    """Blocks of the texts' words and pairs: ``section``, ``grams`` and their counts ``n``."""
     def run(batches):
         for batch in batches:
             for part in slices(batch):
                 words, _ = tokens(part.column(0).to_pylist())
-                for keys in grams(words):
-                    key, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["gram", "n"])
-
-    counted = df.select(F.col(f"`{text}`")).mapInArrow(run, "gram bigint, n bigint")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _level(n):
-    return F.floor(F.log(n) / math.log(STEP) + 1e-9).cast("int") + 1
-
-
-def _bits(keys: np.ndarray, level: int | np.ndarray, pages: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Page of each key, and the three bits there that stand for the level."""
-    spread = mixed(keys + np.uint64(0x632BE59BD9B4E019) * np.asarray(level, np.uint64))
-    mask = np.uint64((1 << PROBE_BITS) - 1)
-    return (mixed(keys) % np.uint64(pages)).astype(np.int64), [
-        (spread >> np.uint64(PROBE_BITS * k) & mask).astype(np.int64) for k in range(3)]
+                keys, n = np.unique(np.concatenate(grams(words)), return_counts=True)
+                section, starts = np.unique(_section(keys, sections), return_index=True)
+                cut = lambda values: pa.array([v.tobytes() for v in np.split(values, starts[1:])][:len(section)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(section), cut(keys), cut(n.astype(np.uint32))], names=["section", "grams", "n"])
+
+    return df.select(F.col(f"`{text}`")).mapInArrow(run, "section bigint, grams binary, n binary")
+
+
+def _spread(keys: np.ndarray, level: int) -> np.ndarray:
+    return mixed(keys + np.uint64(0x632BE59BD9B4E019) * np.uint64(level))
+
+
+def _bit(spread: np.ndarray, probe: int, size: np.ndarray | int) -> np.ndarray:
+    """Place of one probe's bit among the ``size`` bits of a section."""
+    return (((spread & _LOW) + np.uint64(probe) * (spread >> _HALF) & _LOW) * np.uint64(size) >> _HALF).astype(np.int64)
+
+
+def _build_section(blocks: pa.Table) -> pa.Table:
+    """The filter over one section's blocks, its exact word counts, and the
+    number and sum of the counts at each level of words (0) and pairs (1)."""
+    read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in blocks[name].to_pylist()])
+    keys, n = read("grams", np.uint64), read("n", np.uint32).astype(np.int64)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    keys, n = keys[first], np.add.reduceat(n[order], first)
+    level = np.floor(np.log(n) / math.log(STEP) + 1e-9).astype(np.int64) + 1
+
+    size = int(level.sum()) * BITS_PER_ENTRY
+    held = np.zeros(size, bool)
+    for q in range(1, level.max() + 1):
+        spread = _spread(keys[level >= q], q)
+        for probe in range(PROBES):
+            held[_bit(spread, probe, size)] = True
+
+    pair = (keys & _ONE).astype(np.int64)
+    kinds, which, many = np.unique(2 * level + pair, return_inverse=True, return_counts=True)
+    sums = np.zeros(len(kinds), np.int64)
+    np.add.at(sums, which, n)
+    row = {
+        "section": blocks["section"][0].as_py(), "size": size, "bits": np.packbits(held, bitorder="little").tobytes(),
+        "levels": [{"pair": k % 2, "level": k // 2, "grams": g, "n": s}
+                   for k, g, s in zip(kinds.tolist(), many.tolist(), sums.tolist())],
+        "words": keys[pair == 0].view(np.int64), "counts": n[pair == 0]}
+    return pa.table({name: pa.array([value], _SECTION_TYPES[name]) for name, value in row.items()})
+
+
+_SECTION_TYPES = {
+    "section": pa.int64(), "size": pa.int64(), "bits": pa.binary(),
+    "levels": pa.list_(pa.struct({name: pa.int64() for name in ("pair", "level", "grams", "n")})),
+    "words": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
+SECTION = """section bigint, size bigint, bits binary,
+    levels array<struct<pair: bigint, level: bigint, grams: bigint, n: bigint>>, words array<bigint>, counts array<bigint>"""
+
+
+def build_sections(train: DataFrame, text: str) -> tuple[DataFrame, int]:
+    """The stored sections of the filter over all texts, and their number."""
+    length = train.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
+    sections = max(1, math.ceil(length / SECTION_TEXT))
+    blocks = count_grams(train, text, sections)
+    return settled(blocks.groupBy("section").applyInArrow(_build_section, SECTION)), sections
 
 
 @dataclass
 class GramFilter:
-    """Levels of the n-grams in some of the filter's pages: those from
-    ``first`` on, of ``total``.  ``means`` has the mean count by parity and level."""
+    """Levels of the n-grams in some of the filter's sections: those from
+    ``first`` on, of ``total``.  Each has ``sizes`` bits from the byte
+    ``starts`` on.  ``means`` has the mean count by parity and level."""
 
-    pages: np.ndarray
+    bits: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
     means: np.ndarray
     first: int
     total: int
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Levels of the keys; 0 if unseen or in another page."""
+        """Levels of the keys; 0 if unseen or in another section."""
         level = np.zeros(len(keys), np.uint8)
-        page = _bits(keys, 0, self.total)[0] - self.first
-        open_ = np.flatnonzero((page >= 0) & (page < len(self.pages)))
+        section = _section(keys, self.total) - self.first
+        open_ = np.flatnonzero((section >= 0) & (section < len(self.sizes)))
+        open_ = open_[self.sizes[section[open_]] > 0]
         for q in range(1, self.means.shape[1]):
-            page, bits = _bits(keys[open_], q, self.total)
-            there = np.ones(len(open_), bool)
-            for b in bits:
-                there &= (self.pages[page - self.first, b >> 3] >> (b & 7).astype(np.uint8) & 1).astype(bool)
-            open_ = open_[there]
+            spread = _spread(keys[open_], q)
+            for probe in range(PROBES):
+                at = section[open_]
+                bit = _bit(spread, probe, self.sizes[at])
+                there = np.flatnonzero(self.bits[self.starts[at] + (bit >> 3)] >> (bit & 7).astype(np.uint8) & 1)
+                open_, spread = open_[there], spread[there]
             if not len(open_):
                 break
             level[open_] = q
         return level
 
     def text_levels(self, words: np.ndarray, known: list[bytes] | None) -> np.ndarray:
-        """Levels of all words and of all pairs, with those ``known`` from other pages."""
+        """Levels of all words and of all pairs, with those ``known`` from other sections."""
         single, pair = grams(words)
         kind, which = np.unique(single, return_inverse=True)
         found = np.stack([self.levels(kind)[which], self.levels(pair)])
@@ -120,61 +181,39 @@ class GramFilter:
         return found
 
 
-def build_filters(counts: DataFrame) -> Iterator[GramFilter]:
-    """The filter of a stored table of ``count_grams``, one group of pages after another."""
-    pair = F.pmod(F.col("gram"), F.lit(2)).alias("pair")
-    levels = [(r.pair, r.level, r.grams, r.n) for r in counts.groupBy(pair, _level(F.col("n")).alias("level")).agg(
-        F.count("*").alias("grams"), F.sum("n").alias("n")).collect()]  # a few dozen levels
-    entries = sum(grams * level for _, level, grams, _ in levels)
-    pages = max(1, math.ceil(entries * BITS_PER_ENTRY / (8 * PAGE_BYTES)))
+def level_means(levels: list[tuple[int, int, int, int]]) -> np.ndarray:
+    """Mean count by parity and level, from the number and sum of the counts at each."""
     means = np.zeros((2, max((r[1] for r in levels), default=0) + 1))
-    for parity, level, grams, n in levels:
-        means[parity, level] = n / grams
+    for parity, level, grams_, n in levels:
+        means[parity, level] = n / grams_
     # a level that no gram of a kind has can only be reached by chance
     for row in means:
         for q in range(1, len(row)):
             row[q] = row[q] or row[q - 1]
-    size = max(1, GROUP_BYTES // PAGE_BYTES)
-    for first in range(0, pages, size):
-        yield GramFilter(_build_pages(counts, first, min(size, pages - first), pages), means, first, pages)
-
-
-def _build_pages(counts: DataFrame, first: int, size: int, pages: int) -> np.ndarray:
-    def place(batches):
-        for batch in batches:
-            page = _bits(batch.column(0).to_numpy().view(np.uint64), 0, pages)[0]
-            placed = pa.RecordBatch.from_arrays(
-                [pa.array(page), batch.column(0), batch.column(1)], names=["page", "gram", "level"])
-            yield placed if size == pages else placed.filter(pa.array((page >= first) & (page < first + size)))
-
-    def build(batches):
-        rows, held = {}, []
-        for batch in batches:
-            page, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
-            level = batch.column(2).to_numpy()
-            for p in np.unique(page).tolist():
-                if p not in rows:
-                    rows[p] = len(held)
-                    held.append(np.zeros(8 * PAGE_BYTES, bool))
-                mine = page == p
-                k, n = keys[mine], level[mine]
-                for q in range(1, n.max() + 1):
-                    for b in _bits(k[n >= q], q, pages)[1]:
-                        held[rows[p]][b] = True
-        for p, row in rows.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p]), pa.array([np.packbits(held[row], bitorder="little").tobytes()])], names=["page", "bits"])
-
-    built = counts.select("gram", _level(F.col("n")).cast("bigint").alias("level")).mapInArrow(place, "page bigint, gram bigint, level bigint").repartition("page").mapInArrow(
-        build, "page bigint, bits binary")
-    table = np.zeros((size, PAGE_BYTES), np.uint8)
-    for row in built.toLocalIterator():
-        table[row.page - first] = np.frombuffer(row.bits, np.uint8)
-    return table
+    return means
+
+
+def read_filters(stored: DataFrame, sections: int, means: np.ndarray) -> Iterator[GramFilter]:
+    """The filter of stored sections, one group of them after another."""
+    sizes = np.zeros(sections, np.int64)
+    for row in stored.select("section", "size").collect():  # two numbers for each SECTION_TEXT
+        sizes[row.section] = row.size
+    ends = np.cumsum(sizes + 7 >> 3)
+    first = 0
+    while first < sections:
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + GROUP_BYTES, "right")))
+        starts = np.concatenate([[0], ends[first:last] - before])
+        bits = np.zeros(starts[-1], np.uint8)
+        for row in stored.where(F.col("section").between(first, last - 1)).select("section", "bits").toLocalIterator():
+            at = starts[row.section - first]
+            bits[at: at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+        yield GramFilter(bits, starts[:-1], sizes[first:last].astype(np.uint64), means, first, sections)
+        first = last
 
 
 def _with_levels(df: DataFrame, text: str, model: GramFilter, known: str | None) -> tuple[DataFrame, str]:
-    """Adds what a group of pages knows of each text to the column ``known``; the new column's name."""
+    """Adds what a group of sections knows of each text to the column ``known``; the new column's name."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def prepare():
@@ -201,37 +240,41 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: list[
     token is unseen.
     """
     keep = [c for c in df.columns if c != text] if keep is None else keep
-    counts = settled(count_grams(train, text))
-    words = counts.where("gram % 2 = 0")
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    stored, sections = build_sections(train, text)
+    levels = [tuple(r) for r in stored.select(F.explode("levels").alias("l")).groupBy("l.pair", "l.level").agg(
+        F.sum("l.grams"), F.sum("l.n")).collect()]  # a few dozen
+    kinds, total = (sum(r[i] for r in levels if not r[0]) for i in (2, 3))
+    words = stored.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(
+        F.col("w.words").alias("gram"), F.col("w.counts").alias("n"))
     common = words.orderBy(F.desc("n"), "gram").limit(COMMON_WORDS).orderBy("gram").toPandas()
     key = common["gram"].to_numpy().view(np.uint64)
     order = np.argsort(key)
-    levels, model = None, None
-    for group in build_filters(counts):
+    known, model = None, None
+    for group in read_filters(stored, sections, level_means(levels)):
         if model:
-            df, levels = _with_levels(df, text, model, levels)
+            df, known = _with_levels(df, text, model, known)
         model = group
     shared = df.sparkSession.sparkContext.broadcast((model, key[order], common["n"].to_numpy(np.float64)[order]))
     size = math.log10(total + kinds + 1)
 
     def prepare():
-        model, known, known_n = shared.value
+        model, common, common_n = shared.value
 
-        def score(texts, levels_=None):
+        def score(texts, known=None):
             tokens_, sizes = tokens(texts)
             single, _ = grams(tokens_)
             kind, which = np.unique(single, return_inverse=True)
-            at = np.minimum(np.searchsorted(known, kind), max(len(known) - 1, 0))
-            is_common = known[at] == kind if len(known) else np.zeros(len(kind), bool)
-            exact = np.where(is_common, known_n[at], 0) if len(known) else np.zeros(len(kind))
+            at = np.minimum(np.searchsorted(common, kind), max(len(common) - 1, 0))
+            is_common = common[at] == kind if len(common) else np.zeros(len(kind), bool)
+            exact = np.where(is_common, common_n[at], 0) if len(common) else np.zeros(len(kind))
 
-            by_kind = model.text_levels(tokens_, levels_ and [k["levels"] for k in levels_])
+            by_kind = model.text_levels(tokens_, known and [k["levels"] for k in known])
             seen, pairs = model.means[0, by_kind[0]], model.means[1, by_kind[1]]
             before = np.concatenate([seen[sizes[0] - 1: sizes[0]], seen[:-1]])  # every text has an end
             by_word = (seen + 1) / (total + kinds + 1)
             by_pair = np.minimum(1, pairs / np.maximum(before, 1))
-            chance = np.log10((1 - PAIR_WEIGHT) * by_word + PAIR_WEIGHT * by_pair)
+            # nothing is known of what follows an unseen word
+            chance = np.log10(np.where(before > 0, (1 - PAIR_WEIGHT) * by_word + PAIR_WEIGHT * by_pair, by_word))
 
             starts = np.cumsum(sizes) - sizes
             sums = lambda values: np.add.reduceat(values, starts).tolist()
@@ -240,16 +283,17 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: list[
                             sums(np.log10(exact + 1)[which]), sums(chance), (r[r != 0] for r in rare)))
         return score
 
-    scored = derive(df, [text, *([levels] if levels else [])], "_m", "n_tokens bigint, known bigint, logs double, score double, rare array<bigint>",
-                    prepare, keep)
-    scored = settled(scored.withColumn("_row", F.monotonically_increasing_id()))
+    made, row = free_name(df, "_scores"), free_name(df, "_row")
+    scored = derive(df, [text, *([known] if known else [])], made,
+                    "n_tokens bigint, known bigint, logs double, score double, rare array<bigint>", prepare, keep)
+    scored = settled(scored.withColumn(row, F.monotonically_increasing_id()))
     # the exact counts of all other words come by a join
-    rare = scored.select("_row", F.explode("_m.rare").alias("gram")).join(words, "gram").groupBy("_row").agg(
-        F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_logs"))
-    full = scored.join(rare, "_row", "left")
+    rare = scored.select(row, F.explode(f"{made}.rare").alias("gram")).join(words, "gram").groupBy(row).agg(
+        F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs")).alias(f"{made}_rare"))
+    full = scored.join(rare, row, "left")
+    value = lambda field: F.col(f"{made}.{field}")
+    add = lambda field: value(field) + F.coalesce(F.col(f"{made}_rare.{field}"), F.lit(0))
     return full.select(
-        *[F.col(f"`{c}`") for c in keep], F.col("_m.n_tokens").alias("n_tokens"),
-        (F.col("_m.known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
+        *[F.col(f"`{c}`") for c in keep], value("n_tokens").alias("n_tokens"), add("known").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("_m.logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("_m.n_tokens") * size).alias("base_score"),
-        F.col("_m.score").alias("score"))
+        (add("logs") - value("n_tokens") * size).alias("base_score"), value("score").alias("score"))

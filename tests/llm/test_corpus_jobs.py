@@ -180,14 +180,26 @@ def test_scores_on_held_out_texts(spark):
     assert ngrams.score_texts(empty, empty).count() == 0
 
 
-def test_scores_do_not_depend_on_the_size_of_page_groups(spark, monkeypatch):
+def test_scores_do_not_depend_on_sections_and_their_groups(spark, monkeypatch):
     df = spark.createDataFrame([(i, prose(n)) for i, n in enumerate([100_000, 50_000, 30, 0])] + [(9, None)], "doc_id bigint, text string")
-    assert ngrams.count_grams(spark.createDataFrame([("a b",)], "text string"), "text").count() == 6
+    few, _ = ngrams.build_sections(spark.createDataFrame([("a b",)], "text string"), "text")
+    assert few.select(F.explode("levels.grams").alias("n")).agg(F.sum("n")).first()[0] == 6
     scores = lambda: {r.doc_id: (r.n_known, round(r.score, 6)) for r in ngrams.score_texts(df, df).collect()}
     whole = scores()
-    monkeypatch.setattr(ngrams, "GROUP_BYTES", ngrams.PAGE_BYTES)
-    assert len(list(ngrams.build_filters(ngrams.count_grams(df, "text")))) > 2
-    assert scores() == whole
+    monkeypatch.setattr(ngrams, "GROUP_BYTES", 1 << 16)
+    monkeypatch.setattr(ngrams, "SECTION_TEXT", 1 << 18)
+    assert len(list(ngrams.read_filters(*ngrams.build_sections(df, "text"), ngrams.level_means([])))) > 2
+    parts = scores()
+    assert parts.keys() == whole.keys()
+    # other sections take other words for seen by chance
+    assert all(parts[i][0] == whole[i][0] and math.isclose(parts[i][1], whole[i][1], rel_tol=0.01) for i in whole)
+    monkeypatch.setattr(ngrams, "GROUP_BYTES", 1 << 27)
+    assert scores() == parts
+
+
+def test_scored_columns_may_have_any_name(spark):
+    df = spark.createDataFrame([(1, "a b", 5, 6, 7)], "doc_id bigint, text string, _m int, _scores int, _row int")
+    assert ngrams.score_texts(df, df).select(*df.drop("text").columns).first() == (1, 5, 6, 7)
 
 
 def test_page_templates(spark):
