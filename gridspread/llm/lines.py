@@ -61,24 +61,32 @@ def _leaf(words: list[bytes]) -> int:
     return xxh3_64_intdigest(b" ".join([b"%d" % len(words), *words[:DEPTH]])) >> 1
 
 
+def _line(words: list[bytes]) -> int:
+    return xxh3_64_intdigest(b" ".join(words)) >> 1
+
+
 def _outline(texts: list[str]) -> list[tuple]:
-    """Place, leaf, hash and needed texts of every line that can recur."""
+    """Place, leaf, hash, needed texts and size of every line that can recur,
+    and whether it is the first of its kind in the text."""
     out = []
     for text in texts:
-        found = []
+        found, seen = [], set()
         for place, words in enumerate(line_words(text)):
             if needed := needed_texts(words):
-                found.append((place, _leaf(words), xxh3_64_intdigest(b" ".join(words)) >> 1, needed, len(words)))
+                line = _line(words)
+                found.append((place, _leaf(words), line, needed, len(words), line not in seen))
+                seen.add(line)
         out.append((found,))
     return out
 
 
-def _chosen_words(texts: list[str], wanted: list[list[dict]]) -> list[tuple]:
+def _chosen_words(texts: list[str], wanted: list[list[int]]) -> list[tuple]:
+    """The hashed words of the wanted lines of each text; variable fields are 0."""
     out = []
-    for text, places in zip(texts, wanted):
-        lines = line_words(text)
-        out.append(([(w["leaf"], w["line"], [xxh3_64_intdigest(x) >> 1 if x != FIELD else 0 for x in lines[w["place"]]])
-                     for w in places],))
+    for text, lines in zip(texts, wanted):
+        words = {_line(w): w for w in line_words(text)}
+        out.append(([(line, [xxh3_64_intdigest(x) >> 1 if x != FIELD else 0 for x in words[line]])
+                     for line in lines if line in words],))
     return out
 
 
@@ -108,10 +116,10 @@ def are_copies(leaf: int, a: dict, b: dict) -> bool:
 def _in_other_texts(groups: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The lines of those groups that recur in ``needed`` texts that aren't near
     copies.  Groups have fewer than ``MIN_TEXTS`` texts, so their pairs are few."""
-    held = settled(lines.join(groups, ["leaf", "line"]).select("group", "leaf", "needed", "digest").distinct())
+    held = settled(lines.drop("needed").join(groups, ["leaf", "line"]).select("group", "leaf", "needed", "digest").distinct())
     other = held.select("group", F.col("digest").alias("other"))
     pairs = held.join(other, "group").where("digest < other")
-    sampled = settled(derive(texts.join(held.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"]),
+    sampled = settled(derive(texts.join(settled_small(held.select("digest").distinct()), "digest", "left_semi").dropDuplicates(["digest"]),
                              ["text"], "s", "pairs binary, leaves binary", lambda: _samples, ["digest"]))
     pairs = pairs.join(sampled.withColumnRenamed("s", "a"), "digest").join(
         sampled.select(F.col("digest").alias("other"), F.col("s").alias("b")), "other")
@@ -131,49 +139,50 @@ def drop_recurring_lines(df: DataFrame, text: str = "text", name: str = "text",
     recur.  Null texts stay null; a text may end up empty.
     """
     keep = [c for c in df.columns if c != text] if keep is None else keep
-    digest = F.md5(F.col(f"`{text}`"))
+    digest = F.unhex(F.md5(F.col(f"`{text}`")))
     texts = df.select(digest.alias("digest"), F.col(f"`{text}`").alias("text")).where("text is not null")
-    outlines = derive(texts, ["text"], "o", "lines array<struct<place: int, leaf: bigint, line: bigint, needed: int, size: int>>",
+    outlines = derive(texts, ["text"], "o", "lines array<struct<place: int, leaf: bigint, line: bigint, needed: int, size: int, first: boolean>>",
                       lambda: _outline, ["digest"])
     lines = settled(outlines.dropDuplicates(["digest"])).select("digest", F.explode("o.lines").alias("l")).select(
         "digest", "l.*")
 
-    once = lines.select("leaf", "line", "digest", "needed", "size").distinct()
-    counts = settled(once.groupBy("leaf", "line", "needed", "size").agg(F.count("*").alias("texts")))
-    lines = lines.drop("needed", "size")
+    # ``at`` is one of the texts that have the line
+    source = F.xxhash64("digest")
+    counts = settled(lines.where("first").groupBy("leaf", "line", "needed", "size").agg(
+        F.count("*").alias("texts"), F.min(source).alias("at")))
     leaves = settled_small(counts.where(F.col("size") >= MIN_WORDS).groupBy("leaf").agg(
         F.sum("texts").alias("all"), F.count("*").alias("lines"), F.min("needed").alias("needed")).where(
         (F.col("all") >= F.col("needed")) & (F.col("lines") > 1)).select("leaf"))
 
     # the words of every different line in such leaves, each read from one text
-    chosen = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(
-        F.min(F.struct("digest", "place")).alias("at"))
-    wanted = settled_small(chosen.groupBy("at.digest").agg(
-        F.collect_list(F.struct("at.place", "leaf", "line")).alias("wanted")))
-    varied = derive(texts.join(wanted, "digest"), ["text", "wanted"], "w",
-                    "lines array<struct<leaf: bigint, line: bigint, words: array<bigint>>>", lambda: _chosen_words, [])
-    varied = settled(varied.select(F.explode("w.lines").alias("l")).select("l.*").dropDuplicates(["leaf", "line"]).join(
-        counts.select("leaf", "line", "texts"), ["leaf", "line"]))
-    placed = varied.select("leaf", "line", "texts", F.posexplode("words").alias("at", "word"))
-    common = placed.where("word <> 0").groupBy("leaf", "at", "word").agg(F.sum("texts").alias("with")).where(
+    chosen = settled(counts.join(leaves, "leaf", "left_semi").select("leaf", "line", "texts", "at"))
+    wanted = settled_small(chosen.groupBy("at").agg(F.collect_list("line").alias("wanted")))
+    varied = derive(texts.withColumn("at", source).join(wanted, "at"), ["text", "wanted"], "w",
+                    "lines array<struct<line: bigint, words: array<bigint>>>", lambda: _chosen_words, [])
+    varied = settled(varied.select(F.explode("w.lines").alias("l")).select("l.*").dropDuplicates(["line"]).join(
+        chosen.drop("at"), "line"))
+    placed = varied.select("leaf", "line", "texts", F.posexplode("words").alias("at", "word")).where("word <> 0")
+    common = placed.groupBy("leaf", "at", "word").agg(F.sum("texts").alias("with")).where(
         F.col("with") >= min(texts for _, texts in LONG))
     # a line has a template for each number of texts that may be enough
-    levels = F.explode(F.array(*[F.struct(F.lit(texts).alias("needed"), F.lit(least).alias("least"))
-                                 for least, texts in ((0, MIN_TEXTS), *LONG)])).alias("level")
-    templates = placed.join(common, ["leaf", "at", "word"]).select("*", levels).where("with >= level.needed").groupBy(
-        "leaf", "line", "level").agg(
-        F.count("*").alias("fixed"), F.sum(F.xxhash64("at", "word").cast("decimal(38,0)")).alias("template"),
-        F.first("texts").alias("texts"))
+    word = F.xxhash64("at", "word")
+    level = lambda least, texts: F.struct(
+        F.lit(texts).alias("needed"), F.lit(least).alias("least"), F.count_if(F.col("with") >= texts).alias("fixed"),
+        F.bit_xor(F.when(F.col("with") >= texts, word)).alias("template"))
+    templates = placed.join(common, ["leaf", "at", "word"]).groupBy("leaf", "line").agg(
+        F.first("texts").alias("texts"), F.array(*[level(*x) for x in ((0, MIN_TEXTS), *LONG)]).alias("levels")).select(
+        "leaf", "line", "texts", F.explode("levels").alias("level")).select(
+        "leaf", "line", "texts", "level", "level.fixed", "level.template")
     templates = templates.join(varied.select("leaf", "line", F.size("words").alias("size")), ["leaf", "line"]).where(
         (F.col("fixed") >= FIXED * F.col("size")) & (F.col("fixed") >= F.col("level.least")))
-    templates = templates.select("leaf", "line", "template", "level.needed", "texts")
+    templates = settled(templates.select("leaf", "line", "template", "level.needed", "texts"))
     recurring = templates.groupBy("leaf", "template", "needed").agg(F.sum("texts").alias("all")).where("all >= needed")
     grouped = templates.drop("texts").join(recurring, ["leaf", "template", "needed"]).select(
         F.xxhash64("leaf", "template", "needed").alias("group"), "leaf", "line", "needed", "all")
     alike = counts.where("texts >= needed").select(
         F.xxhash64("leaf", "line").alias("group"), "leaf", "line", "needed", F.col("texts").alias("all"))
     found = settled(grouped.unionByName(alike))
-    few = found.where(F.col("all") < MIN_TEXTS).drop("all")
+    few = settled_small(found.where(F.col("all") < MIN_TEXTS).drop("all"))
     dropped = found.where(F.col("all") >= MIN_TEXTS).select("line").unionByName(
         _in_other_texts(few, lines, texts)).distinct()
 
@@ -185,5 +194,6 @@ def drop_recurring_lines(df: DataFrame, text: str = "text", name: str = "text",
     left = F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda _, i: ~F.array_contains(gone, i))
     return df.withColumn(row, digest).join(places, row, "left").select(
         *[F.col(f"`{c}`") for c in keep],
-        F.when(F.col(f"`{text}`").isNotNull(), F.array_join(left, "\n")).alias(name),
+        F.when(F.size(gone) == 0, F.col(f"`{text}`")).when(
+            F.col(f"`{text}`").isNotNull(), F.array_join(left, "\n")).alias(name),
         F.size(gone).cast("bigint").alias("n_dropped"))
