@@ -49,9 +49,10 @@ def pieces(texts: list[str | None], langs: list[str | None]) -> dict[str, list[b
 
 
 def _ids(words: list[bytes], lang: str) -> np.ndarray:
-    """Ids of a language's words; those of line breaks are 0."""
+    """Ids of a language's words; those of line breaks are 0.  Words are mixed
+    before the language is, as "es" in the language "en" isn't "en" in "es"."""
     hashes = word_hashes(words)
-    return np.where(hashes == _END, np.uint64(0), mixed(hashes ^ np.uint64(xxh3_64_intdigest(lang))) | np.uint64(1))
+    return np.where(hashes == _END, np.uint64(0), mixed(mixed(hashes) ^ np.uint64(xxh3_64_intdigest(lang))) | np.uint64(1))
 
 
 def _count_words(batches):

@@ -51,6 +51,12 @@ def test_phrases_like_a_plain_count(spark, monkeypatch, held):
     assert phrases.mine_phrases(df.limit(0)).count() == 0
 
 
+def test_words_that_are_also_languages(spark):
+    rows = [("es de x. en de", "en"), ("en de, es y", "es"), ("en es de", "de"), ("de und", "und")] * 9
+    df = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(map(tuple, phrases.mine_phrases(df, least=8).collect())) == plain_phrases(rows, 8, 2000)
+
+
 @pytest.mark.parametrize("shards", [16, 5000])
 def test_filters_lose_nothing(shards):
     rng = np.random.default_rng(1)
