@@ -11,9 +11,10 @@ such as a stored request plan or the call log.  ``feeds`` (separated by commas),
 elsewhere does no harm; each may be left out.  They are options because Spark
 4.1 keeps the filters pushed into a Python source with the table, so that two
 differently filtered reads of it in one query would get the same rows.  Every
-feed and day is a partition of its own.  With ``answers``, a Parquet table of recorded
-answers, calls are answered from it.  Both tables are read with Arrow, so their
-paths must be ones that Arrow can open on the driver and the executors.
+feed and day is a partition of its own.  With ``answers``, a Parquet table of
+recorded answers, calls are answered from it, and partitions follow its row
+groups.  Both tables are read with Arrow, so their paths must be ones that Arrow
+can open on the driver and the executors.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -37,7 +39,13 @@ FIELDS = {
 }
 
 
+#: Parts that the answers of one Parquet row group are dealt to at most; each reads the group's bodies.
+GROUP_PARTS = 8
+
+
 class Call(NamedTuple):
+    feed: str
+    request_day: dt.date
     url: str
     query: str
 
@@ -46,10 +54,51 @@ class Call(NamedTuple):
 class FeedDay(ds.InputPartition):
     """The calls of one feed and day."""
 
-    feed: str
-    day: dt.date
     calls: list[Call]
 
+    def answers(self, timeout: float) -> Iterator[tuple[Call, int | None, str | None]]:
+        ask = HttpTransport()
+        for call in self.calls:
+            try:
+                status, body = ask(call, timeout)
+            except Exception as e:
+                raise _failure(call, e) from e
+            yield call, status, body
+
+
+@dataclass
+class Recorded(ds.InputPartition):
+    """Calls by the ``response_id`` of their answers, all in one row group."""
+
+    group: Any
+    calls: dict[int, Call]
+
+    def answers(self, timeout: float) -> Iterator[tuple[Call, int | None, str | None]]:
+        from pyarrow.parquet import ParquetFile
+
+        # a few bodies at a time, as a group may have gigabytes of them
+        with self.group.open() as file:
+            batches = ParquetFile(file, buffer_size=1 << 20).iter_batches(
+                16, [part.id for part in self.group.row_groups], ["response_id", "http_status", "body"], use_threads=False)
+            for batch in batches:
+                for at, response_id in enumerate(batch.column("response_id").to_pylist()):
+                    if response_id in self.calls:
+                        yield self.calls[response_id], batch.column("http_status")[at].as_py(), batch.column("body")[at].as_py()
+
+
+@dataclass
+class Unanswered(ds.InputPartition):
+    """Calls that the recording has no answer to."""
+
+    calls: list[Call]
+
+    def answers(self, timeout: float) -> Iterator[tuple[Call, int | None, str | None]]:
+        return ((call, 404, None) for call in self.calls)
+
+
+def _failure(call: Call, error: Exception) -> FeedFetchError:
+    return FeedFetchError(f"request {call.url}?{call.query} failed: {error!r}")
+
 
 def records(body: str | None) -> list[dict]:
     """The records of an answer; numbers stay as written.  Fails on a body that
@@ -65,20 +114,24 @@ def _text(value: Any) -> str | None:
     return value if value is None or isinstance(value, str) else json.dumps(value)
 
 
-class RecordedFeed:
-    """Answers the calls of one feed and day with the latest recorded ones."""
-
-    def __init__(self, path: str, feed: str, day: dt.date):
-        import pyarrow.dataset as arrow
-
-        at = (arrow.field("feed") == feed) & (arrow.field("request_day") == day)
-        columns = ["url", "query", "recorded_at", "response_id", "http_status", "body"]
-        rows = arrow.dataset(path).to_table(columns=columns, filter=at).to_pylist()
-        self.answers = {(r["url"], r["query"]): (r["http_status"], r["body"])
-                        for r in sorted(rows, key=lambda r: (r["recorded_at"], r["response_id"]))}
+def recorded_parts(path: str, calls: set[Call], chosen: Any) -> list[ds.InputPartition]:
+    """Deals the calls out by where their latest recorded answers stand, so that
+    no task looks for its answers in all of them.  Bodies aren't read here."""
+    import pyarrow.dataset as arrow
 
-    def __call__(self, request: Call, timeout: float) -> tuple[int | None, str | None]:
-        return self.answers.get((request.url, request.query), (404, None))
+    groups = [g for f in arrow.dataset(path).get_fragments(filter=chosen) for g in f.split_by_row_group(filter=chosen)]
+    latest: dict[Call, tuple] = {}
+    for at, group in enumerate(groups):
+        for batch in group.to_batches(columns=[*Call._fields, "recorded_at", "response_id"], filter=chosen):
+            for *call, recorded_at, response_id in zip(*(c.to_pylist() for c in batch.columns)):
+                if (call := Call(*call)) in calls:
+                    latest[call] = max(latest.get(call, (recorded_at, response_id, at)), (recorded_at, response_id, at))
+    found = defaultdict(list)
+    for call, (_, response_id, at) in latest.items():
+        found[at].append((response_id, call))
+    parts = [Recorded(groups[at], dict(some[k::GROUP_PARTS])) for at, some in found.items() for k in range(min(GROUP_PARTS, len(some)))]
+    missing = sorted(calls - latest.keys())
+    return parts + ([Unanswered(missing)] if missing else [])
 
 
 class FeedReader(ds.DataSourceReader):
@@ -95,25 +148,32 @@ class FeedReader(ds.DataSourceReader):
         chosen = (arrow.field("request_day") >= self.first) & (arrow.field("request_day") <= self.last)
         if self.feeds is not None:
             chosen &= arrow.field("feed").isin(self.feeds)
-        found = defaultdict(set)
-        for r in arrow.dataset(self.requests).to_table(columns=["feed", "request_day", "url", "query"], filter=chosen).to_pylist():
-            found[r["feed"], r["request_day"]].add(Call(r["url"], r["query"]))
-        return [FeedDay(feed, day, sorted(calls)) for (feed, day), calls in found.items()]
+        calls = {Call(*r) for b in arrow.dataset(self.requests).to_batches(columns=list(Call._fields), filter=chosen)
+                 for r in zip(*(c.to_pylist() for c in b.columns))}
+        if self.answers:
+            return recorded_parts(self.answers, calls, chosen)
+        days = defaultdict(list)
+        for call in sorted(calls):
+            days[call.feed, call.request_day].append(call)
+        return [FeedDay(some) for some in days.values()]
 
     def read(self, partition):
+        import pyarrow as pa
+
         if partition is None:  # there is no call to make
             return
-        ask = RecordedFeed(self.answers, partition.feed, partition.day) if self.answers else HttpTransport()
-        for call in partition.calls:
+        names = ["feed", "request_day", *FIELDS]
+        for call, status, body in partition.answers(self.timeout):
             try:
-                status, body = ask(call, self.timeout)
                 if status != 200:
                     raise ValueError(f"HTTP {status}")
-                found = records(body)
+                found = [record or {} for record in records(body)]
+                columns = [pa.array([_text(record.get(field)) for record in found], pa.string()) for field in FIELDS.values()]
             except Exception as e:
-                raise FeedFetchError(f"request {call.url}?{call.query} failed: {e!r}") from e
-            for record in found:
-                yield (partition.feed, partition.day, *[_text((record or {}).get(field)) for field in FIELDS.values()])
+                raise _failure(call, e) from e
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([call.feed] * len(found), pa.string()), pa.array([call.request_day] * len(found), pa.date32()), *columns],
+                names=names)
 
 
 class FeedSource(ds.DataSource):

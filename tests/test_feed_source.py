@@ -9,7 +9,7 @@ import pytest
 
 from conftest import table_root
 from gridspread.jobs.fetch import feed_source
-from gridspread.sources.feed_source import FIELDS, register_feed_source
+from gridspread.sources.feed_source import FIELDS, GROUP_PARTS, FeedReader, register_feed_source
 
 RESPONSES = "response_id bigint, feed string, request_day date, url string, query string, recorded_at timestamp, http_status int, body string"
 
@@ -44,3 +44,13 @@ def test_options_limit_the_calls(spark, tmp_path):
     for bad in (read(), read(feeds="indo", date_from="2026-04-02"), read(feeds="fuelinst")):
         with pytest.raises(Exception, match="failed"):
             bad.collect()
+
+
+def test_days_share_the_reading_of_recorded_answers(spark, tmp_path):
+    at, first = dt.datetime(2026, 4, 1), dt.date(2026, 4, 1)
+    rows = [(n, "indo", first + dt.timedelta(n // 2), "u", "q", at, 200, '{"data": [{"demand": %d}]}' % n) for n in range(80)]
+    spark.createDataFrame(rows, RESPONSES).coalesce(1).write.parquet(f"{tmp_path}/r")
+    reader = FeedReader({"requests": f"{tmp_path}/r", "answers": f"{tmp_path}/r"})
+    parts = reader.partitions()
+    assert len(parts) <= GROUP_PARTS
+    assert sorted(int(d) for p in parts for b in reader.read(p) for d in b.column("demand").to_pylist()) == list(range(1, 80, 2))
