@@ -1,7 +1,7 @@
 """Fetching feed responses on the cluster and landing their records.
 
 The driver only describes the requests (:func:`gridspread.sources.feeds.request_plan`);
-executors make the calls, one Arrow batch of requests at a time, through an
+executors make the calls, one request at a time, through an
 injected *transport*: a picklable callable ``(request, timeout) -> (status,
 body)``, where ``request`` has the plan's columns, ``url`` and ``query`` among them.  Any HTTP error or connection failure aborts the task, so
 Spark retries it and, if it keeps failing, fails the job.  Bodies are landed
@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,22 +58,19 @@ def fetch_bodies(plan: DataFrame, transport: Transport, partitions: int | None =
     ``partitions`` bounds the number of concurrent fetching tasks (and so
     the request rate the API sees); by default the plan's own partitioning.
     """
-    import pandas as pd
-
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                try:
-                    status, body = transport(r, timeout)
-                except Exception as e:  # connection errors, timeouts
-                    raise FeedFetchError(f"request {r.url}?{r.query} failed: {e}") from e
-                if status != 200:
-                    raise FeedFetchError(f"request {r.url}?{r.query} returned HTTP {status}")
-                # one frame per response, so that a worker holds one body at a time
-                row = (r.feed, r.request_day, r.url, r.query, int(status), dt.datetime.now(dt.timezone.utc), body)
-                yield pd.DataFrame([row], columns=[f.name for f in FETCHED_SCHEMA.fields])
-
-    return (plan.repartition(partitions) if partitions else plan).mapInPandas(fetch, FETCHED_SCHEMA)
+    def fetch(requests: Iterator[Row]) -> Iterator[tuple]:
+        for r in requests:
+            try:
+                status, body = transport(r, timeout)
+            except Exception as e:  # connection errors, timeouts
+                raise FeedFetchError(f"request {r.url}?{r.query} failed: {e}") from e
+            if status != 200:
+                raise FeedFetchError(f"request {r.url}?{r.query} returned HTTP {status}")
+            yield r.feed, r.request_day, r.url, r.query, int(status), dt.datetime.now(dt.timezone.utc), body
+
+    # as rows, which a worker holds a few MB of at a time however long their bodies are
+    fetched = (plan.repartition(partitions) if partitions else plan).rdd.mapPartitions(fetch)
+    return plan.sparkSession.createDataFrame(fetched, FETCHED_SCHEMA, verifySchema=False)
 
 
 class RecordedAnswers:

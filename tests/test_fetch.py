@@ -9,6 +9,7 @@ import pytest
 
 from gridspread.plans.fetch import fetch_and_stage
 from gridspread.sources.feeds import request_plan
+from gridspread.sources.fetch import fetch_bodies
 from gridspread.sources.staging import stage_system_prices
 from gridspread.sources.tables import has_table, publish_table, read_current, run_dir
 
@@ -77,3 +78,17 @@ def test_write_modes(spark):
     with pytest.raises(ValueError, match="upsert"):
         publish_table(spark, one, folder, "u", mode="upsert")
     assert not has_table(spark, folder, "u")
+
+
+def test_workers_hold_few_bodies_at_a_time(spark, monkeypatch):
+    def memory_mb(request, timeout):
+        import resource
+
+        return 200, str(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1000)
+
+    # another environment gets a worker that has done nothing else
+    monkeypatch.setitem(spark.sparkContext.environment, "GRIDSPREAD_TEST_WORKER", "new")
+    plan = spark.range(0, 100, 1, 1).selectExpr(
+        "'indo' feed", "date'2026-04-01' request_day", "'u' url", "cast(id as string) query", "repeat(cast(id % 10 as string), 1000000) recorded_body")
+    peaks = [int(r.body) for r in fetch_bodies(plan, memory_mb).select("body").collect()]
+    assert len(peaks) == 100 and max(peaks) < 150
