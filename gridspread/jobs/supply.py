@@ -65,8 +65,8 @@ def wind_price_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_tightness(spark: SparkSession, root: str) -> DataFrame:
     m = MarketInputs(spark, root)
-    fuel = staging.typed_fuel(feeds.records_of_counting_calls(m.table("fuel_records"), m.calls, FEED_FUEL))
-    return supply.demand_tightness(_typed_demand(m), fuel, m.stg_prices)
+    units = supply.unit_means_landed(m.table("fuel_records"), m.calls)
+    return supply.demand_tightness(_typed_demand(m), None, m.stg_prices, units)
 
 
 def demand_forecast_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from gridspread.functions.economics import safe_percent
 from gridspread.functions.periods import expected_periods, period_number, period_start
+from gridspread.functions.text import number
 from gridspread.operators.audits import demand_by_period
 from gridspread.operators.rank import global_row_number
+from gridspread.operators.wind import typed_sums
+from gridspread.params import FEED_FUEL
 from gridspread.schemas import KEY
+from gridspread.sources.feeds import counting_calls
 
 DRIVERS = ["wind_pct", "gas_gbp_mwh", "carbon_gbp_mwh", "demand_mw"]
 #: Least eigenvalue of the drivers' correlations at which a fit counts as determined.
@@ -75,12 +79,37 @@ def negative_price_spells(stg_prices: DataFrame) -> DataFrame:
     ).drop("spell")
 
 
-def demand_tightness(typed_demand: DataFrame, typed_fuel: DataFrame, stg_prices: DataFrame) -> DataFrame:
+def unit_means(typed_fuel: DataFrame) -> DataFrame:
+    """Each unit's mean power per period."""
+    return typed_fuel.groupBy(*KEY, "bm_unit").agg(F.avg("generation_mw").alias("mean_mw"))
+
+
+def unit_means_landed(fuel_records: DataFrame, calls: DataFrame) -> DataFrame:
+    """:func:`unit_means` computed straight from the readings of counting calls.
+
+    Readings are summed by call, unit and *raw* key texts first, so keys are
+    typed, and calls that don't count dropped, once for all of a unit's readings
+    of a period.
+    """
+    sums = fuel_records.select(
+        "request_id", "settlement_date", "settlement_period", "bm_unit", F.col("fuel_type").isNotNull().alias("has_fuel"),
+        number("generation").alias("_g"),
+    ).groupBy("request_id", "settlement_date", "settlement_period", "bm_unit", "has_fuel").agg(
+        F.sum("_g").alias("total_mw"), F.count("_g").alias("readings"))
+    ids = counting_calls(calls.where(F.col("feed") == FEED_FUEL)).select("request_id")
+    # an inner join, as a semi join would be pushed down to the raw readings
+    typed = typed_sums(sums.join(ids, "request_id"), "bm_unit", "total_mw", "readings")
+    return typed.groupBy(*KEY, "bm_unit").agg(F.try_divide(F.sum("total_mw"), F.sum("readings")).alias("mean_mw"))
+
+
+def demand_tightness(typed_demand: DataFrame, typed_fuel: DataFrame | None, stg_prices: DataFrame,
+                     units: DataFrame | None = None) -> DataFrame:
     """Demand forecast against generation and buy price per period.
 
     A unit sends several readings of its power, so its mean counts, once.
+    ``units`` may give the means instead of ``typed_fuel``.
     """
-    units = typed_fuel.groupBy(*KEY, "bm_unit").agg(F.avg("generation_mw").alias("mean_mw"))
+    units = unit_means(typed_fuel) if units is None else units
     generation = units.groupBy(*KEY).agg(F.sum("mean_mw").alias("generation_mw"))
     joined = demand_by_period(typed_demand).join(generation, KEY, "left").join(period_prices(stg_prices), KEY, "left")
     return joined.select(

@@ -61,13 +61,13 @@ def call_sums(fuel_records: DataFrame) -> DataFrame:
     )
 
 
-def typed_sums(sums: DataFrame) -> DataFrame:
-    """:func:`call_sums` with typed keys.  Rows staging would drop (no date,
+def typed_sums(sums: DataFrame, *carry: str) -> DataFrame:
+    """:func:`call_sums`, or other sums ``carry`` by raw keys, with typed keys.  Rows staging would drop (no date,
     period or fuel) are dropped the same way, and a malformed key fails the job."""
     parsed = sums.withColumn("_pn", tx.number("settlement_period"))
     date, period = tx.feed_date("settlement_date"), tx.period_of_number(F.col("_pn"), F.col("settlement_period"))
     return parsed.where(tx.all_present(date, period)).where("has_fuel").select(
-        date.alias("date"), period.alias("settlement_period"), "request_id", "total_mw", "wind_mw")
+        date.alias("date"), period.alias("settlement_period"), *(carry or ("request_id", "total_mw", "wind_mw")))
 
 
 def totals_of_sums(sums: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from conftest import assert_same_rows, duck, duck_rows, rows_of, table_root
 from gridspread import sql as statements
 from gridspread.jobs.registry import JOBS
 from gridspread.operators import supply
+from gridspread.sources import feeds, staging
 
 PRICES = "date date, settlement_period int, sbp_gbp_mwh double, ssp_gbp_mwh double"
 DEMAND = "date date, settlement_period int, demand_mw double, publish_time timestamp"
@@ -82,6 +83,25 @@ def test_units_count_once_and_fuels_merge(spark):
     assert [tuple(r)[1:] for r in got] == [(1, 5.0, 10.0, 5.0, 50.0, 4.0), (2, 6.0, None, None, None, None)]
 
 
+def test_unit_means_from_landed_readings(spark):
+    day, at = dt.date(2026, 4, 1), dt.datetime(2026, 4, 2)
+    calls = spark.createDataFrame(
+        [(1, "fuelinst", day, "q", at, 200, None, "u", 1), (2, "fuelinst", day, "q", at + dt.timedelta(1), 200, None, "u", 2),
+         (3, "fuelinst", day, "r", at, 200, None, "u", 1)],
+        "request_id bigint, feed string, request_day date, query string, fetched_at timestamp, http_status int, envelope string, url string, attempt int")
+    # the first call was made again; one period is written in two ways
+    readings = [(1, "1", "a", "WIND", "900"), (2, "1", "a", "WIND", "10"), (2, "1", "a", "WIND", "20"), (3, "1.0", "a", "WIND", "60"),
+                (3, "1", "a", None, "500"), (3, "1", "b", "CCGT", "n/a"), (3, None, "b", "CCGT", "7"), (3, "2", "b", "CCGT", "-4")]
+    fuel = spark.createDataFrame(
+        [(n, r[0], "2026-04-01", *r[1:], at, at) for n, r in enumerate(readings)],
+        "record_id bigint, request_id bigint, settlement_date string, settlement_period string, bm_unit string, fuel_type string, "
+        "generation string, publish_time timestamp, start_time timestamp")
+    want = [(day, 1, "a", 30.0), (day, 1, "b", None), (day, 2, "b", -4.0)]
+    typed = staging.typed_fuel(feeds.records_of_counting_calls(fuel, calls, "fuelinst"))
+    for got in (supply.unit_means_landed(fuel, calls), supply.unit_means(typed)):
+        assert sorted(map(tuple, got.collect()), key=str) == want
+
+
 def test_gaps_list_absent_days_and_ignore_odd_periods(spark):
     day = dt.date(2026, 3, 29)
     prices = spark.createDataFrame([(day, p, None, None) for p in [*range(1, 45), 46, 46, 99]], PRICES)
