@@ -33,6 +33,11 @@ FETCHED_SCHEMA = T.StructType([
 ])
 
 
+#: Length of a column that every request and every answer is moved with.  Spark hands rows to Python and back
+#: in batches that grow while they have few bytes, so short rows would bring many long ones after them at once.
+PADDING = 1 << 17
+
+
 class HttpTransport:
     """GET ``url?query`` with a timeout, using the standard library."""
 
@@ -66,11 +71,14 @@ def fetch_bodies(plan: DataFrame, transport: Transport, partitions: int | None =
                 raise FeedFetchError(f"request {r.url}?{r.query} failed: {e}") from e
             if status != 200:
                 raise FeedFetchError(f"request {r.url}?{r.query} returned HTTP {status}")
-            yield r.feed, r.request_day, r.url, r.query, int(status), dt.datetime.now(dt.timezone.utc), body
-
-    # as rows, which a worker holds a few MB of at a time however long their bodies are
-    fetched = (plan.repartition(partitions) if partitions else plan).rdd.mapPartitions(fetch)
-    return plan.sparkSession.createDataFrame(fetched, FETCHED_SCHEMA, verifySchema=False)
+            yield r.feed, r.request_day, r.url, r.query, int(status), dt.datetime.now(dt.timezone.utc), body, padding
+
+    # as rows, which a worker holds a few of at a time
+    padding = " " * PADDING
+    requests = (plan.repartition(partitions) if partitions else plan).withColumn(
+        "_padding", F.repeat(F.lit(" "), F.lit(PADDING)))
+    schema = T.StructType([*FETCHED_SCHEMA, T.StructField("_padding", T.StringType())])
+    return plan.sparkSession.createDataFrame(requests.rdd.mapPartitions(fetch), schema, verifySchema=False).drop("_padding")
 
 
 class RecordedAnswers:

@@ -92,3 +92,21 @@ def test_workers_hold_few_bodies_at_a_time(spark, monkeypatch):
         "'indo' feed", "date'2026-04-01' request_day", "'u' url", "cast(id as string) query", "repeat(cast(id % 10 as string), 1000000) recorded_body")
     peaks = [int(r.body) for r in fetch_bodies(plan, memory_mb).select("body").collect()]
     assert len(peaks) == 100 and max(peaks) < 150
+
+
+def test_long_answers_after_many_short_ones_take_little_memory(spark, monkeypatch):
+    def worker_memory_mb(request, timeout):
+        import resource
+
+        return 200, f"{resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1000} {request.recorded_body}"
+
+    # another environment gets a worker that has done nothing else
+    monkeypatch.setitem(spark.sparkContext.environment, "GRIDSPREAD_TEST_WORKER", "short and long")
+    plan = spark.range(0, 8500, 1, 1).selectExpr(
+        "'indo' feed", "date'2026-04-01' request_day", "'u' url", "cast(id as string) query",
+        "repeat('x', if(id < 8191, 1, 1000000)) recorded_body")
+    found = fetch_bodies(plan, worker_memory_mb).selectExpr(
+        "cast(split(body, ' ')[0] as int) mb", "length(split(body, ' ')[1]) size").groupBy("size").agg(
+        {"*": "count", "mb": "max"}).collect()
+    assert {r["size"]: r["count(1)"] for r in found} == {1: 8191, 1000000: 309}
+    assert max(r["max(mb)"] for r in found) < 150
