@@ -23,7 +23,9 @@ from gridspread.llm.frames import settled_small, slices, task_number
 #: Ids after which a segment is closed; a document is never split.
 SEGMENT = 1 << 21
 #: Words whose ids each worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
+#: Characters that are split into words at once; as objects, words take many times their length.
+SPLIT_CHARS = 1 << 20
 #: What the vocabulary writes at the end of each word's last piece.
 WORD_END = "</w>"
 
@@ -83,8 +85,13 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers; none for null."""
+        step = max(1, len(texts) * SPLIT_CHARS // max(sum(len(t or "") for t in texts), SPLIT_CHARS))
+        return [ids for at in range(0, len(texts), step) for ids in self._encode_some(texts[at: at + step])]
+
+    def _encode_some(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            # common words are met, and so learned, before most rare ones
+            self.known = dict(itertools.islice(self.known.items(), KNOWN_WORDS // 2))
         raw = [(t or "").encode() for t in texts]
         odd = {i for i, t in enumerate(raw) if any(m in t for m in self.marks)}
         words = [[] if i in odd else t.lower().split() for i, t in enumerate(raw)]
