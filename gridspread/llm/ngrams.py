@@ -39,6 +39,8 @@ SECTION_TEXT = 16 << 20
 #: Size of the sections that are in memory at once.
 GROUP_BYTES = 128 << 20
 COMMON_WORDS = 1 << 17
+#: Characters of text that are looked up at once, as each token takes some 200 bytes meanwhile.
+RUN_TEXT = 1 << 20
 #: Weight of the pair model; the word model has the rest.
 PAIR_WEIGHT = 0.2
 #: Stands for the end of a text; no word has white space.
@@ -58,6 +60,16 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts).astype(np.uint64) if parts else np.empty(0, np.uint64), sizes
 
 
+def runs(texts: list[str | None]) -> Iterator[slice]:
+    """Cuts a list of texts into runs of about ``RUN_TEXT``; a text stays whole."""
+    start = length = 0
+    for end, text in enumerate(texts, 1):
+        length += len(text or "")
+        if length >= RUN_TEXT or end == len(texts):
+            yield slice(start, end)
+            start, length = end, 0
+
+
 def grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the words, which are even, and of each with the token before it,
     which are odd.  A text's first word follows an end."""
@@ -97,29 +109,37 @@ def _bit(spread: np.ndarray, probe: int, size: np.ndarray | int) -> np.ndarray:
 def _build_section(blocks: pa.Table) -> pa.Table:
     """The filter over one section's blocks, its exact word counts, and the
     number and sum of the counts at each level of words (0) and pairs (1)."""
-    read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in blocks[name].to_pylist()])
-    keys, n = read("grams", np.uint64), read("n", np.uint32).astype(np.int64)
+    # many workers build sections side by side, so large arrays go as soon as they are used
+    read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in blocks[name]])
+    keys = read("grams", np.uint64)
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+    keys, n = keys[order], read("n", np.uint32)[order]
+    del order
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    keys, n = keys[first], np.add.reduceat(n[order], first)
-    level = np.floor(np.log(n) / math.log(STEP) + 1e-9).astype(np.int64) + 1
-
-    size = int(level.sum()) * BITS_PER_ENTRY
+    keys, n = keys[first], np.add.reduceat(n, first, dtype=np.int64)
+    del first
+    level = np.log(n)
+    level /= math.log(STEP)
+    level += 1e-9
+    level = level.astype(np.uint8) + np.uint8(1)
+
+    size = int(level.sum(dtype=np.int64)) * BITS_PER_ENTRY
+    pair = (keys & _ONE).astype(np.uint8)
+    kind = 2 * level + pair
+    many, sums = np.bincount(kind), np.bincount(kind, n).astype(np.int64)
+    kinds = np.flatnonzero(many)
+    del kind
     held = np.zeros(size, bool)
-    for q in range(1, level.max() + 1):
-        spread = _spread(keys[level >= q], q)
-        for probe in range(PROBES):
-            held[_bit(spread, probe, size)] = True
-
-    pair = (keys & _ONE).astype(np.int64)
-    kinds, which, many = np.unique(2 * level + pair, return_inverse=True, return_counts=True)
-    sums = np.zeros(len(kinds), np.int64)
-    np.add.at(sums, which, n)
+    for q in range(1, int(level.max()) + 1):
+        there = keys[level >= q]
+        for at in range(0, len(there), RUN_TEXT):
+            spread = _spread(there[at: at + RUN_TEXT], q)
+            for probe in range(PROBES):
+                held[_bit(spread, probe, size)] = True
     row = {
         "section": blocks["section"][0].as_py(), "size": size, "bits": np.packbits(held, bitorder="little").tobytes(),
         "levels": [{"pair": k % 2, "level": k // 2, "grams": g, "n": s}
-                   for k, g, s in zip(kinds.tolist(), many.tolist(), sums.tolist())],
+                   for k, g, s in zip(kinds.tolist(), many[kinds].tolist(), sums[kinds].tolist())],
         "words": keys[pair == 0].view(np.int64), "counts": n[pair == 0]}
     return pa.table({name: pa.array([value], _SECTION_TYPES[name]) for name, value in row.items()})
 
@@ -218,9 +238,12 @@ def _with_levels(df: DataFrame, text: str, model: GramFilter, known: str | None)
 
     def prepare():
         def look_up(texts, known_=None):
-            words, sizes = tokens(texts)
-            found = shared.value.text_levels(words, known_ and [k["levels"] for k in known_])
-            return [(part.tobytes(),) for part in np.split(found, np.cumsum(sizes)[:-1], axis=1)]
+            out = []
+            for run in runs(texts):
+                words, sizes = tokens(texts[run])
+                found = shared.value.text_levels(words, known_ and [k["levels"] for k in known_[run]])
+                out += [(part.tobytes(),) for part in np.split(found, np.cumsum(sizes)[:-1], axis=1)]
+            return out
         return look_up
 
     name = free_name(df, "_levels")
@@ -230,6 +253,32 @@ def _with_levels(df: DataFrame, text: str, model: GramFilter, known: str | None)
     return out, name
 
 
+def _scores(texts: list[str | None], known: list[dict] | None, model: GramFilter,
+            common: np.ndarray, common_n: np.ndarray, total: int) -> list[tuple]:
+    """Of each text the number of tokens, how many are among the ``common`` ones,
+    the logarithms of their counts, the model's score and all other words."""
+    tokens_, sizes = tokens(texts)
+    single, _ = grams(tokens_)
+    kind, which = np.unique(single, return_inverse=True)
+    at = np.minimum(np.searchsorted(common, kind), max(len(common) - 1, 0))
+    is_common = common[at] == kind if len(common) else np.zeros(len(kind), bool)
+    exact = np.where(is_common, common_n[at], 0) if len(common) else np.zeros(len(kind))
+
+    by_kind = model.text_levels(tokens_, known and [k["levels"] for k in known])
+    seen, pairs = model.means[0, by_kind[0]], model.means[1, by_kind[1]]
+    before = np.concatenate([seen[sizes[0] - 1: sizes[0]], seen[:-1]])  # every text has an end
+    by_word = (seen + 1) / total
+    by_pair = np.minimum(1, pairs / np.maximum(before, 1))
+    # nothing is known of what follows an unseen word
+    chance = np.log10(np.where(before > 0, (1 - PAIR_WEIGHT) * by_word + PAIR_WEIGHT * by_pair, by_word))
+
+    starts = np.cumsum(sizes) - sizes
+    sums = lambda values: np.add.reduceat(values, starts).tolist()
+    rare = np.split(np.where(is_common[which], 0, single).view(np.int64), starts[1:])
+    return list(zip(sizes.tolist(), sums(is_common[which].astype(np.int64)),
+                    sums(np.log10(exact + 1)[which]), sums(chance), (r[r != 0] for r in rare)))
+
+
 def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Scores every text of ``df`` by a model of the texts of ``train``.
 
@@ -254,33 +303,13 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: list[
         if model:
             df, known = _with_levels(df, text, model, known)
         model = group
-    shared = df.sparkSession.sparkContext.broadcast((model, key[order], common["n"].to_numpy(np.float64)[order]))
+    shared = df.sparkSession.sparkContext.broadcast(
+        (model, key[order], common["n"].to_numpy(np.float64)[order], total + kinds + 1))
     size = math.log10(total + kinds + 1)
 
     def prepare():
-        model, common, common_n = shared.value
-
         def score(texts, known=None):
-            tokens_, sizes = tokens(texts)
-            single, _ = grams(tokens_)
-            kind, which = np.unique(single, return_inverse=True)
-            at = np.minimum(np.searchsorted(common, kind), max(len(common) - 1, 0))
-            is_common = common[at] == kind if len(common) else np.zeros(len(kind), bool)
-            exact = np.where(is_common, common_n[at], 0) if len(common) else np.zeros(len(kind))
-
-            by_kind = model.text_levels(tokens_, known and [k["levels"] for k in known])
-            seen, pairs = model.means[0, by_kind[0]], model.means[1, by_kind[1]]
-            before = np.concatenate([seen[sizes[0] - 1: sizes[0]], seen[:-1]])  # every text has an end
-            by_word = (seen + 1) / (total + kinds + 1)
-            by_pair = np.minimum(1, pairs / np.maximum(before, 1))
-            # nothing is known of what follows an unseen word
-            chance = np.log10(np.where(before > 0, (1 - PAIR_WEIGHT) * by_word + PAIR_WEIGHT * by_pair, by_word))
-
-            starts = np.cumsum(sizes) - sizes
-            sums = lambda values: np.add.reduceat(values, starts).tolist()
-            rare = np.split(np.where(is_common[which], 0, single).view(np.int64), starts[1:])
-            return list(zip(sizes.tolist(), sums(is_common[which].astype(np.int64)),
-                            sums(np.log10(exact + 1)[which]), sums(chance), (r[r != 0] for r in rare)))
+            return [row for run in runs(texts) for row in _scores(texts[run], known and known[run], *shared.value)]
         return score
 
     made, row = free_name(df, "_scores"), free_name(df, "_row")

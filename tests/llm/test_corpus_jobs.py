@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,6 +212,31 @@ def test_scores_do_not_depend_on_sections_and_their_groups(spark, monkeypatch):
     assert scores() == parts
 
 
+def test_filter_takes_little_memory_beside_its_texts():
+    # a section's worth of pairs, most of them seen once
+    rng = np.random.default_rng(3)
+    keys = [np.sort(rng.integers(0, 1 << 63, 50_000).astype(np.uint64)) for _ in range(16)]
+    ones = np.ones(50_000, np.uint32).tobytes()
+    blocks = pa.table({"section": [0] * 16, "grams": pa.array([k.tobytes() for k in keys], pa.binary()), "n": pa.array([ones] * 16, pa.binary())})
+    text = " ".join(WORDS[i] for i in rng.integers(0, len(WORDS), 1000))
+    texts = [text] * (8 * ngrams.RUN_TEXT // len(text))
+
+    def peak(work):
+        tracemalloc.start()
+        work()
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(lambda: ngrams._build_section(blocks)) < 6 * blocks.nbytes
+    assert [t for run in ngrams.runs(texts) for t in texts[run]] == texts
+    section = ngrams._build_section(blocks).to_pylist()[0]
+    means = ngrams.level_means([tuple(level.values()) for level in section["levels"]])
+    model = ngrams.GramFilter(np.frombuffer(section["bits"], np.uint8), np.zeros(1, np.int64), np.array([section["size"]], np.uint64), means, 0, 1)
+    score = lambda some: ngrams._scores(some, None, model, np.empty(0, np.uint64), np.empty(0), 1_000_000)
+    assert peak(lambda: sum(len(score(texts[run])) for run in ngrams.runs(texts))) < peak(lambda: score(texts)) / 4
+
+
 def test_scored_columns_may_have_any_name(spark):
     df = spark.createDataFrame([(1, "a b", 5, 6, 7)], "doc_id bigint, text string, _m int, _scores int, _row int")
     assert ngrams.score_texts(df, df).select(*df.drop("text").columns).first() == (1, 5, 6, 7)
